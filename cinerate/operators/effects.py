@@ -39,8 +39,9 @@ class TrainStats:
 
 def train_stats(train: DataFrame) -> TrainStats:
     """Row count, mean rating and earliest epoch of the training rows (one aggregate)."""
+    first = F.min("epoch_s") if "epoch_s" in train.columns else F.lit(None).cast("long")
     row = train.agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mu"),
-                    F.min("epoch_s").alias("t0")).first()
+                    first.alias("t0")).first()
     return TrainStats(int(row["n"]), row["mu"], row["t0"])
 
 
