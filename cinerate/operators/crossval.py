@@ -67,13 +67,19 @@ def _fold_rows(data: DataFrame, items: DataFrame) -> DataFrame:
     return data.select("user_id", "item_id", "rating", "fold").join(items, "item_id")
 
 
-def _train_expand(rows: DataFrame, k: int, mu_arr: Column) -> DataFrame:
-    """Each rating row once per fold it trains (every fold but its own)."""
-    return (rows.withColumn("f", F.explode(F.sequence(F.lit(1), F.lit(k))))
-            .where(F.col("f") != F.col("fold"))
-            .withColumns({"_m": F.element_at("m_arr", F.col("f")),
-                          "_c": F.element_at("c_arr", F.col("f")),
-                          "_mu": F.element_at(mu_arr, F.col("f"))}))
+def _train_expand(rows: DataFrame, k: int, mu_arr: Column, keep: list[str]) -> DataFrame:
+    """Each rating row once per fold it trains (every fold but its own).
+
+    The fold arrays are zipped and exploded, so each output row carries only
+    the scalars of its fold (``f, _m, _c, _mu``) plus the ``keep`` columns.
+    """
+    folds = F.array(*[F.lit(f) for f in range(1, k + 1)])
+    zipped = F.arrays_zip(folds.alias("f"), F.col("m_arr").alias("m"), F.col("c_arr").alias("c"),
+                          mu_arr.alias("mu"))
+    return (rows.select(*keep, "fold", F.explode(zipped).alias("_z"))
+            .where(F.col("_z.f") != F.col("fold"))
+            .select(*keep, F.col("_z.f").alias("f"), F.col("_z.m").alias("_m"),
+                    F.col("_z.c").alias("_c"), F.col("_z.mu").alias("_mu")))
 
 
 def cv_item_user(data: DataFrame, lambdas: list[float] | None = None, k: int = 25) -> DataFrame:
@@ -88,7 +94,7 @@ def cv_item_user(data: DataFrame, lambdas: list[float] | None = None, k: int = 2
     mu_arr = _lit_array(mu)
     items = item_fold_arrays(data, mu, k)
     rows = _fold_rows(data, items)
-    ex = _train_expand(rows, k, mu_arr)
+    ex = _train_expand(rows, k, mu_arr, ["user_id", "rating"])
     user_aggs = [F.count(F.lit(1)).alias("n_u"), F.sum(F.col("rating") - F.col("_mu")).alias("s_u")]
     user_aggs += [F.sum(F.col("_c") / (F.col("_m") + F.lit(lam))).alias(f"B{j}") for j, lam in enumerate(grid)]
     users = ex.groupBy("user_id", F.col("f").alias("fold")).agg(*user_aggs)
@@ -145,7 +151,7 @@ def best_value(summary: DataFrame, param: str) -> float | None:
 
 def user_fold_effects(rows_with_items: DataFrame, k: int, mu_arr: Column, lam: float) -> DataFrame:
     """Per user: map fold -> ``b_u`` at one penalty, for the folds the user trains."""
-    ex = _train_expand(rows_with_items, k, mu_arr)
+    ex = _train_expand(rows_with_items, k, mu_arr, ["user_id", "rating"])
     lam_c = F.lit(float(lam))
     resid = F.col("rating") - F.col("_mu") - F.col("_c") / (F.col("_m") + lam_c)
     per = (ex.groupBy("user_id", "f")
@@ -171,7 +177,7 @@ def cv_genre(data: DataFrame, genres_by_item: DataFrame, lam: float,
     users = user_fold_effects(rows, k, mu_arr, lam)
     lam_c = F.lit(float(lam))
     g_rows = rows.join(genres_by_item.select("item_id", "genres"), "item_id", "left").join(users, "user_id")
-    ex = _train_expand(g_rows, k, mu_arr)
+    ex = _train_expand(g_rows, k, mu_arr, ["user_id", "rating", "genres", "bu_map"])
     resid = (F.col("rating") - F.col("_mu") - F.col("_c") / (F.col("_m") + lam_c)
              - F.try_element_at("bu_map", F.col("f")))
     train_g = (ex.groupBy("genres", F.col("f").alias("fold"))

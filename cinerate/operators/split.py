@@ -17,19 +17,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerate.functions.columns import row_hash
-from cinerate.operators.ranking import rank_within
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 ROW_COLUMNS = ("user_id", "item_id", "rating", "epoch_s")
 
 
+def _breaks_and_count(df: DataFrame, value_col: str) -> tuple[list[float], int]:
+    row = df.agg(F.array_distinct(F.percentile(F.col(value_col), QUARTILES)).alias("breaks"),
+                 F.count(F.lit(1)).alias("n")).first()
+    return [float(b) for b in (row["breaks"] or [])], int(row["n"])
+
+
 def quartile_breaks(df: DataFrame, value_col: str = "rating") -> list[float]:
     """The distinct quartile values of ``value_col`` in ascending order.
 
     One exact ``percentile`` aggregate; only the five numbers reach the driver.
     """
-    row = df.agg(F.array_distinct(F.percentile(F.col(value_col), QUARTILES)).alias("breaks")).first()
-    return [float(b) for b in (row["breaks"] or [])]
+    return _breaks_and_count(df, value_col)[0]
 
 
 def stratum_of(value: Column, breaks: list[float]) -> Column:
@@ -46,23 +50,79 @@ def with_strata(df: DataFrame, value_col: str = "rating", name: str = "stratum")
     return df.withColumn(name, stratum_of(F.col(value_col), quartile_breaks(df, value_col)))
 
 
-def _rank_in_stratum(df: DataFrame, seed: int, key_cols) -> DataFrame:
+def _hash_buckets(n_rows: int, rows_per_bucket: int = 200_000) -> int:
+    """Bits of hash prefix so that a bucket holds about ``rows_per_bucket`` rows."""
+    bits = 6
+    while (1 << bits) * rows_per_bucket < n_rows and bits < 20:
+        bits += 1
+    return bits
+
+
+def _bucketed(df: DataFrame, seed: int, key_cols, bits: int) -> DataFrame:
+    """Add the row hash ``_h`` and ``_b``, its top ``bits`` bits (an order-preserving bucket).
+
+    Within one bucket all hashes share their top bit, so signed order equals
+    unsigned order, and (bucket, hash) orders rows exactly as the unsigned hash.
+    """
     h = row_hash(seed, *key_cols)
-    keyed = df.withColumn("_h", h)
-    order = [F.col("_h").asc()] + [F.col(c).asc_nulls_first() for c in key_cols]
-    return rank_within(keyed, "stratum", order, "_rank").drop("_h")
+    return df.withColumn("_h", h).withColumn("_b", F.shiftrightunsigned(F.col("_h"), 64 - bits))
+
+
+def _bucket_offsets(keyed: DataFrame) -> DataFrame:
+    """Rows in earlier buckets of the same stratum: ``(stratum, _b, _n, _off)``.
+
+    One row per (stratum, bucket): at most 4 x 2^bits rows, so the window over
+    it and its broadcast are bounded by the bucket count, not the data.
+    """
+    counts = keyed.groupBy("stratum", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("stratum").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+
+
+def _order_in_bucket(key_cols):
+    return [F.col("_h").asc()] + [F.col(c).asc_nulls_first() for c in key_cols]
+
+
+def _rank_in_stratum(df: DataFrame, seed: int, key_cols, n_rows: int) -> DataFrame:
+    """Add ``_rank``: 1-based position of the row in its stratum, by seeded hash.
+
+    Rows are numbered inside (stratum, hash-prefix bucket) groups, which are
+    small and balanced because the hash is uniform, and shifted by the sizes of
+    the earlier buckets. No single task sees a whole stratum.
+    """
+    keyed = _bucketed(df, seed, key_cols, _hash_buckets(n_rows))
+    offsets = _bucket_offsets(keyed).select("stratum", "_b", "_off")
+    w = Window.partitionBy("stratum", "_b").orderBy(*_order_in_bucket(key_cols))
+    return (keyed.join(F.broadcast(offsets), ["stratum", "_b"])
+            .withColumn("_rank", F.col("_off") + F.row_number().over(w))
+            .drop("_h", "_b", "_off"))
 
 
 def stratified_holdout(df: DataFrame, p: float = 0.1, seed: int = 1,
                        value_col: str = "rating", key_cols=ROW_COLUMNS) -> DataFrame:
-    """Add boolean ``held``: exactly ``ceil(p * n)`` rows of each stratum, at random."""
-    strata = with_strata(df, value_col)
-    sizes = strata.groupBy("stratum").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = _rank_in_stratum(strata, seed, key_cols)
-    take = sizes.select("stratum", F.ceil(F.col("_n") * F.lit(p)).alias("_take"))
-    return (ranked.join(F.broadcast(take), "stratum")
-            .withColumn("held", F.col("_rank") <= F.col("_take"))
-            .drop("_rank", "_take", "stratum"))
+    """Add boolean ``held``: exactly ``ceil(p * n)`` rows of each stratum, at random.
+
+    The held rows of a stratum are those with the smallest seeded hashes. Only
+    the one hash-prefix bucket per stratum that straddles the cut is ranked;
+    every other row is decided by its bucket alone, so the data is never sorted.
+    """
+    breaks, n_rows = _breaks_and_count(df, value_col)
+    strata = df.withColumn("stratum", stratum_of(F.col(value_col), breaks))
+    keyed = _bucketed(strata, seed, key_cols, _hash_buckets(n_rows))
+    offsets = _bucket_offsets(keyed)
+    sizes = offsets.groupBy("stratum").agg(F.sum("_n").alias("_size"))
+    plan = (offsets.join(sizes, "stratum")
+            .withColumn("_take", F.ceil(F.col("_size") * F.lit(p)))
+            .select("stratum", "_b", "_off", "_n", "_take"))
+    decided = keyed.join(F.broadcast(plan), ["stratum", "_b"])
+    inside = F.col("_off") + F.col("_n") <= F.col("_take")
+    outside = F.col("_off") >= F.col("_take")
+    clear = decided.where(inside | outside).withColumn("held", inside)
+    w = Window.partitionBy("stratum", "_b").orderBy(*_order_in_bucket(key_cols))
+    edge = (decided.where(~(inside | outside))
+            .withColumn("held", F.col("_off") + F.row_number().over(w) <= F.col("_take")))
+    return (clear.unionByName(edge)
+            .drop("_h", "_b", "_off", "_n", "_take", "stratum"))
 
 
 def repair_holdout(df: DataFrame, held_col: str = "held",
@@ -95,8 +155,13 @@ def holdout_split(df: DataFrame, p: float = 0.1, seed: int = 1) -> DataFrame:
 
 def assign_folds(df: DataFrame, k: int = 25, seed: int = 342, value_col: str = "rating",
                  key_cols=ROW_COLUMNS) -> DataFrame:
-    """Add ``fold`` 1..k: stratified, random, disjoint; sizes differ by at most one per stratum."""
-    ranked = _rank_in_stratum(with_strata(df, value_col), seed, key_cols)
+    """Add ``fold`` 1..k: stratified, random, disjoint; sizes differ by at most one per stratum.
+
+    Rows are dealt round-robin in seeded-hash order within their stratum.
+    """
+    breaks, n_rows = _breaks_and_count(df, value_col)
+    strata = df.withColumn("stratum", stratum_of(F.col(value_col), breaks))
+    ranked = _rank_in_stratum(strata, seed, key_cols, n_rows)
     return (ranked.withColumn("fold", ((F.col("_rank") - 1) % k + 1).cast("int"))
             .drop("_rank", "stratum"))
 

@@ -51,7 +51,7 @@ def test_strata_are_right_closed_quartile_bins(spark, ratings):
 def test_holdout_takes_ceil_share_per_stratum_and_is_stable(spark, ratings):
     held = S.stratified_holdout(ratings, 0.1, 1)
     strata = S.with_strata(ratings).groupBy("stratum").count().collect()
-    per = (S.with_strata(held.where("held")).groupBy("stratum").count().collect())
+    per = S.with_strata(held).where("held").groupBy("stratum").count().collect()
     want = {r["stratum"]: math.ceil(0.1 * r["count"]) for r in strata}
     assert {r["stratum"]: r["count"] for r in per} == want
     again = S.stratified_holdout(ratings.repartition(5), 0.1, 1)
