@@ -67,19 +67,43 @@ def _fold_rows(data: DataFrame, items: DataFrame) -> DataFrame:
     return data.select("user_id", "item_id", "rating", "fold").join(items, "item_id")
 
 
-def _train_expand(rows: DataFrame, k: int, mu_arr: Column, keep: list[str]) -> DataFrame:
+def _train_expand(rows: DataFrame, k: int, mu_arr: Column, keep: list[str],
+                  extra: dict[str, Column] | None = None) -> DataFrame:
     """Each rating row once per fold it trains (every fold but its own).
 
-    The fold arrays are zipped and exploded, so each output row carries only
-    the scalars of its fold (``f, _m, _c, _mu``) plus the ``keep`` columns.
+    The fold arrays (and any ``extra`` per-fold arrays, by output name) are
+    zipped and exploded, so each output row carries only the scalars of its
+    fold (``f, _m, _c, _mu`` and the extras) plus the ``keep`` columns.
     """
+    extra = extra or {}
     folds = F.array(*[F.lit(f) for f in range(1, k + 1)])
     zipped = F.arrays_zip(folds.alias("f"), F.col("m_arr").alias("m"), F.col("c_arr").alias("c"),
-                          mu_arr.alias("mu"))
+                          mu_arr.alias("mu"), *[arr.alias(name) for name, arr in extra.items()])
     return (rows.select(*keep, "fold", F.explode(zipped).alias("_z"))
             .where(F.col("_z.f") != F.col("fold"))
             .select(*keep, F.col("_z.f").alias("f"), F.col("_z.m").alias("_m"),
-                    F.col("_z.c").alias("_c"), F.col("_z.mu").alias("_mu")))
+                    F.col("_z.c").alias("_c"), F.col("_z.mu").alias("_mu"),
+                    *[F.col(f"_z.{name}").alias(name) for name in extra]))
+
+
+def _scored_fold_expand(rows: DataFrame, data: DataFrame, mu_arr: Column) -> DataFrame:
+    """Each rating row once per *other* fold in which its user has a held-out row.
+
+    A user effect for fold f is only ever used to score the user's own rows in
+    fold f, so a training row needs expanding only to the folds its user
+    appears in (at most k, usually far fewer for light users), not to all
+    ``k - 1``. The per-user fold sets are built with a partial aggregate (at
+    most k entries per user, whatever the user's size) and joined back on
+    ``user_id``; adaptive execution splits a hot user's side of that join.
+    """
+    user_folds = data.groupBy("user_id").agg(F.collect_set("fold").alias("_fs"))
+    return (rows.join(user_folds, "user_id")
+            .select("user_id", "rating", "fold", "m_arr", "c_arr",
+                    F.explode(F.filter("_fs", lambda f: f != F.col("fold"))).alias("f"))
+            .select("user_id", "rating", "f",
+                    F.element_at("m_arr", F.col("f")).alias("_m"),
+                    F.element_at("c_arr", F.col("f")).alias("_c"),
+                    F.element_at(mu_arr, F.col("f")).alias("_mu")))
 
 
 def cv_item_user(data: DataFrame, lambdas: list[float] | None = None, k: int = 25) -> DataFrame:
@@ -94,7 +118,7 @@ def cv_item_user(data: DataFrame, lambdas: list[float] | None = None, k: int = 2
     mu_arr = _lit_array(mu)
     items = item_fold_arrays(data, mu, k)
     rows = _fold_rows(data, items)
-    ex = _train_expand(rows, k, mu_arr, ["user_id", "rating"])
+    ex = _scored_fold_expand(rows, data, mu_arr)
     user_aggs = [F.count(F.lit(1)).alias("n_u"), F.sum(F.col("rating") - F.col("_mu")).alias("s_u")]
     user_aggs += [F.sum(F.col("_c") / (F.col("_m") + F.lit(lam))).alias(f"B{j}") for j, lam in enumerate(grid)]
     users = ex.groupBy("user_id", F.col("f").alias("fold")).agg(*user_aggs)
@@ -150,15 +174,18 @@ def best_value(summary: DataFrame, param: str) -> float | None:
 
 
 def user_fold_effects(rows_with_items: DataFrame, k: int, mu_arr: Column, lam: float) -> DataFrame:
-    """Per user: map fold -> ``b_u`` at one penalty, for the folds the user trains."""
+    """Per user: ``bu_arr``, ``b_u`` at one penalty for folds 1..k (NULL where the user has no training row)."""
     ex = _train_expand(rows_with_items, k, mu_arr, ["user_id", "rating"])
     lam_c = F.lit(float(lam))
     resid = F.col("rating") - F.col("_mu") - F.col("_c") / (F.col("_m") + lam_c)
     per = (ex.groupBy("user_id", "f")
            .agg(F.count(F.lit(1)).alias("n"), F.sum(resid).alias("s"))
            .select("user_id", "f", (F.col("s") / (F.col("n") + lam_c)).alias("b_u")))
-    return per.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("f", "b_u"))).alias("bu_map"))
+    # At most k entries per user; turned once per user into a fold-indexed array.
+    by_fold = F.map_from_entries(F.collect_list(F.struct("f", "b_u")))
+    return (per.groupBy("user_id").agg(by_fold.alias("_bu"))
+            .select("user_id", F.transform(F.sequence(F.lit(1), F.lit(k)),
+                                           lambda f: F.try_element_at(F.col("_bu"), f)).alias("bu_arr")))
 
 
 def cv_genre(data: DataFrame, genres_by_item: DataFrame, lam: float,
@@ -177,15 +204,14 @@ def cv_genre(data: DataFrame, genres_by_item: DataFrame, lam: float,
     users = user_fold_effects(rows, k, mu_arr, lam)
     lam_c = F.lit(float(lam))
     g_rows = rows.join(genres_by_item.select("item_id", "genres"), "item_id", "left").join(users, "user_id")
-    ex = _train_expand(g_rows, k, mu_arr, ["user_id", "rating", "genres", "bu_map"])
-    resid = (F.col("rating") - F.col("_mu") - F.col("_c") / (F.col("_m") + lam_c)
-             - F.try_element_at("bu_map", F.col("f")))
+    ex = _train_expand(g_rows, k, mu_arr, ["rating", "genres"], {"_bu": F.col("bu_arr")})
+    resid = F.col("rating") - F.col("_mu") - F.col("_c") / (F.col("_m") + lam_c) - F.col("_bu")
     train_g = (ex.groupBy("genres", F.col("f").alias("fold"))
                .agg(F.count(F.lit(1)).alias("n_g"), F.sum(resid).alias("r_g")))
     m_h = F.element_at("m_arr", F.col("fold"))
     held = (g_rows.withColumns({"_m": m_h, "_c": F.element_at("c_arr", F.col("fold")),
                                 "_mu": F.element_at(mu_arr, F.col("fold")),
-                                "_bu": F.try_element_at("bu_map", F.col("fold"))})
+                                "_bu": F.element_at("bu_arr", F.col("fold"))})
             .where((F.col("_m") > 0) & F.col("_bu").isNotNull()))
     e0 = F.col("rating") - F.col("_mu") - F.col("_c") / (F.col("_m") + lam_c) - F.col("_bu")
     held_g = held.groupBy("genres", "fold").agg(

@@ -50,10 +50,19 @@ def with_strata(df: DataFrame, value_col: str = "rating", name: str = "stratum")
     return df.withColumn(name, stratum_of(F.col(value_col), quartile_breaks(df, value_col)))
 
 
+MAX_BUCKET_BITS = 16
+
+
 def _hash_buckets(n_rows: int, rows_per_bucket: int = 200_000) -> int:
-    """Bits of hash prefix so that a bucket holds about ``rows_per_bucket`` rows."""
+    """Bits of hash prefix so that a bucket holds about ``rows_per_bucket`` rows.
+
+    Capped at ``MAX_BUCKET_BITS``: the per-bucket table that is broadcast then
+    has at most 4 x 65,536 rows (a few MB) at any data size, and past that cap
+    buckets simply grow (a trillion rows gives about 4M rows per bucket and
+    stratum, an ordinary sort for one task).
+    """
     bits = 6
-    while (1 << bits) * rows_per_bucket < n_rows and bits < 20:
+    while (1 << bits) * rows_per_bucket < n_rows and bits < MAX_BUCKET_BITS:
         bits += 1
     return bits
 
