@@ -48,19 +48,28 @@ def fold_means(data: DataFrame, k: int) -> list[float | None]:
     return out
 
 
+def _dbl(value: float) -> str:
+    """A SQL double literal that parses back to exactly ``value``."""
+    return f"{float(value)!r}D"
+
+
 def item_fold_arrays(data: DataFrame, mu: list, k: int) -> DataFrame:
-    """Per film: ``m`` and ``c`` arrays over folds (training count and centred sum)."""
+    """Per film: ``m`` and ``c`` arrays over folds (training count and centred sum).
+
+    The fold-wise expressions are written as SQL strings over arrays, so the
+    plan is built with a handful of calls however large ``k`` is.
+    """
     folds = list(range(1, k + 1))
     per = (data.groupBy("item_id").pivot("fold", folds)
            .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
-    n_f = [F.coalesce(F.col(f"{f}_n"), F.lit(0)) for f in folds]
-    s_f = [F.coalesce(F.col(f"{f}_s"), F.lit(0.0)) for f in folds]
-    tot_n = sum(n_f[1:], n_f[0])
-    tot_s = sum(s_f[1:], s_f[0])
-    m = [(tot_n - n_f[i]) for i in range(k)]
-    c = [(tot_s - s_f[i]) - (tot_n - n_f[i]) * F.lit(mu[i] if mu[i] is not None else 0.0)
-         for i in range(k)]
-    return per.select("item_id", F.array(*m).alias("m_arr"), F.array(*c).alias("c_arr"))
+    n_f = ", ".join(f"coalesce(`{f}_n`, 0L)" for f in folds)
+    s_f = ", ".join(f"coalesce(`{f}_s`, 0.0D)" for f in folds)
+    mus = ", ".join(_dbl(0.0 if v is None else v) for v in mu)
+    return (per.selectExpr("item_id", f"array({n_f}) AS _na", f"array({s_f}) AS _sa")
+            .selectExpr("item_id", "_na", "_sa", "aggregate(_na, 0L, (a, x) -> a + x) AS _tn",
+                        "aggregate(_sa, 0.0D, (a, x) -> a + x) AS _ts")
+            .selectExpr("item_id", "transform(_na, x -> _tn - x) AS m_arr",
+                        f"transform(_sa, (s, i) -> (_ts - s) - (_tn - _na[i]) * array({mus})[i]) AS c_arr"))
 
 
 def _fold_rows(data: DataFrame, items: DataFrame) -> DataFrame:
@@ -119,30 +128,24 @@ def cv_item_user(data: DataFrame, lambdas: list[float] | None = None, k: int = 2
     items = item_fold_arrays(data, mu, k)
     rows = _fold_rows(data, items)
     ex = _scored_fold_expand(rows, data, mu_arr)
-    user_aggs = [F.count(F.lit(1)).alias("n_u"), F.sum(F.col("rating") - F.col("_mu")).alias("s_u")]
-    user_aggs += [F.sum(F.col("_c") / (F.col("_m") + F.lit(lam))).alias(f"B{j}") for j, lam in enumerate(grid)]
-    users = ex.groupBy("user_id", F.col("f").alias("fold")).agg(*user_aggs)
+    user_aggs = ["count(1) AS n_u", "sum(rating - _mu) AS s_u"]
+    user_aggs += [f"sum(_c / (_m + {_dbl(lam)})) AS B{j}" for j, lam in enumerate(grid)]
+    users = ex.groupBy("user_id", F.col("f").alias("fold")).agg(*[F.expr(a) for a in user_aggs])
     held = (rows.withColumns({"_m": F.element_at("m_arr", F.col("fold")),
                               "_c": F.element_at("c_arr", F.col("fold")),
                               "_mu": F.element_at(mu_arr, F.col("fold"))})
             .where(F.col("_m") > 0)
             .drop("m_arr", "c_arr")
             .join(users, ["user_id", "fold"]))
-    se = []
-    for j, lam in enumerate(grid):
-        lam_c = F.lit(float(lam))
-        b_i = F.col("_c") / (F.col("_m") + lam_c)
-        b_u = (F.col("s_u") - F.col(f"B{j}")) / (F.col("n_u") + lam_c)
-        pred = F.col("_mu") + b_i + b_u
-        se.append(F.sum(F.pow(pred - F.col("rating"), 2)).alias(f"SE{j}"))
-    per_fold = held.groupBy("fold").agg(F.count(F.lit(1)).alias("n_scored"), *se)
+    # Squared error of mu + b_i(lambda) + b_u(lambda), one sum per penalty.
+    se = [f"sum(pow(_mu + _c / (_m + {_dbl(lam)}) + (s_u - B{j}) / (n_u + {_dbl(lam)}) - rating, 2)) AS SE{j}"
+          for j, lam in enumerate(grid)]
+    per_fold = held.groupBy("fold").agg(F.count(F.lit(1)).alias("n_scored"), *[F.expr(e) for e in se])
     spark = data.sparkSession
     all_folds = spark.range(1, k + 1).select(F.col("id").cast("int").alias("fold"))
     per_fold = all_folds.join(per_fold, "fold", "left")
-    long = per_fold.select("fold", F.coalesce(F.col("n_scored"), F.lit(0)).alias("n_scored"),
-                           F.explode(F.array(*[F.struct(F.lit(float(lam)).alias("lambda"),
-                                                        F.col(f"SE{j}").alias("sse"))
-                                               for j, lam in enumerate(grid)])).alias("g"))
+    pairs = ", ".join(f"named_struct('lambda', {_dbl(lam)}, 'sse', SE{j})" for j, lam in enumerate(grid))
+    long = per_fold.selectExpr("fold", "coalesce(n_scored, 0L) AS n_scored", f"explode(array({pairs})) AS g")
     return long.select(
         F.col("g.lambda").alias("lambda"), F.col("fold").cast("int").alias("fold"),
         F.col("n_scored").cast("long").alias("n_scored"),

@@ -20,7 +20,7 @@ from cinerate.operators import loess as L
 from cinerate.operators import profile as P
 from cinerate.operators import split as S
 from cinerate.operators.upsert import upsert_ratings as merge_feed
-from cinerate.session import prepare_session, work_path
+from cinerate.session import materialize, prepare_session, work_path
 from cinerate.sources import feeds as FD
 from cinerate.sources import tables as T
 
@@ -46,7 +46,7 @@ def _genres(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Materialise an expensive intermediate once, in the shared checkpoint folder."""
-    return df.checkpoint(eager=True)
+    return materialize(df, "models")
 
 
 # ---------------------------------------------------------------- fitting

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job relies on: UTC wall clock (timestamps and week
 # rounding are defined in UTC) and adaptive execution, which coalesces small
@@ -76,3 +76,18 @@ def work_path(spark: SparkSession, *parts: str) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
     return os.path.join(base, "cinerate", *parts, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table below the shared folder and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint()``, but an eager reliable
+    checkpoint runs its plan twice (once to count, once to write) unless the
+    frame is cached first; a Parquet write runs it once and stores it columnar
+    and compressed. Once written, a lost executor costs a re-read, never a
+    recomputation of the plan.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "stage", name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
