@@ -10,6 +10,7 @@ look at every row. Doubles are rounded to six places for reporting.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -250,18 +251,24 @@ EXPLORE_TABLES = (
 )
 
 
-def explore_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def explore_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                   parallel_jobs: int = 4) -> DataFrame:
     """Run every exploration job, write each table as Parquet, and return the index.
 
-    The index has one row per table: its name, row count and location.
+    The index has one row per table: its name, row count and location. The
+    tables are independent, so up to ``parallel_jobs`` of them are planned and
+    run at once from driver threads; the cluster shares its slots between
+    them, and the driver-side planning of one overlaps the tasks of another.
     """
     prepare_session(spark)
     root = out_dir or work_path(spark, "explore_report")
-    rows = []
     jobs = globals()
-    for name in EXPLORE_TABLES:
+
+    def build(name: str) -> tuple[str, int, str]:
         path = os.path.join(root, name)
         jobs[name](spark, base_dir).write.mode("overwrite").parquet(path)
-        n = spark.read.parquet(path).count()
-        rows.append((name, n, path))
+        return name, spark.read.parquet(path).count(), path
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        rows = list(pool.map(build, EXPLORE_TABLES))
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, path string")
