@@ -13,6 +13,7 @@ from cinerate.functions.columns import (
     rating_on_scale,
     round_doubles,
     row_hash,
+    valid_row_filter,
     week_label,
     weeks_between,
 )
@@ -20,5 +21,5 @@ from cinerate.functions.columns import (
 __all__ = [
     "EPOCH_MAX", "EPOCH_MIN", "RATING_SCALE", "SECONDS_PER_WEEK", "epoch_in_range",
     "is_missing", "is_valid", "lambda_grid", "nearest_sunday_seconds", "rating_on_scale",
-    "round_doubles", "row_hash", "week_label", "weeks_between",
+    "round_doubles", "row_hash", "valid_row_filter", "week_label", "weeks_between",
 ]

@@ -43,6 +43,17 @@ def is_valid(rating: str | Column = "rating", epoch_s: str | Column = "epoch_s")
     return rating_on_scale(rating) & epoch_in_range(epoch_s)
 
 
+def valid_row_filter(rating: str | Column = "rating", epoch_s: str | Column = "epoch_s") -> Column:
+    """``is_valid`` in the plain form a Parquet scan can push down, for ``where`` only.
+
+    Inside a filter a NULL result drops the row just as FALSE does, so the
+    ``coalesce`` wrappers that make ``is_valid`` a true boolean are not needed,
+    and without them the IN list and the time bounds reach the scan.
+    """
+    r, e = _col(rating), _col(epoch_s)
+    return r.isin(RATING_SCALE) & (e >= F.lit(EPOCH_MIN)) & (e < F.lit(EPOCH_MAX))
+
+
 def is_missing(df: DataFrame, name: str) -> Column:
     """NULL, or NaN for floating columns."""
     dtype = df.schema[name].dataType

@@ -16,6 +16,7 @@ from cinerate.functions.columns import (
     is_valid,
     nearest_sunday_seconds,
     rating_on_scale,
+    valid_row_filter,
     week_label,
 )
 from cinerate.operators.ranking import global_row_number
@@ -26,7 +27,7 @@ DEFAULT_TAGS = ("Drama", "Comedy", "Thriller", "Romance")
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
     """Rows fit for analysis: a rating on the half-star scale at a valid time."""
-    return ratings.where(is_valid("rating", "epoch_s"))
+    return ratings.where(valid_row_filter("rating", "epoch_s"))
 
 
 def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:

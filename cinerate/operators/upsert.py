@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerate.functions.columns import is_valid
+from cinerate.functions.columns import is_valid, valid_row_filter
 from cinerate.sources.feeds import accepted_rating_lines, read_movie_lines
 
 
 def rating_candidates(archive: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Valid archive rows and accepted feed rows in one shape, tagged with their source."""
-    a = (archive.where(is_valid("rating", "epoch_s"))
+    a = (archive.where(valid_row_filter("rating", "epoch_s"))
          .select("user_id", "item_id", "rating", "epoch_s",
                  F.lit(0).alias("_is_feed"), F.lit(None).cast("timestamp").alias("landed_at"),
                  F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("long").alias("line_no")))
