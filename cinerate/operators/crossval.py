@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerate.functions.columns import lambda_grid
+from cinerate.session import materialize
 
 
 def _lit_array(values) -> Column:
@@ -125,7 +126,9 @@ def cv_item_user(data: DataFrame, lambdas: list[float] | None = None, k: int = 2
     grid = lambdas if lambdas is not None else lambda_grid()
     mu = fold_means(data, k)
     mu_arr = _lit_array(mu)
-    items = item_fold_arrays(data, mu, k)
+    # One row per film, read by both the training expansion and the scoring
+    # join: staged once instead of re-aggregating every rating row per read.
+    items = materialize(item_fold_arrays(data, mu, k), "fold_items")
     rows = _fold_rows(data, items)
     ex = _scored_fold_expand(rows, data, mu_arr)
     user_aggs = ["count(1) AS n_u", "sum(rating - _mu) AS s_u"]
@@ -202,7 +205,9 @@ def cv_genre(data: DataFrame, genres_by_item: DataFrame, lam: float,
     grid = lambdas_g if lambdas_g is not None else lambda_grid()
     mu = fold_means(data, k)
     mu_arr = _lit_array(mu)
-    items = item_fold_arrays(data, mu, k)
+    # One row per film, read by both the training expansion and the scoring
+    # join: staged once instead of re-aggregating every rating row per read.
+    items = materialize(item_fold_arrays(data, mu, k), "fold_items")
     rows = _fold_rows(data, items)
     users = user_fold_effects(rows, k, mu_arr, lam)
     lam_c = F.lit(float(lam))
