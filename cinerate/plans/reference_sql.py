@@ -397,6 +397,15 @@ g AS (SELECT range * 0.25 AS "lambda" FROM range(41))
 SELECT item_id, "lambda", n_i, round(s / (n_i + "lambda"), 6) + 0.0 AS b_i FROM s, g
 """
 
+USER_EFFECT_PATH_SQL = f"""
+WITH {VALID_CTE}, mu AS (SELECT avg(rating) AS mu FROM v),
+g AS (SELECT range * 0.25 AS "lambda" FROM range(41)),
+bi AS (SELECT item_id, count(*) AS n_i, sum(rating - mu) AS s FROM v, mu GROUP BY item_id),
+bu AS (SELECT user_id, "lambda", count(*) AS n_u, sum(rating - mu - s / (n_i + "lambda")) AS s
+       FROM v JOIN bi USING (item_id), mu, g GROUP BY user_id, "lambda")
+SELECT user_id, "lambda", n_u, round(s / (n_u + "lambda"), 6) + 0.0 AS b_u FROM bu
+"""
+
 _GENRE_EFFECTS_CTE = f"""
 {_effects(f"SELECT * FROM ratings WHERE {VALID}", 5.0)},
 ge AS (
@@ -556,6 +565,7 @@ BY_JOB = {
     "predict_regularised": PREDICT_REGULARISED_SQL,
     "item_user_effects": ITEM_USER_EFFECTS_SQL,
     "effect_shrinkage_path": EFFECT_SHRINKAGE_PATH_SQL,
+    "user_effect_path": USER_EFFECT_PATH_SQL,
     "genre_effects": GENRE_EFFECTS_SQL,
     "predict_with_genre": PREDICT_WITH_GENRE_SQL,
     "rmse_score": RMSE_SCORE_SQL,
