@@ -180,6 +180,26 @@ def user_effect_path(spark: SparkSession, base_dir: str) -> DataFrame:
     return round_doubles(out)
 
 
+def genre_effect_path(spark: SparkSession, base_dir: str, lam: float = LAMBDA) -> DataFrame:
+    """Each genre combination's effect across the genre penalty grid 0, 0.25, ..., 10.
+
+    Film and user effects are fitted once at ``lam``; the residual is summed per
+    genre combination (a small table) and only those sums meet the grid.
+    """
+    train = _train(spark, base_dir)
+    model = E.fit_item_user(train, lam)
+    rows = E.with_effects(train.join(_genres(spark, base_dir), "item_id", "left"),
+                          model.items, model.users, "inner")
+    per = rows.groupBy("genres").agg(F.count(F.lit(1)).alias("n"),
+                                     F.sum(E.residual(model.params["mu"])).alias("_s"))
+    grid = F.array(*[F.lit(v) for v in lambda_grid()])
+    out = per.withColumn("lambda_g", F.explode(grid)).select(
+        "genres", "lambda_g", "n",
+        ((F.col("_s") / F.col("n")) / (F.col("n") + F.col("lambda_g"))).alias("g_as_coded"),
+        (F.col("_s") / (F.col("n") + F.col("lambda_g"))).alias("g_shrunken"))
+    return round_doubles(out)
+
+
 def genre_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Genre-combination effects after film and user effects, coded and shrunken forms."""
     model = fit_genre_model(_train(spark, base_dir), _genres(spark, base_dir))

@@ -416,6 +416,18 @@ ge AS (
   GROUP BY m.genres)
 """
 
+GENRE_EFFECT_PATH_SQL = f"""
+WITH {_effects(f"SELECT * FROM ratings WHERE {VALID}", 5.0)},
+s AS (
+  SELECT m.genres, count(*) AS n, sum(tr.rating - mu - b_i - b_u) AS s
+  FROM tr LEFT JOIN movies m USING (item_id) JOIN bi USING (item_id) JOIN bu USING (user_id), mu
+  GROUP BY m.genres),
+g AS (SELECT range * 0.25 AS lambda_g FROM range(41))
+SELECT genres, lambda_g, n, round((s / n) / (n + lambda_g), 6) + 0.0 AS g_as_coded,
+       round(s / (n + lambda_g), 6) + 0.0 AS g_shrunken
+FROM s, g
+"""
+
 GENRE_EFFECTS_SQL = f"""
 WITH {_GENRE_EFFECTS_CTE}
 SELECT genres, n, round(g_as_coded, 6) + 0.0 AS g_as_coded, round(g_shrunken, 6) + 0.0 AS g_shrunken FROM ge
@@ -566,6 +578,7 @@ BY_JOB = {
     "item_user_effects": ITEM_USER_EFFECTS_SQL,
     "effect_shrinkage_path": EFFECT_SHRINKAGE_PATH_SQL,
     "user_effect_path": USER_EFFECT_PATH_SQL,
+    "genre_effect_path": GENRE_EFFECT_PATH_SQL,
     "genre_effects": GENRE_EFFECTS_SQL,
     "predict_with_genre": PREDICT_WITH_GENRE_SQL,
     "rmse_score": RMSE_SCORE_SQL,
