@@ -103,3 +103,21 @@ def test_weekly_residual_origin_is_first_rating(spark):
     idx = sorted(r["week_index"] for r in weekly.collect())
     assert idx[0] == pytest.approx(-1 / 7)
     assert idx[1] == pytest.approx(6 / 7)
+
+
+@pytest.mark.parametrize("lam", [0.0, 5.0])
+def test_effect_paths_match_single_penalty_fits(spark, sf0001, lam):
+    from cinerate.plans import models as M
+    train = M._train(spark, sf0001)
+    model = E.fit_item_user(train, lam)
+    users = M.user_effect_path(spark, sf0001).where(F.col("lambda") == lam)
+    assert _effects(users, "user_id", "b_u") == pytest.approx(_effects(model.users, "user_id", "b_u"), abs=1e-5)
+    films = M.effect_shrinkage_path(spark, sf0001).where(F.col("lambda") == lam)
+    assert _effects(films, "item_id", "b_i") == pytest.approx(_effects(model.items, "item_id", "b_i"), abs=1e-5)
+    genres = M.genre_effect_path(spark, sf0001).where(F.col("lambda_g") == lam)
+    fitted = M.fit_genre_model(train, M._genres(spark, sf0001), M.LAMBDA, lam).genres
+    got = {r["genres"]: (r["g_as_coded"], r["g_shrunken"]) for r in genres.collect()}
+    want = {r["genres"]: (r["g_as_coded"], r["g_shrunken"]) for r in fitted.collect()}
+    assert got.keys() == want.keys()
+    for key, pair in want.items():
+        assert got[key] == pytest.approx(pair, abs=1e-5)
