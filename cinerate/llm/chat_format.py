@@ -74,3 +74,15 @@ def format_conversations(turns: DataFrame) -> DataFrame:
             .groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
             .select("conv_id", F.array_join("turns.piece", "").alias("formatted"),
                     F.filter("turns.span", lambda span: span.isNotNull()).alias("loss_spans")))
+
+
+def read_back(formatted: DataFrame) -> DataFrame:
+    """What rendered conversations say: conv_id, formatted, ``turns`` (role, text) and ``loss_text``.
+
+    The loss text is everything under the loss spans, unescaped, with nothing between.
+    """
+    def under(span: Column) -> Column:
+        return unescape(F.col("formatted").substr(span.start.cast("int") + 1, (span.end - span.start).cast("int")))
+
+    return formatted.select("conv_id", "formatted", parse_turns(F.col("formatted")).alias("turns"),
+                            F.array_join(F.transform("loss_spans", under), "").alias("loss_text"))
