@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerate.session import materialize
+from cinerate.session import discard, materialize
 
 
 def _lower_ends(edges: DataFrame) -> DataFrame:
@@ -27,12 +27,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a"))
         low = _lower_ends(both).withColumn("low", F.least("a", "low"))
+        before = edges
         edges = (both.join(low, "a").where(F.col("b") > F.col("a"))
                  .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
         low = _lower_ends(edges)
         edges = materialize(
             edges.join(low, "a").where(F.col("b") != F.col("low")).select(F.col("b").alias("a"), F.col("low").alias("b"))
             .union(low.select("a", "low")).distinct(), "links")
+        discard(before)
         new = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if new == state:
             break

@@ -11,12 +11,16 @@ deleted. Pairs that share a key are verified on the full sets.
 
 Groups of copies are not expanded into pairs: each set is first compared with the
 one it shares most keys with among the first of each key, and only sets that are not
-connected by then are compared pair by pair.
+connected by then are compared pair by pair. Most of those pairs fall to a parity
+sketch: every shingle that only one of two sets has flips one bit, so more differing
+bits than shingles may differ rule a pair out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +29,14 @@ from pyspark.sql import functions as F
 
 from cinerate.llm.components import connected_components
 from cinerate.llm.text_arrays import hash_words, mix, row_slices, shingle_sets, text_bytes, word_spans
-from cinerate.session import materialize
+from cinerate.session import discard, materialize
 
 COUNTERS = 1 << 21
 BLOCK = 1 << 12
 SMALL = 8  # sets below this size are indexed by one-deletion neighbourhoods
 LEAST_SEGMENTS = 256
 SEGMENTS_PER_SHINGLE = 0.4  # of the largest set of a size band
+SKETCH = 8  # 64-bit words of the parity sketch
 
 
 def _sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,6 +127,15 @@ def index_keys(hashes: np.ndarray, offsets: np.ndarray, percent: int,
     return np.concatenate([r for r, _ in found]), np.concatenate([k for _, k in found])
 
 
+def parity_sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each set, which bits of a hash class an odd number of its shingles has."""
+    bits = 64 * SKETCH
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    place = row * bits + (hashes >> np.uint64(8) & np.uint64(bits - 1)).astype(np.int64)
+    odd = np.bincount(place, minlength=(len(offsets) - 1) * bits) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, SKETCH)
+
+
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows (key, doc_id) sorted by key, those whose key has more than one row."""
     held = None
@@ -166,21 +180,24 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                 first, second = ((s[offsets[1:]] - s[offsets[:-1]]).view(np.int64) for s in sums)
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(first), pa.array(second),
+                    pa.array(list(parity_sketches(hashes, offsets)), pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(key[order].view(np.int64)))],
-                    ["doc_id", "n_shingles", "first", "second", "keys"])
+                    ["doc_id", "n_shingles", "first", "second", "sketch", "keys"])
 
     indexed = materialize(docs.mapInArrow(
-        index, f"doc_id {id_type}, n_shingles bigint, first bigint, second bigint, keys array<bigint>"), "shingle-index")
+        index, f"doc_id {id_type}, n_shingles bigint, first bigint, second bigint, sketch array<bigint>, "
+               "keys array<bigint>"), "shingle-index")
 
     same = ["n_shingles", "first", "second"]  # equal sets: one of them stands for all
     classes = indexed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
-    members = materialize(indexed.select("doc_id", *same).join(classes, same, "left").select(
-        "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "shingle-classes")
+    members = materialize(indexed.select("doc_id", "sketch", *same).join(classes, same, "left").select(
+        "doc_id", "n_shingles", "sketch", F.coalesce("class_id", "doc_id").alias("class_id")), "shingle-classes")
 
     keyed = indexed.select(F.explode("keys").alias("key"), "doc_id").repartition("key").sortWithinPartitions("key")
-    shared = (keyed.mapInArrow(_shared, f"key bigint, doc_id {id_type}").join(members, "doc_id")
+    shared = (keyed.mapInArrow(_shared, f"key bigint, doc_id {id_type}").join(members.drop("sketch"), "doc_id")
               .select("key", "class_id", "n_shingles").distinct())
     shared = materialize(shared, "shared-keys")
+    discard(indexed)
 
     sets = materialize(
         docs.join(shared.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id")
@@ -207,10 +224,15 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     placed = shared.join(groups, F.col("class_id") == F.col("id"), "left").select(
         "key", "class_id", "n_shingles", F.coalesce("component", "class_id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_keys = materialize(placed.join(split.select("key"), "key"), "open-keys")
+    sketches = members.where("doc_id = class_id").dropDuplicates(["doc_id"]).select(
+        F.col("doc_id").alias("class_id"), *(F.get("sketch", F.lit(i)).alias(f"s{i}") for i in range(SKETCH)))
+    open_keys = materialize(placed.join(split.select("key"), "key").join(sketches, "class_id"), "open-keys")
     left, right = open_keys.alias("l"), open_keys.alias("r")
+    differ = reduce(add, (F.bit_count(F.col(f"l.s{i}").bitwiseXOR(F.col(f"r.s{i}"))) for i in range(SKETCH)))
+    may_differ = (F.col("l.n_shingles") + F.col("r.n_shingles")) * (100 - percent) / (100 + percent)
     rest = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.class_id") < F.col("r.class_id"))
-                      & (F.col("l.component") != F.col("r.component")) & near("l.n_shingles", "r.n_shingles"))
+                      & (F.col("l.component") != F.col("r.component")) & near("l.n_shingles", "r.n_shingles")
+                      & (differ <= may_differ))
             .select(F.col("l.class_id").alias("a"), F.col("r.class_id").alias("b")).distinct()
             .join(best, ["a", "b"], "left_anti"))
     groups = connected_components(links.union(verified(rest)))

@@ -27,12 +27,16 @@ from cinerate.session import materialize
 
 CACHED_WORDS = 400_000
 
+_LETTER = np.isin(np.arange(256), [*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
+_MARK = np.isin(np.arange(256), [ord(c) for c in "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"])
+
 
 class WordTokens:
     """Token ids of whole texts, each distinct word encoded once.
 
-    For tokenizers whose tokens never span white space and that ignore the case
-    of A-Z, as those of the ``word_bpe`` kind.
+    For tokenizers whose tokens never span white space, nor a letter and a punctuation
+    mark beside it, and that ignore the case of A-Z, as those of the ``word_bpe`` kind.
+    An apostrophe stays with its word, as it can be part of a contraction.
     """
 
     def __init__(self, path: str):
@@ -46,7 +50,9 @@ class WordTokens:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a string column, and the rows' offsets in them."""
         data, offsets = text_bytes(column)
-        starts, ends, of_row = word_spans(data, offsets)
+        letter, mark = _LETTER[data], _MARK[data]
+        cuts = np.flatnonzero(letter[:-1] & mark[1:] | mark[:-1] & letter[1:]) + 1
+        starts, ends, of_row = word_spans(data, offsets, cuts)
         distinct, first, at = np.unique(hash_words(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
