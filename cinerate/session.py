@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,4 +91,24 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = work_path(spark, "stage", name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    staged = spark.read.parquet(path)
+    _STAGED[staged] = path
+    return staged
+
+
+# Folders written by ``materialize`` in this process, by the frame that reads them
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def discard(*frames: DataFrame) -> None:
+    """Remove the tables that ``materialize`` wrote for these frames.
+
+    Only for frames that nothing reads any more: no result that is still to be
+    computed may come from them. Other frames are left alone.
+    """
+    for frame in frames:
+        path = _STAGED.pop(frame, None)
+        if path:
+            spark = frame.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
