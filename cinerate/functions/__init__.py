@@ -11,7 +11,6 @@ from cinerate.functions.columns import (
     lambda_grid,
     nearest_sunday_seconds,
     rating_on_scale,
-    round_doubles,
     row_hash,
     valid_row_filter,
     week_label,
@@ -21,5 +20,5 @@ from cinerate.functions.columns import (
 __all__ = [
     "EPOCH_MAX", "EPOCH_MIN", "RATING_SCALE", "SECONDS_PER_WEEK", "epoch_in_range",
     "is_missing", "is_valid", "lambda_grid", "nearest_sunday_seconds", "rating_on_scale",
-    "round_doubles", "row_hash", "valid_row_filter", "week_label", "weeks_between",
+    "row_hash", "valid_row_filter", "week_label", "weeks_between",
 ]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
 # The rating scale: half a star to five stars in half-star steps.
 RATING_SCALE = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
 
@@ -97,19 +98,3 @@ def lambda_grid(start: float = 0.0, stop: float = 10.0, step: float = 0.25) -> l
     """Inclusive grid of penalty values, e.g. 0, 0.25, ..., 10 (41 values)."""
     n = int(round((stop - start) / step))
     return [round(start + i * step, 10) for i in range(n + 1)]
-
-
-def round_doubles(df: DataFrame, places: int = 6) -> DataFrame:
-    """Round every double column to ``places`` decimals and clear negative zero.
-
-    Report outputs are rounded so that figures computed by different engines
-    compare equal; models and predictions keep full precision inside the jobs.
-    """
-    out = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, T.DoubleType):
-            c = F.round(F.col(field.name), places) + F.lit(0.0)
-            out.append(c.alias(field.name))
-        else:
-            out.append(F.col(field.name))
-    return df.select(*out)

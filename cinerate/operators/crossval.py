@@ -155,18 +155,17 @@ def cv_item_user(data: DataFrame, lambdas: list[float] | None = None, k: int = 2
         F.when(F.col("n_scored") > 0, F.sqrt(F.col("g.sse") / F.col("n_scored"))).alias("rmse"))
 
 
-def summarise_cv(cv: DataFrame, param: str, score_places: int = 9) -> DataFrame:
+def summarise_cv(cv: DataFrame, param: str) -> DataFrame:
     """Per parameter: mean and sample sd of non-NULL fold RMSEs, their count, and the best.
 
-    The best is the lowest mean (rounded to ``score_places`` so float noise
-    cannot reorder near-equal scores), ties to the smaller parameter; a
-    parameter with no scored fold never wins.
+    The best is the lowest mean, ties to the smaller parameter; a parameter with
+    no scored fold never wins.
     """
     per = cv.groupBy(param).agg(F.avg("rmse").alias("rmse_avg"),
                                 F.stddev_samp("rmse").alias("rmse_sd"),
                                 F.count("rmse").cast("int").alias("n_folds"))
     best = (per.where(F.col("rmse_avg").isNotNull())
-            .orderBy(F.round("rmse_avg", score_places).asc(), F.col(param).asc())
+            .orderBy(F.col("rmse_avg").asc(), F.col(param).asc())
             .limit(1).select(F.col(param).alias("_best")))
     return (per.join(best, per[param] == best["_best"], "left")
             .select(param, "rmse_avg", "rmse_sd", "n_folds",

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerate.functions.columns import round_doubles
 from cinerate.operators import approx as A
 from cinerate.operators import profile as P
 from cinerate.session import prepare_session
@@ -20,13 +19,13 @@ def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_rating_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quartile breaks of the valid ratings."""
     prepare_session(spark)
-    return round_doubles(A.approx_rating_quantiles(P.valid_ratings(T.read_ratings(spark, base_dir))))
+    return A.approx_rating_quantiles(P.valid_ratings(T.read_ratings(spark, base_dir)))
 
 
 def approx_activity_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate percentiles of ratings per user and per film."""
     prepare_session(spark)
-    return round_doubles(A.approx_activity_percentiles(P.valid_ratings(T.read_ratings(spark, base_dir))))
+    return A.approx_activity_percentiles(P.valid_ratings(T.read_ratings(spark, base_dir)))
 
 
 def approx_top_items(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerate.functions.columns import round_doubles
 from cinerate.operators import effects as E
 from cinerate.operators import loess as L
 from cinerate.operators import profile as P
@@ -41,7 +40,7 @@ def user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 def rating_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frequency of every stored rating value, invalid and NULL included."""
     prepare_session(spark)
-    return round_doubles(P.rating_distribution(T.read_ratings(spark, base_dir)))
+    return P.rating_distribution(T.read_ratings(spark, base_dir))
 
 
 def most_given_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,12 +55,12 @@ def most_rated_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def item_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per film mean, sd and count, ranked by mean."""
-    return round_doubles(P.item_stats(_valid(spark, base_dir)))
+    return P.item_stats(_valid(spark, base_dir))
 
 
 def user_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user mean, sd and count, ranked by mean."""
-    return round_doubles(P.user_stats(_valid(spark, base_dir)))
+    return P.user_stats(_valid(spark, base_dir))
 
 
 def star_kind_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,27 +70,27 @@ def star_kind_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rating_width_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ratings in half-star bins."""
-    return round_doubles(P.rating_width_histogram(_valid(spark, base_dir)))
+    return P.rating_width_histogram(_valid(spark, base_dir))
 
 
 def item_activity_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ratings per film on a log scale, 30 bins."""
-    return round_doubles(P.item_activity_histogram(_valid(spark, base_dir)))
+    return P.item_activity_histogram(_valid(spark, base_dir))
 
 
 def user_activity_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ratings per user on a log scale, 40 bins."""
-    return round_doubles(P.user_activity_histogram(_valid(spark, base_dir)))
+    return P.user_activity_histogram(_valid(spark, base_dir))
 
 
 def genre_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean and count per genre combination, largest first."""
-    return round_doubles(P.genre_counts(_valid(spark, base_dir), T.read_movies(spark, base_dir)))
+    return P.genre_counts(_valid(spark, base_dir), T.read_movies(spark, base_dir))
 
 
 def genre_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean, sd and count for genre combinations with at least 1,000 ratings."""
-    return round_doubles(P.genre_stats(_valid(spark, base_dir), T.read_movies(spark, base_dir)))
+    return P.genre_stats(_valid(spark, base_dir), T.read_movies(spark, base_dir))
 
 
 def genre_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,12 +100,12 @@ def genre_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def genre_size_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ratings per genre combination on a log scale, 30 bins."""
-    return round_doubles(P.genre_size_histogram(_valid(spark, base_dir), T.read_movies(spark, base_dir)))
+    return P.genre_size_histogram(_valid(spark, base_dir), T.read_movies(spark, base_dir))
 
 
 def weekly_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean rating per nearest-Sunday week."""
-    return round_doubles(P.weekly_mean(_valid(spark, base_dir)))
+    return P.weekly_mean(_valid(spark, base_dir))
 
 
 def presence_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,7 +125,7 @@ def loess_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     grid = L.even_grid(points, "x", 80, "x0")
     band = L.loess_band(points, grid, span=0.75, degree=2, target_x="x0")
     out = band.select(F.timestamp_seconds("x0").alias("x"), "fit", "lower", "upper")
-    return round_doubles(out)
+    return out
 
 
 def residual_trend(spark: SparkSession, base_dir: str, lam: float = 5.0) -> DataFrame:
@@ -137,7 +136,7 @@ def residual_trend(spark: SparkSession, base_dir: str, lam: float = 5.0) -> Data
     points = weekly.select(F.col("week_index").alias("x"), F.col("d_ui").alias("y"))
     grid = L.even_grid(points, "x", 80, "x0")
     band = L.loess_band(points, grid, span=0.75, degree=2, target_x="x0")
-    return round_doubles(band.select(F.col("x0").alias("week_index"), "fit", "lower", "upper"))
+    return band.select(F.col("x0").alias("week_index"), "fit", "lower", "upper")
 
 
 def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,7 +159,7 @@ def distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def global_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count, mean rating, first and last rating time of the valid archive."""
-    return round_doubles(P.global_stats(_valid(spark, base_dir)))
+    return P.global_stats(_valid(spark, base_dir))
 
 
 def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,7 +177,7 @@ def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def matrix_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size of the user-by-film matrix and the share of filled cells."""
-    return round_doubles(P.matrix_density(_valid(spark, base_dir)))
+    return P.matrix_density(_valid(spark, base_dir))
 
 
 def orphan_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,7 +189,7 @@ def orphan_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every rating row with its epoch replaced by a UTC timestamp."""
     prepare_session(spark)
-    return round_doubles(P.clean_ratings(T.read_ratings(spark, base_dir)))
+    return P.clean_ratings(T.read_ratings(spark, base_dir))
 
 
 def validate_ratings(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -204,7 +203,7 @@ def validate_ratings(spark: SparkSession, base_dir: str, quarantine_path: str |
 
 def dedupe_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current rating per user and film."""
-    return round_doubles(P.dedupe_ratings(_valid(spark, base_dir)))
+    return P.dedupe_ratings(_valid(spark, base_dir))
 
 
 def intro_questions(spark: SparkSession, base_dir: str) -> DataFrame:

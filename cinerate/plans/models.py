@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerate.functions.columns import lambda_grid, round_doubles
+from cinerate.functions.columns import lambda_grid
 from cinerate.operators import crossval as CV
 from cinerate.operators import effects as E
 from cinerate.operators import loess as L
@@ -23,6 +23,7 @@ from cinerate.operators.upsert import upsert_ratings as merge_feed
 from cinerate.session import materialize, prepare_session, work_path
 from cinerate.sources import feeds as FD
 from cinerate.sources import tables as T
+from cinerate.store import current_version, new_version, publish
 
 LAMBDA = 5.0
 LAMBDA_G = 0.0
@@ -102,7 +103,7 @@ def _predict_job(spark, base_dir, use_item: bool, use_user: bool, lam: float) ->
     if use_user:
         model.users = E.user_effects(train, model.items, stats.mu, lam)
     scored = E.predict_item_user(_test(spark, base_dir), model, use_item, use_user)
-    return round_doubles(scored.select(*TEST_KEY, "prediction"))
+    return scored.select(*TEST_KEY, "prediction")
 
 
 def predict_mean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,7 +141,7 @@ def effects_long(model: E.FittedModel) -> DataFrame:
 
 def item_user_effects(spark: SparkSession, base_dir: str, lam: float = LAMBDA) -> DataFrame:
     """Fitted shrunken film and user effects with their support."""
-    return round_doubles(effects_long(E.fit_item_user(_train(spark, base_dir), lam)))
+    return effects_long(E.fit_item_user(_train(spark, base_dir), lam))
 
 
 def effect_shrinkage_path(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,7 +153,7 @@ def effect_shrinkage_path(spark: SparkSession, base_dir: str) -> DataFrame:
     grid = F.array(*[F.lit(v) for v in lambda_grid()])
     out = per.withColumn("lambda", F.explode(grid)).select(
         "item_id", "lambda", "n_i", (F.col("_s") / (F.col("n_i") + F.col("lambda"))).alias("b_i"))
-    return round_doubles(out)
+    return out
 
 
 def user_effect_path(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,7 +178,7 @@ def user_effect_path(spark: SparkSession, base_dir: str) -> DataFrame:
     out = (sums.select("user_id", "n_u", F.explode(pairs).alias("p"))
            .select("user_id", F.col("p.lambda").alias("lambda"), "n_u",
                    (F.col("p.s") / (F.col("n_u") + F.col("p.lambda"))).alias("b_u")))
-    return round_doubles(out)
+    return out
 
 
 def genre_effect_path(spark: SparkSession, base_dir: str, lam: float = LAMBDA) -> DataFrame:
@@ -197,13 +198,13 @@ def genre_effect_path(spark: SparkSession, base_dir: str, lam: float = LAMBDA) -
         "genres", "lambda_g", "n",
         ((F.col("_s") / F.col("n")) / (F.col("n") + F.col("lambda_g"))).alias("g_as_coded"),
         (F.col("_s") / (F.col("n") + F.col("lambda_g"))).alias("g_shrunken"))
-    return round_doubles(out)
+    return out
 
 
 def genre_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Genre-combination effects after film and user effects, coded and shrunken forms."""
     model = fit_genre_model(_train(spark, base_dir), _genres(spark, base_dir))
-    return round_doubles(model.genres)
+    return model.genres
 
 
 def predict_with_genre(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,34 +212,33 @@ def predict_with_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     genres = _genres(spark, base_dir)
     model = fit_genre_model(_train(spark, base_dir), genres)
     scored = predict_genre(_test(spark, base_dir), model, genres)
-    return round_doubles(scored.select(*TEST_KEY, "prediction", "prediction_shrunken"))
+    return scored.select(*TEST_KEY, "prediction", "prediction_shrunken")
 
 
 def rmse_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """RMSE of the regularised model on the new ratings (NULL if any row is unpredictable)."""
     model = E.fit_item_user(_train(spark, base_dir), LAMBDA)
     scored = E.predict_item_user(_test(spark, base_dir), model)
-    return round_doubles(E.rmse_summary(scored))
+    return E.rmse_summary(scored)
 
 
-def holdout_rmse_item_user(spark: SparkSession, base_dir: str, lam: float = LAMBDA,
-                           snapshot_dir: str | None = None) -> DataFrame:
+def holdout_rmse_item_user(spark: SparkSession, base_dir: str, lam: float = LAMBDA) -> DataFrame:
     """Test RMSE of the regularised model on the repaired random holdout."""
     from cinerate.plans.ingest import load_snapshot
-    split = load_snapshot(spark, base_dir, snapshot_dir)
+    split = load_snapshot(spark, base_dir)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     model = E.fit_item_user(train, lam)
     summary = E.rmse_summary(E.predict_item_user(test, model))
     out = summary.select(F.lit(model.params["n_train"]).cast("long").alias("n_train"),
                          F.col("n_rows").alias("n_test"), "rmse")
-    return round_doubles(out)
+    return out
 
 
 def weekly_residual(spark: SparkSession, base_dir: str, lam: float = LAMBDA) -> DataFrame:
     """Mean residual per week after film and user effects."""
     train = _train(spark, base_dir)
-    return round_doubles(fit_time_curve(train, E.fit_item_user(train, lam)))
+    return fit_time_curve(train, E.fit_item_user(train, lam))
 
 
 def loess_predict(spark: SparkSession, base_dir: str, span: float = SPAN) -> DataFrame:
@@ -248,7 +248,7 @@ def loess_predict(spark: SparkSession, base_dir: str, span: float = SPAN) -> Dat
     points = _checkpoint(fit_time_curve(train, model))
     test_weeks = _test(spark, base_dir).select(E.week_index_of("epoch_s", model.params["t0"]).alias("week_index"))
     targets = points.select("week_index").unionByName(test_weeks).distinct()
-    return round_doubles(time_effect(points, targets, span))
+    return time_effect(points, targets, span)
 
 
 def predict_with_time(spark: SparkSession, base_dir: str, span: float = SPAN) -> DataFrame:
@@ -257,8 +257,8 @@ def predict_with_time(spark: SparkSession, base_dir: str, span: float = SPAN) ->
     model = E.fit_item_user(train, LAMBDA)
     points = _checkpoint(fit_time_curve(train, model))
     scored = predict_time(_test(spark, base_dir), model, points, span)
-    return round_doubles(scored.select("file_name", "line_no", "user_id", "item_id", "rating",
-                                       "week_index", "prediction"))
+    return scored.select("file_name", "line_no", "user_id", "item_id", "rating",
+                                       "week_index", "prediction")
 
 
 def bootstrap_points(spark: SparkSession, base_dir: str, n_resamples: int = 25,
@@ -293,16 +293,30 @@ def tune_span_table(points: DataFrame, draws: DataFrame, spans=SPAN_GRID) -> Dat
     return CV.summarise_cv(per, "span")
 
 
+def save_tuning(spark: SparkSession, base_dir: str, job: str, summary: DataFrame, param: str,
+                out_dir: str | None = None) -> float | None:
+    """Store a tuning curve and its best value where later runs find them; returns the best value."""
+    target = out_dir or new_version(spark, base_dir, job)
+    best = CV.best_value(summary, param)
+    summary.write.mode("overwrite").parquet(os.path.join(target, "curve"))
+    spark.createDataFrame([(param, best)], "name string, value double").write.mode("overwrite") \
+        .parquet(os.path.join(target, "best"))
+    publish(spark, target)
+    return best
+
+
+def stored_best(spark: SparkSession, base_dir: str, job: str) -> float | None:
+    """The best value that a tuning job stored last for this folder, or None."""
+    version = current_version(spark, base_dir, job)
+    return spark.read.parquet(os.path.join(version, "best")).first()["value"] if version else None
+
+
 def tune_span(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Span chosen by out-of-bag error over bootstrap resamples; curve and choice are saved."""
     points, draws = bootstrap_points(spark, base_dir)
     summary = _checkpoint(tune_span_table(points, draws))
-    target = out_dir or work_path(spark, "tune_span")
-    summary.write.mode("overwrite").parquet(os.path.join(target, "curve"))
-    best = CV.best_value(summary, "span")
-    spark.createDataFrame([("span", best)], "name string, value double").write.mode("overwrite") \
-        .parquet(os.path.join(target, "best"))
-    return round_doubles(summary.select("span", "rmse_avg", "rmse_sd", "is_best"))
+    save_tuning(spark, base_dir, "tune_span", summary, "span", out_dir)
+    return summary.select("span", "rmse_avg", "rmse_sd", "is_best")
 
 
 def _folds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -311,7 +325,7 @@ def _folds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assign_folds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid archive rows with a stratified fold 1..25."""
-    return round_doubles(_folds(spark, base_dir).select("user_id", "item_id", "rating", "epoch_s", "fold"))
+    return _folds(spark, base_dir).select("user_id", "item_id", "rating", "epoch_s", "fold")
 
 
 def fold_layout(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -327,7 +341,7 @@ def _cv_item_user_table(spark, base_dir) -> tuple[DataFrame, DataFrame]:
 def cv_item_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fold RMSE of the regularised film-plus-user model for every penalty."""
     cv, _ = _cv_item_user_table(spark, base_dir)
-    return round_doubles(cv)
+    return cv
 
 
 def tune_lambda_table(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -338,32 +352,34 @@ def tune_lambda_table(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Da
 def tune_lambda(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Penalty chosen by 25-fold cross-validation over 41 values; curve and choice are saved."""
     summary, _ = tune_lambda_table(spark, base_dir)
-    target = out_dir or work_path(spark, "tune_lambda")
-    summary.write.mode("overwrite").parquet(os.path.join(target, "curve"))
-    return round_doubles(summary)
+    save_tuning(spark, base_dir, "tune_lambda", summary, "lambda", out_dir)
+    return summary
 
 
 def _cv_genre_table(spark, base_dir) -> tuple[DataFrame, float]:
-    summary, folds = tune_lambda_table(spark, base_dir)
-    lam = CV.best_value(summary, "lambda")
+    """The genre sweep at the stored best film and user penalty, which is tuned first if there is none."""
+    lam = stored_best(spark, base_dir, "tune_lambda")
+    if lam is None:
+        summary, folds = tune_lambda_table(spark, base_dir)
+        lam = save_tuning(spark, base_dir, "tune_lambda", summary, "lambda")
+    else:
+        folds = _checkpoint(_folds(spark, base_dir).select("user_id", "item_id", "rating", "fold"))
     lam = LAMBDA if lam is None else lam
-    cv = CV.cv_genre(folds, _genres(spark, base_dir), lam)
-    return _checkpoint(cv), lam
+    return _checkpoint(CV.cv_genre(folds, _genres(spark, base_dir), lam)), lam
 
 
 def cv_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fold RMSE with a genre effect for every genre penalty (film/user penalty tuned)."""
     cv, _ = _cv_genre_table(spark, base_dir)
-    return round_doubles(cv)
+    return cv
 
 
 def tune_genre_lambda(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Genre penalty chosen by cross-validation; curve and choice are saved."""
     cv, _ = _cv_genre_table(spark, base_dir)
     summary = _checkpoint(CV.summarise_cv(cv, "lambda_g"))
-    target = out_dir or work_path(spark, "tune_genre_lambda")
-    summary.write.mode("overwrite").parquet(os.path.join(target, "curve"))
-    return round_doubles(summary)
+    save_tuning(spark, base_dir, "tune_genre_lambda", summary, "lambda_g", out_dir)
+    return summary
 
 
 def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -411,7 +427,7 @@ def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     out = wide.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("method"), F.when(ok(name), F.sqrt(F.col(f"m_{name}"))).alias("rmse"))
         for name in preds])).alias("r")).select("r.method", "r.rmse")
-    return round_doubles(out)
+    return out
 
 
 def save_model(model: E.FittedModel, path: str) -> None:
@@ -456,18 +472,18 @@ def fit_best_model(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     lam_g = LAMBDA_G if lam_g is None else lam_g
     model = fit_genre_model(train, genres, lam, lam_g)
     points = _checkpoint(fit_time_curve(train, model))
-    draws = S.bootstrap_draws(points, "week")
-    span = CV.best_value(_checkpoint(tune_span_table(points, draws)), "span")
+    span = CV.best_value(_checkpoint(tune_span_table(*bootstrap_points(spark, base_dir))), "span")
     span = SPAN if span is None else span
     model.curve = points
     model.params["span"] = span
-    target = out_dir or work_path(spark, "best_model")
+    target = out_dir or new_version(spark, base_dir, "best_model")
     save_model(model, target)
+    publish(spark, target)
     p = model.params
     rows = [("lambda", float(lam)), ("lambda_g", float(lam_g)), ("span", float(span)),
             ("mu", p["mu"]), ("t0", float(p["t0"]) if p["t0"] is not None else None),
             ("n_train", float(p["n_train"]))]
-    return round_doubles(spark.createDataFrame(rows, "name string, value double"))
+    return spark.createDataFrame(rows, "name string, value double")
 
 
 def model_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -485,7 +501,7 @@ def model_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = No
                                                        F.col("prediction").alias("prediction_before"))
     after = predict_genre(test, reloaded, genres).select("file_name", "line_no",
                                                          F.col("prediction").alias("prediction_after"))
-    return round_doubles(before.join(after, ["file_name", "line_no"]))
+    return before.join(after, ["file_name", "line_no"])
 
 
 def refit_effects_after_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -496,4 +512,4 @@ def refit_effects_after_feed(spark: SparkSession, base_dir: str, out_dir: str |
     model = E.fit_item_user(merged, LAMBDA)
     effects = effects_long(model)
     effects.write.mode("overwrite").parquet(target)
-    return round_doubles(spark.read.parquet(target))
+    return spark.read.parquet(target)

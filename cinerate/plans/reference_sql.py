@@ -65,7 +65,7 @@ w AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / {bins - 1} AS w FRO
 b AS (SELECT CASE WHEN w.w = 0 THEN 0 ELSE CAST(ceil(x.x / w.w - 0.5) AS BIGINT) END AS k FROM x, w),
 c AS (SELECT k, count(*) AS n FROM b GROUP BY k),
 r AS (SELECT unnest(generate_series(min(k), max(k))) AS k FROM c)
-SELECT round(CASE WHEN w.w = 0 THEN w.lo ELSE r.k * w.w END, 6) + 0.0 AS bin_center,
+SELECT CASE WHEN w.w = 0 THEN w.lo ELSE r.k * w.w END AS bin_center,
        coalesce(c.n, 0) AS {count_name}
 FROM r LEFT JOIN c USING (k), w
 """
@@ -100,8 +100,8 @@ FROM c LEFT JOIN movies m USING (item_id)
 def _key_stats(key: str) -> str:
     return f"""
 WITH {VALID_CTE}
-SELECT {key}, round(avg(rating), 6) + 0.0 AS rating_avg,
-       round(CASE WHEN count(*) > 1 THEN stddev_samp(rating) ELSE 0 END, 6) + 0.0 AS rating_sd,
+SELECT {key}, avg(rating) AS rating_avg,
+       CASE WHEN count(*) > 1 THEN stddev_samp(rating) ELSE 0 END AS rating_sd,
        count(*) AS n_ratings,
        row_number() OVER (ORDER BY avg(rating), {key}) AS rank
 FROM v GROUP BY {key}
@@ -123,7 +123,7 @@ WITH {VALID_CTE},
 b AS (SELECT CAST(ceil(rating / 0.5 - 0.5) AS BIGINT) AS k FROM v),
 c AS (SELECT k, count(*) AS n FROM b GROUP BY k),
 r AS (SELECT unnest(generate_series(min(k), max(k))) AS k FROM c)
-SELECT round(r.k * 0.5, 6) + 0.0 AS bin_center, coalesce(c.n, 0) AS n_rows FROM r LEFT JOIN c USING (k)
+SELECT r.k * 0.5 AS bin_center, coalesce(c.n, 0) AS n_rows FROM r LEFT JOIN c USING (k)
 """
 
 ITEM_ACTIVITY_HISTOGRAM_SQL = _log_histogram("SELECT count(*) AS n FROM v GROUP BY item_id", 30, "n_items")
@@ -133,7 +133,7 @@ GENRE_SIZE_HISTOGRAM_SQL = _log_histogram(
 
 GENRE_COUNTS_SQL = f"""
 WITH {VALID_CTE}
-SELECT m.genres, round(avg(rating), 6) + 0.0 AS rating_avg, count(*) AS n_ratings,
+SELECT m.genres, avg(rating) AS rating_avg, count(*) AS n_ratings,
        row_number() OVER (ORDER BY count(*) DESC, m.genres NULLS LAST) AS rank
 FROM v LEFT JOIN movies m USING (item_id) GROUP BY m.genres
 """
@@ -142,7 +142,7 @@ GENRE_STATS_SQL = f"""
 WITH {VALID_CTE},
 g AS (SELECT m.genres, avg(rating) AS a, stddev_samp(rating) AS sd, count(*) AS n
       FROM v LEFT JOIN movies m USING (item_id) GROUP BY m.genres HAVING count(*) >= 1000)
-SELECT genres, round(a, 6) + 0.0 AS rating_avg, round(sd, 6) + 0.0 AS rating_sd, n AS n_ratings,
+SELECT genres, a AS rating_avg, sd AS rating_sd, n AS n_ratings,
        row_number() OVER (ORDER BY a, genres NULLS LAST) AS rank
 FROM g
 """
@@ -158,7 +158,7 @@ UNION ALL SELECT 'Romance', count(*) FILTER (WHERE contains(genres, 'Romance'))
 WEEKLY_MEAN_SQL = f"""
 WITH {VALID_CTE}, w AS (SELECT {_week_s('epoch_s')} AS ws, rating FROM v)
 SELECT {_ts('ws')} AS week, strftime({_ts('ws')}, '%d %b %Y') AS week_label,
-       round(avg(rating), 6) + 0.0 AS rating_avg, count(*) AS n_ratings
+       avg(rating) AS rating_avg, count(*) AS n_ratings
 FROM w GROUP BY ws
 """
 
@@ -187,7 +187,7 @@ SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items FR
 
 GLOBAL_STATS_SQL = f"""
 WITH {VALID_CTE}
-SELECT count(*) AS n_rows, round(avg(rating), 6) + 0.0 AS mu,
+SELECT count(*) AS n_rows, avg(rating) AS mu,
        {_ts('min(epoch_s)')} AS first_rated_at, {_ts('max(epoch_s)')} AS last_rated_at
 FROM v
 """
@@ -231,7 +231,7 @@ WITH {VALID_CTE},
 a AS (SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items, count(*) AS n_ratings FROM v),
 p AS (SELECT count(*) AS n_pairs FROM (SELECT DISTINCT user_id, item_id FROM v))
 SELECT n_users, n_items, n_users * n_items AS possible_pairs, n_ratings, n_pairs,
-       round(CASE WHEN n_users * n_items > 0 THEN n_pairs / (n_users * n_items) END, 6) + 0.0 AS density
+       CASE WHEN n_users * n_items > 0 THEN n_pairs / (n_users * n_items) END AS density
 FROM a, p
 """
 
@@ -362,7 +362,7 @@ def _predict(expr: str, lam: float, extra: str = "") -> str:
     return f"""
 WITH {FEED_CTE}, {_effects(f"SELECT * FROM ratings WHERE {VALID}", lam)}
 {extra}
-SELECT file_name, line_no, user_id, item_id, rating, round({expr}, 6) + 0.0 AS prediction
+SELECT file_name, line_no, user_id, item_id, rating, {expr} AS prediction
 FROM feed LEFT JOIN bi USING (item_id) LEFT JOIN bu USING (user_id), mu
 """
 
@@ -376,7 +376,7 @@ WITH {FEED_CTE},
 tr AS (SELECT * FROM ratings WHERE {VALID}),
 mu AS (SELECT avg(rating) AS mu FROM tr),
 bu AS (SELECT user_id, avg(rating - mu) AS b_u FROM tr, mu GROUP BY user_id)
-SELECT file_name, line_no, user_id, item_id, rating, round(mu + b_u, 6) + 0.0 AS prediction
+SELECT file_name, line_no, user_id, item_id, rating, mu + b_u AS prediction
 FROM feed LEFT JOIN bu USING (user_id), mu
 """
 
@@ -386,15 +386,15 @@ PREDICT_REGULARISED_SQL = _predict("mu + b_i + b_u", 5.0)
 
 ITEM_USER_EFFECTS_SQL = f"""
 WITH {_effects(f"SELECT * FROM ratings WHERE {VALID}", 5.0)}
-SELECT 'item' AS effect, item_id AS id, n, round(b_i, 6) + 0.0 AS value FROM bi
-UNION ALL SELECT 'user', user_id, n, round(b_u, 6) + 0.0 FROM bu
+SELECT 'item' AS effect, item_id AS id, n, b_i AS value FROM bi
+UNION ALL SELECT 'user', user_id, n, b_u FROM bu
 """
 
 EFFECT_SHRINKAGE_PATH_SQL = f"""
 WITH {VALID_CTE}, mu AS (SELECT avg(rating) AS mu FROM v),
 s AS (SELECT item_id, count(*) AS n_i, sum(rating - mu) AS s FROM v, mu GROUP BY item_id),
 g AS (SELECT range * 0.25 AS "lambda" FROM range(41))
-SELECT item_id, "lambda", n_i, round(s / (n_i + "lambda"), 6) + 0.0 AS b_i FROM s, g
+SELECT item_id, "lambda", n_i, s / (n_i + "lambda") AS b_i FROM s, g
 """
 
 USER_EFFECT_PATH_SQL = f"""
@@ -403,7 +403,7 @@ g AS (SELECT range * 0.25 AS "lambda" FROM range(41)),
 bi AS (SELECT item_id, count(*) AS n_i, sum(rating - mu) AS s FROM v, mu GROUP BY item_id),
 bu AS (SELECT user_id, "lambda", count(*) AS n_u, sum(rating - mu - s / (n_i + "lambda")) AS s
        FROM v JOIN bi USING (item_id), mu, g GROUP BY user_id, "lambda")
-SELECT user_id, "lambda", n_u, round(s / (n_u + "lambda"), 6) + 0.0 AS b_u FROM bu
+SELECT user_id, "lambda", n_u, s / (n_u + "lambda") AS b_u FROM bu
 """
 
 _GENRE_EFFECTS_CTE = f"""
@@ -423,32 +423,32 @@ s AS (
   FROM tr LEFT JOIN movies m USING (item_id) JOIN bi USING (item_id) JOIN bu USING (user_id), mu
   GROUP BY m.genres),
 g AS (SELECT range * 0.25 AS lambda_g FROM range(41))
-SELECT genres, lambda_g, n, round((s / n) / (n + lambda_g), 6) + 0.0 AS g_as_coded,
-       round(s / (n + lambda_g), 6) + 0.0 AS g_shrunken
+SELECT genres, lambda_g, n, (s / n) / (n + lambda_g) AS g_as_coded,
+       s / (n + lambda_g) AS g_shrunken
 FROM s, g
 """
 
 GENRE_EFFECTS_SQL = f"""
 WITH {_GENRE_EFFECTS_CTE}
-SELECT genres, n, round(g_as_coded, 6) + 0.0 AS g_as_coded, round(g_shrunken, 6) + 0.0 AS g_shrunken FROM ge
+SELECT genres, n, g_as_coded AS g_as_coded, g_shrunken AS g_shrunken FROM ge
 """
 
 PREDICT_WITH_GENRE_SQL = f"""
 WITH {FEED_CTE}, {_GENRE_EFFECTS_CTE}
 SELECT f.file_name, f.line_no, f.user_id, f.item_id, f.rating,
-       round(mu + b_i + b_u + ge.g_as_coded, 6) + 0.0 AS prediction,
-       round(mu + b_i + b_u + ge.g_shrunken, 6) + 0.0 AS prediction_shrunken
+       mu + b_i + b_u + ge.g_as_coded AS prediction,
+       mu + b_i + b_u + ge.g_shrunken AS prediction_shrunken
 FROM feed f LEFT JOIN movies m USING (item_id) LEFT JOIN bi USING (item_id) LEFT JOIN bu USING (user_id)
      LEFT JOIN ge ON ge.genres IS NOT DISTINCT FROM m.genres, mu
 """
 
 RMSE_SCORE_SQL = f"""
-WITH p AS ({PREDICT_REGULARISED_SQL.replace("round(mu + b_i + b_u, 6) + 0.0", "mu + b_i + b_u")})
+WITH p AS ({PREDICT_REGULARISED_SQL.replace("mu + b_i + b_u", "mu + b_i + b_u")})
 SELECT count(*) AS n_rows, count(prediction) AS n_predicted,
-       round(CASE WHEN count(*) > 0 AND count(prediction) = count(*)
-                  THEN sqrt(avg((prediction - rating) ^ 2)) END, 6) + 0.0 AS rmse,
-       round(CASE WHEN count(prediction) > 0
-                  THEN sqrt(avg((prediction - rating) ^ 2) FILTER (WHERE prediction IS NOT NULL)) END, 6) + 0.0
+       CASE WHEN count(*) > 0 AND count(prediction) = count(*)
+                  THEN sqrt(avg((prediction - rating) ^ 2)) END AS rmse,
+       CASE WHEN count(prediction) > 0
+                  THEN sqrt(avg((prediction - rating) ^ 2) FILTER (WHERE prediction IS NOT NULL)) END
            AS rmse_known
 FROM p
 """
@@ -457,8 +457,8 @@ WEEKLY_RESIDUAL_SQL = f"""
 WITH {_effects(f"SELECT * FROM ratings WHERE {VALID}", 5.0)},
 w AS (SELECT {_week_s('tr.epoch_s')} AS ws, tr.rating - mu - b_i - b_u AS resid, t0
       FROM tr JOIN bi USING (item_id) JOIN bu USING (user_id), mu)
-SELECT {_ts('ws')} AS week, round((ws - t0) / 604800.0, 6) + 0.0 AS week_index,
-       round(avg(resid), 6) + 0.0 AS d_ui, count(*) AS n_ratings
+SELECT {_ts('ws')} AS week, (ws - t0) / 604800.0 AS week_index,
+       avg(resid) AS d_ui, count(*) AS n_ratings
 FROM w GROUP BY ws, t0
 """
 
@@ -503,30 +503,30 @@ SELECT *, landed_at > min(landed_at) OVER (PARTITION BY file_name) AS is_repeat
 
 STREAM_ITEM_RATING_COUNTS_SQL = f"""
 WITH {FEED_CTE}
-SELECT item_id, count(*) AS n_ratings, round(sum(rating), 6) + 0.0 AS rating_sum,
-       round(avg(rating), 6) + 0.0 AS rating_avg, max(epoch_s) AS last_epoch_s
+SELECT item_id, count(*) AS n_ratings, sum(rating) AS rating_sum,
+       avg(rating) AS rating_avg, max(epoch_s) AS last_epoch_s
 FROM feed GROUP BY item_id
 """
 
 STREAM_WEEKLY_MEAN_SQL = f"""
 WITH {FEED_CTE}, w AS (SELECT {_week_s('epoch_s')} AS ws, rating,
                               CAST(epoch(landed_at) AS BIGINT) - epoch_s > 86400 AS late FROM feed)
-SELECT {_ts('ws')} AS week, round(avg(rating), 6) + 0.0 AS rating_avg, count(*) AS n_ratings,
+SELECT {_ts('ws')} AS week, avg(rating) AS rating_avg, count(*) AS n_ratings,
        count(*) FILTER (WHERE late) AS n_late
 FROM w GROUP BY ws
 """
 
 STREAM_SCORE_RATINGS_SQL = f"""
 WITH {FEED_CTE}, {_effects(f"SELECT * FROM ratings WHERE {VALID}", 5.0)}
-SELECT file_name, line_no, user_id, item_id, rating, round(mu + b_i + b_u, 6) + 0.0 AS prediction,
-       round(mu + b_i + b_u - rating, 6) + 0.0 AS error
+SELECT file_name, line_no, user_id, item_id, rating, mu + b_i + b_u AS prediction,
+       mu + b_i + b_u - rating AS error
 FROM feed LEFT JOIN bi USING (item_id) LEFT JOIN bu USING (user_id), mu
 """
 
 REFIT_EFFECTS_AFTER_FEED_SQL = f"""
 WITH u AS ({UPSERT_RATINGS_SQL}), {_effects("SELECT * FROM u", 5.0)}
-SELECT 'item' AS effect, item_id AS id, n, round(b_i, 6) + 0.0 AS value FROM bi
-UNION ALL SELECT 'user', user_id, n, round(b_u, 6) + 0.0 FROM bu
+SELECT 'item' AS effect, item_id AS id, n, b_i AS value FROM bi
+UNION ALL SELECT 'user', user_id, n, b_u FROM bu
 """
 
 APPROX_TOP_ITEMS_SQL = f"""

@@ -27,14 +27,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerate.functions.columns import nearest_sunday_seconds, round_doubles
+from cinerate.functions.columns import nearest_sunday_seconds
 from cinerate.operators import effects as E
-from cinerate.session import prepare_session, work_path
+from cinerate.session import discard, materialize, prepare_session
 from cinerate.sources import feeds as FD
 from cinerate.sources import tables as T
+from cinerate.store import job_folder
 
 ACCEPTED_COLUMNS = ["file_name", "line_no", "landed_at", "user_id", "item_id", "rating", "epoch_s"]
 LATE_AFTER_S = 86400
+ACCEPTED_SCHEMA = ("file_name string, line_no bigint, landed_at timestamp, user_id bigint, item_id bigint, "
+                   "rating double, epoch_s bigint")
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, landed_at timestamp, line string, reason string"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -70,9 +74,11 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _read_store(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A store's rows; one without any, whether written or not, is an empty table."""
+    schema += ", batch_id int"
     if exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema + ", batch_id int")
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
 
 class FeedIngest:
@@ -94,9 +100,8 @@ class FeedIngest:
         return self
 
     def _seen(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        key_schema = "file_name string, line_no bigint"
-        acc = _read_store(spark, self.accepted_path, key_schema).select("file_name", "line_no", "batch_id")
-        qua = _read_store(spark, self.quarantine_path, key_schema).select("file_name", "line_no", "batch_id")
+        acc = _read_store(spark, self.accepted_path, ACCEPTED_SCHEMA).select("file_name", "line_no", "batch_id")
+        qua = _read_store(spark, self.quarantine_path, QUARANTINE_SCHEMA).select("file_name", "line_no", "batch_id")
         return acc.unionByName(qua).where(F.col("batch_id") < batch_id).select("file_name", "line_no")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -106,19 +111,20 @@ class FeedIngest:
         files = lines.select("file_name").distinct()
         seen = self._seen(spark, batch_id).join(files, "file_name", "left_semi")
         new = lines.join(seen, ["file_name", "line_no"], "left_anti")
-        classified = FD.classify_rating_lines(new).persist()
+        # staged, not cached: a cached plan that reads the stores would run again when they are written
+        classified = materialize(FD.classify_rating_lines(new), "stream-batch")
         try:
             accepted = classified.where(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS)
             quarantined = classified.where(F.col("reason").isNotNull()).select(
                 "file_name", "line_no", "landed_at", "line", "reason")
             _write_batch(accepted, self.accepted_path, batch_id)
             _write_batch(quarantined, self.quarantine_path, batch_id)
-            stored = spark.read.parquet(self.accepted_path).where(F.col("batch_id") == batch_id) \
-                .select(*ACCEPTED_COLUMNS)
+            stored = (_read_store(spark, self.accepted_path, ACCEPTED_SCHEMA)
+                      .where(F.col("batch_id") == batch_id).select(*ACCEPTED_COLUMNS))
             for path, fn in self.outputs:
                 _write_batch(fn(stored, batch_id), path, batch_id)
         finally:
-            classified.unpersist()
+            discard(classified)
 
 
 def run_feed_stream(spark: SparkSession, feed_path: str, handler: FeedIngest, checkpoint: str,
@@ -133,10 +139,7 @@ def run_feed_stream(spark: SparkSession, feed_path: str, handler: FeedIngest, ch
 
 
 def accepted_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    path = os.path.join(store_dir, "accepted")
-    return _read_store(spark, path, ", ".join([
-        "file_name string", "line_no bigint", "landed_at timestamp", "user_id bigint",
-        "item_id bigint", "rating double", "epoch_s bigint"])).select(*ACCEPTED_COLUMNS)
+    return _read_store(spark, os.path.join(store_dir, "accepted"), ACCEPTED_SCHEMA).select(*ACCEPTED_COLUMNS)
 
 
 # ------------------------------------------------------------ per-batch outputs
@@ -191,8 +194,9 @@ def _run(spark: SparkSession, base_dir: str, handler: FeedIngest, checkpoint: st
     run_feed_stream(spark, T.table_path(base_dir, "rating_feed"), handler, checkpoint, max_files_per_trigger)
 
 
-def _dirs(spark: SparkSession, name: str, store_dir: str | None) -> tuple[str, str]:
-    root = store_dir or work_path(spark, name)
+def _dirs(spark: SparkSession, base_dir: str, name: str, store_dir: str | None) -> tuple[str, str]:
+    """The job's store and its stream checkpoint, where a later run goes on."""
+    root = store_dir or job_folder(spark, base_dir, name)
     return root, os.path.join(root, "_stream_checkpoint")
 
 
@@ -200,33 +204,33 @@ def stream_ingest_ratings(spark: SparkSession, base_dir: str, store_dir: str | N
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream landed rating files into the accepted table; returns its rows."""
     prepare_session(spark)
-    root, ckpt = _dirs(spark, "stream_ingest", store_dir)
+    root, ckpt = _dirs(spark, base_dir, "stream_ingest", store_dir)
     _run(spark, base_dir, FeedIngest(root), ckpt, max_files_per_trigger)
-    return round_doubles(accepted_table(spark, root))
+    return accepted_table(spark, root)
 
 
 def stream_item_rating_counts(spark: SparkSession, base_dir: str, store_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count, sum, mean and latest time of new ratings per film."""
     prepare_session(spark)
-    root, ckpt = _dirs(spark, "stream_item_counts", store_dir)
+    root, ckpt = _dirs(spark, base_dir, "stream_item_counts", store_dir)
     handler = FeedIngest(root).add_output("item_count_deltas", item_count_delta)
     _run(spark, base_dir, handler, ckpt, max_files_per_trigger)
     deltas = _read_store(spark, os.path.join(root, "item_count_deltas"),
                          "item_id bigint, n_ratings bigint, rating_sum double, last_epoch_s bigint")
-    return round_doubles(item_counts(deltas))
+    return item_counts(deltas)
 
 
 def stream_weekly_mean(spark: SparkSession, base_dir: str, store_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Weekly mean of new ratings by rating time, revised as late lines arrive."""
     prepare_session(spark)
-    root, ckpt = _dirs(spark, "stream_weekly_mean", store_dir)
+    root, ckpt = _dirs(spark, base_dir, "stream_weekly_mean", store_dir)
     handler = FeedIngest(root).add_output("weekly_deltas", weekly_delta)
     _run(spark, base_dir, handler, ckpt, max_files_per_trigger)
     deltas = _read_store(spark, os.path.join(root, "weekly_deltas"),
                          "week_s bigint, n_ratings bigint, rating_sum double, n_late bigint")
-    return round_doubles(weekly_means(deltas))
+    return weekly_means(deltas)
 
 
 def stream_score_ratings(spark: SparkSession, base_dir: str, store_dir: str | None = None,
@@ -235,7 +239,7 @@ def stream_score_ratings(spark: SparkSession, base_dir: str, store_dir: str | No
     from cinerate.operators import profile as P
     from cinerate.plans.models import LAMBDA, load_model, save_model
     prepare_session(spark)
-    root, ckpt = _dirs(spark, "stream_score", store_dir)
+    root, ckpt = _dirs(spark, base_dir, "stream_score", store_dir)
     model_path = model_dir or os.path.join(root, "model")
     if not exists(spark, os.path.join(model_path, "params")):
         train = P.valid_ratings(T.read_ratings(spark, base_dir))
@@ -246,4 +250,4 @@ def stream_score_ratings(spark: SparkSession, base_dir: str, store_dir: str | No
     scores = _read_store(spark, os.path.join(root, "scores"),
                          "file_name string, line_no bigint, user_id bigint, item_id bigint, "
                          "rating double, prediction double, error double")
-    return round_doubles(scores.drop("batch_id"))
+    return scores.drop("batch_id")

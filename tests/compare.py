@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 
@@ -23,29 +24,31 @@ def duck_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 5) + 0.0
+    if isinstance(v, Decimal):
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
-    if isinstance(v, bool):
-        return v
     return v
 
 
-def normalise(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+def _order(row) -> tuple:
+    """Sort by everything exact first, then by floats to six significant digits."""
+    exact = [(x is None, str(type(x)), x) if x is not None else (True, "", 0) for x in row if not isinstance(x, float)]
+    return (*exact, *(("nan" if math.isnan(x) else float(f"{x:.6g}") + 0.0,) for x in row if isinstance(x, float)))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))
+    return a == b
 
 
 def diff(spark_rows, duck_rows_, limit: int = 5) -> str:
-    a, b = normalise(spark_rows), normalise(duck_rows_)
-    if a == b:
+    """What differs between two results; floats may differ in the eighth significant digit only."""
+    a, b = (sorted((tuple(_norm(v) for v in r) for r in rows), key=_order) for rows in (spark_rows, duck_rows_))
+    wrong = [(x, y) for x, y in zip(a, b) if len(x) != len(y) or not all(map(_same, x, y))]
+    if len(a) == len(b) and not wrong:
         return ""
-    sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:limit]
-    only_b = [r for r in b if r not in sa][:limit]
-    return f"spark {len(a)} rows, duckdb {len(b)} rows; only spark: {only_a}; only duckdb: {only_b}"
+    return f"spark {len(a)} rows, duckdb {len(b)} rows; first differences: {wrong[:limit]}"
