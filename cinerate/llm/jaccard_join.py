@@ -36,7 +36,7 @@ BLOCK = 1 << 12
 SMALL = 8  # sets below this size are indexed by one-deletion neighbourhoods
 LEAST_SEGMENTS = 256
 SEGMENTS_PER_SHINGLE = 0.4  # of the largest set of a size band
-SKETCH = 8  # 64-bit words of the parity sketch
+SKETCH = 32  # 64-bit words of the parity sketch
 
 
 def _sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

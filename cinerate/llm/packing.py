@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cinerate.llm.text_arrays import hash_words, row_slices, text_bytes, word_spans
 from cinerate.session import materialize
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 _LETTER = np.isin(np.arange(256), [*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
 _MARK = np.isin(np.arange(256), [ord(c) for c in "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"])

@@ -54,7 +54,7 @@ def learn_codes(vectors: DataFrame, rotations: int = 1, most: int = 10_000, bits
     """
     rows = (vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most).select("embedding").toArrow()
             .column("embedding"))
-    x = np.array(rows.to_pylist(), np.float64).reshape(len(rows), -1)
+    x = np.array(rows.to_pylist(), np.float64) if len(rows) else np.zeros((0, 1))
     x = x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
     mean = x.mean(axis=0) if len(x) else np.zeros(x.shape[1])
     _, directions = np.linalg.eigh((x - mean).T @ (x - mean))
