@@ -13,7 +13,9 @@ Groups of copies are not expanded into pairs: each set is first compared with th
 one it shares most keys with among the first of each key, and only sets that are not
 connected by then are compared pair by pair. Most of those pairs fall to a parity
 sketch: every shingle that only one of two sets has flips one bit, so more differing
-bits than shingles may differ rule a pair out.
+bits than shingles may differ rule a pair out. Each row of the index also knows the
+keys just before its own in its set: two sets that share one of those have met there,
+so that a pair is not listed again for every key it shares.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerate.llm.components import connected_components
@@ -37,6 +39,7 @@ SMALL = 8  # sets below this size are indexed by one-deletion neighbourhoods
 LEAST_SEGMENTS = 256
 SEGMENTS_PER_SHINGLE = 0.4  # of the largest set of a size band
 SKETCH = 32  # 64-bit words of the parity sketch
+LOOK_BACK = 8  # keys before its own that a row of the index knows
 
 
 def _sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -226,13 +229,15 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     sketches = members.where("doc_id = class_id").dropDuplicates(["doc_id"]).select(
         F.col("doc_id").alias("class_id"), *(F.get("sketch", F.lit(i)).alias(f"s{i}") for i in range(SKETCH)))
-    open_keys = materialize(placed.join(split.select("key"), "key").join(sketches, "class_id"), "open-keys")
+    before = Window.partitionBy("class_id").orderBy("key").rowsBetween(-LOOK_BACK, -1)
+    open_keys = materialize(placed.join(split.select("key"), "key").withColumn("before", F.collect_list("key").over(before))
+                            .join(sketches, "class_id"), "open-keys")
     left, right = open_keys.alias("l"), open_keys.alias("r")
     differ = reduce(add, (F.bit_count(F.col(f"l.s{i}").bitwiseXOR(F.col(f"r.s{i}"))) for i in range(SKETCH)))
     may_differ = (F.col("l.n_shingles") + F.col("r.n_shingles")) * (100 - percent) / (100 + percent)
     rest = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.class_id") < F.col("r.class_id"))
                       & (F.col("l.component") != F.col("r.component")) & near("l.n_shingles", "r.n_shingles")
-                      & (differ <= may_differ))
+                      & (differ <= may_differ) & ~F.arrays_overlap("l.before", "r.before"))
             .select(F.col("l.class_id").alias("a"), F.col("r.class_id").alias("b")).distinct()
             .join(best, ["a", "b"], "left_anti"))
     groups = connected_components(links.union(verified(rest)))
