@@ -86,10 +86,21 @@ def residual(mu: float, use_item: bool = True, use_user: bool = True) -> "F.Colu
     return r
 
 
-def genre_effects(train_with_genres: DataFrame, items: DataFrame, users: DataFrame, mu: float,
+def with_genre_residuals(train: DataFrame, items: DataFrame, users: DataFrame,
+                         genres_by_item: DataFrame) -> DataFrame:
+    """Rating rows with ``b_i``, ``b_u`` and ``genres``.
+
+    Genres join the item effects first (one row per item), so that rating rows meet
+    one table by item and the hot item's partition can be split there.
+    """
+    films = items.select("item_id", "b_i").join(genres_by_item, "item_id", "left")
+    return with_effects(train.join(films, "item_id"), None, users, "inner")
+
+
+def genre_effects(train: DataFrame, items: DataFrame, users: DataFrame, genres_by_item: DataFrame, mu: float,
                   lam_g: float = 0.0) -> DataFrame:
     """``(genres, n, g_as_coded, g_shrunken)`` on the residual after item and user effects."""
-    rows = with_effects(train_with_genres, items, users, "inner")
+    rows = with_genre_residuals(train, items, users, genres_by_item)
     lg = F.lit(float(lam_g))
     return (rows.groupBy("genres")
             .agg(F.count(F.lit(1)).alias("n"), F.sum(residual(mu)).alias("_s"))

@@ -57,8 +57,7 @@ def fit_genre_model(train: DataFrame, genres_by_item: DataFrame, lam: float = LA
                     lam_g: float = LAMBDA_G) -> E.FittedModel:
     """Item + user effects plus a genre-combination effect (both forms kept)."""
     model = E.fit_item_user(train, lam)
-    with_g = train.join(genres_by_item, "item_id", "left")
-    model.genres = E.genre_effects(with_g, model.items, model.users, model.params["mu"], lam_g)
+    model.genres = E.genre_effects(train, model.items, model.users, genres_by_item, model.params["mu"], lam_g)
     model.params["lambda_g"] = float(lam_g)
     return model
 
@@ -91,6 +90,25 @@ def predict_time(test: DataFrame, model: E.FittedModel, points: DataFrame, span:
             .withColumn("prediction", F.col("prediction") + F.col("f")))
 
 
+def smoothed_curve(points: DataFrame, span: float = SPAN) -> DataFrame:
+    """The weekly residual points with the LOESS curve ``f`` at each of them."""
+    return points.join(time_effect(points, points, span), "week_index")
+
+
+def predict_fitted(test: DataFrame, model: E.FittedModel, genres_by_item: DataFrame) -> DataFrame:
+    """Score rows with a complete fitted model: film and user effects alone, with time, and with genres.
+
+    The time effect is the curve through the model's weekly points at its own span.
+    """
+    scored = E.predict_item_user(test.join(genres_by_item, "item_id", "left"), model)
+    scored = E.join_genre_effects(scored, model.genres).withColumn(
+        "week_index", E.week_index_of("epoch_s", model.params["t0"]))
+    curve = time_effect(model.curve.drop("f"), scored.select("week_index").distinct(), model.params["span"])
+    return (scored.join(curve, "week_index", "left")
+            .withColumn("prediction_with_time", F.col("prediction") + F.col("f"))
+            .withColumn("prediction_with_genre", F.col("prediction") + F.col("g_as_coded")))
+
+
 # ---------------------------------------------------------------- predict jobs
 
 
@@ -189,8 +207,7 @@ def genre_effect_path(spark: SparkSession, base_dir: str, lam: float = LAMBDA) -
     """
     train = _train(spark, base_dir)
     model = E.fit_item_user(train, lam)
-    rows = E.with_effects(train.join(_genres(spark, base_dir), "item_id", "left"),
-                          model.items, model.users, "inner")
+    rows = E.with_genre_residuals(train, model.items, model.users, _genres(spark, base_dir))
     per = rows.groupBy("genres").agg(F.count(F.lit(1)).alias("n"),
                                      F.sum(E.residual(model.params["mu"])).alias("_s"))
     grid = F.array(*[F.lit(v) for v in lambda_grid()])
@@ -433,8 +450,8 @@ def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
 def save_model(model: E.FittedModel, path: str) -> None:
     """Write effect tables and a one-row parameter table below ``path``."""
     spark = model.items.sparkSession
-    params = spark.createDataFrame([(k, float(v) if v is not None else None) for k, v in model.params.items()],
-                                   "name string, value double")
+    params = spark.createDataFrame([tuple(float(v) if v is not None else None for v in model.params.values())],
+                                   ", ".join(f"`{name}` double" for name in model.params))
     params.write.mode("overwrite").parquet(os.path.join(path, "params"))
     for name in ("items", "users", "genres", "curve"):
         table = getattr(model, name)
@@ -449,7 +466,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def load_model(spark: SparkSession, path: str) -> E.FittedModel:
     """Read a model written by ``save_model``; nothing is refitted."""
-    params = {r["name"]: r["value"] for r in spark.read.parquet(os.path.join(path, "params")).collect()}
+    params = spark.read.parquet(os.path.join(path, "params")).first().asDict()
     if params.get("t0") is not None:
         params["t0"] = int(params["t0"])
     model = E.FittedModel(params)
@@ -474,7 +491,7 @@ def fit_best_model(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     points = _checkpoint(fit_time_curve(train, model))
     span = CV.best_value(_checkpoint(tune_span_table(*bootstrap_points(spark, base_dir))), "span")
     span = SPAN if span is None else span
-    model.curve = points
+    model.curve = smoothed_curve(points, span)
     model.params["span"] = span
     target = out_dir or new_version(spark, base_dir, "best_model")
     save_model(model, target)
@@ -486,6 +503,16 @@ def fit_best_model(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return spark.createDataFrame(rows, "name string, value double")
 
 
+def predict_with_best_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New ratings scored with the stored tuned model, which is fitted first if there is none."""
+    prepare_session(spark)
+    if current_version(spark, base_dir, "best_model") is None:
+        fit_best_model(spark, base_dir)
+    model = load_model(spark, current_version(spark, base_dir, "best_model"))
+    scored = predict_fitted(_test(spark, base_dir), model, _genres(spark, base_dir))
+    return scored.select(*TEST_KEY, "prediction", "prediction_with_time", "prediction_with_genre")
+
+
 def model_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the genre model, store it, reload it and compare predictions row by row."""
     genres = _genres(spark, base_dir)

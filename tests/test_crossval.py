@@ -61,7 +61,8 @@ def _naive_genre(data, genres, lam, lam_g, fold):
     for key in ("user_id", "item_id"):
         test = test.join(train.select(key).distinct(), key, "left_semi")
     model = E.fit_item_user(train.drop("genres"), lam)
-    g = E.genre_effects(train, model.items, model.users, model.params["mu"], lam_g)
+    g = E.genre_effects(train.drop("genres"), model.items, model.users,
+                            train.select("item_id", "genres").distinct(), model.params["mu"], lam_g)
     scored = E.join_genre_effects(E.predict_item_user(test, model), g).where(F.col("g_as_coded").isNotNull())
     pred = F.col("prediction") + F.col("g_as_coded")
     row = scored.agg(F.count("*").alias("n"), F.avg(F.pow(pred - F.col("rating"), 2)).alias("m")).first()

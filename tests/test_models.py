@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinerate.operators import effects as E
-from cinerate.plans.models import fit_genre_model, predict_genre
+from cinerate.plans.models import (
+    fit_genre_model,
+    load_model,
+    predict_fitted,
+    predict_genre,
+    save_model,
+    smoothed_curve,
+)
 
 SCHEMA = "user_id bigint, item_id bigint, rating double, genres string, epoch_s bigint"
 TRAIN = [(1, 10, 5.0, "A|B", 900000000), (1, 20, 3.0, "B", 900000000), (2, 10, 4.0, "A|B", 900000000),
@@ -62,6 +69,32 @@ def test_genre_model_both_forms(frames, lam, coded, shrunken):
     assert _rmse(scored, "prediction_shrunken") == pytest.approx(shrunken, abs=1e-6)
 
 
+def test_stored_model_scores_as_fitted(spark, frames, tmp_path):
+    train, test, genres = frames
+    model = fit_genre_model(train, genres, 2.0, 0.0)
+    model.params["span"] = 0.5
+    weekly = spark.createDataFrame([(float(i), 0.2 + 0.1 * i) for i in range(-5, 6)], "week_index double, d_ui double")
+    model.curve = smoothed_curve(weekly, 0.5)
+    save_model(model, str(tmp_path / "model"))
+    loaded = load_model(spark, str(tmp_path / "model"))
+    assert loaded.params == model.params
+    scored = predict_fitted(test, loaded, genres)
+    assert _rmse(scored) == pytest.approx(0.410633, abs=1e-6)
+    assert _rmse(scored, "prediction_with_genre") == pytest.approx(0.250020, abs=1e-6)
+    # the curve through points on a line is that line
+    assert all(row["f"] == pytest.approx(row["d_ui"]) for row in loaded.curve.collect())
+    for row in scored.collect():
+        assert row["prediction_with_time"] == pytest.approx(row["prediction"] + 0.2 + 0.1 * row["week_index"])
+
+
+def test_genre_model_joins_ratings_by_film_once(spark, frames):
+    train, _, genres = frames
+    items, users = (E.item_effects(train, 3.0), E.item_effects(train, 3.0, key="user_id", name="b_u"))
+    rows = E.with_genre_residuals(train, items, users, genres)
+    assert sorted((r.user_id, r.item_id, r.genres) for r in rows.collect()) == sorted((t[0], t[1], t[3]) for t in TRAIN)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Join") == 3  # genres to films, films, users
+
+
 def test_unseen_user_gives_null_prediction_and_null_rmse(spark, frames):
     train, _, _ = frames
     test = spark.createDataFrame([(9, 10, 4.0, 900000000), (1, 20, 3.0, 900000000)],
