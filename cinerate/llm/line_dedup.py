@@ -11,8 +11,13 @@ LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def line_key(line: Column) -> Column:
-    """What makes two lines the same: no ASCII white space at the ends, A-Z as a-z."""
-    return F.translate(F.btrim(line, F.lit(" \t\n\x0b\f\r")), LETTERS, LETTERS.lower())
+    """What makes two lines the same: no ASCII white space at the ends, A-Z as a-z.
+
+    ``lower`` does the same as ``translate`` to ASCII text, and far faster.
+    """
+    bare = F.btrim(line, F.lit(" \t\n\x0b\f\r"))
+    return F.when(F.octet_length(bare) == F.length(bare), F.lower(bare)).otherwise(
+        F.translate(bare, LETTERS, LETTERS.lower()))
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> DataFrame:
@@ -29,8 +34,10 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -
     text moves once, to meet the positions that it loses.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    # hashed before the lines are listed: beside posexplode, every line would hash the whole text again
+    hashed = docs.select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("content"))
     lines = materialize(
-        docs.select("doc_id", F.unhex(F.md5(text)).alias("content"), F.posexplode(F.split(text, "\n")))
+        hashed.select("doc_id", "content", F.posexplode(F.split("text", "\n")))
         .withColumn("key", line_key(F.col("col")))
         .where(F.length("key") >= max(1, min_chars))
         .select("doc_id", "content", "pos", F.unhex(F.md5("key")).alias("key")), "line-keys")
