@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerate.llm.components import connected_components
-from cinerate.llm.text_arrays import hash_words, mix, row_slices, shingle_sets, text_bytes, word_spans
+from cinerate.llm.text_arrays import byte_sums, hash_words, mix, row_slices, shingle_sets, text_bytes, word_spans
 from cinerate.session import discard, materialize
 
 COUNTERS = 1 << 21
@@ -45,7 +45,7 @@ LOOK_BACK = 8  # keys before its own that a row of the index knows
 def _sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(column)
     starts, ends, of_row = word_spans(data, offsets)
-    return shingle_sets(hash_words(data, starts, ends), of_row, width)
+    return shingle_sets(hash_words(byte_sums(data, starts), starts, ends), of_row, width)
 
 
 def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerate.llm.text_arrays import hash_words, row_slices, text_bytes, word_spans
+from cinerate.llm.text_arrays import byte_sums, hash_words, row_slices, text_bytes, word_spans
 from cinerate.session import materialize
 
 CACHED_WORDS = 250_000
@@ -53,7 +53,8 @@ class WordTokens:
         letter, mark = _LETTER[data], _MARK[data]
         cuts = np.flatnonzero(letter[:-1] & mark[1:] | mark[:-1] & letter[1:]) + 1
         starts, ends, of_row = word_spans(data, offsets, cuts)
-        distinct, first, at = np.unique(hash_words(data, starts, ends), return_index=True, return_inverse=True)
+        hashes = hash_words(byte_sums(data, starts), starts, ends)
+        distinct, first, at = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         keys = distinct.tolist()

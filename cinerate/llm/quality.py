@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cinerate.llm.labelled import labelled_sample
-from cinerate.llm.text_arrays import hash_words, row_slices, text_bytes, word_spans
+from cinerate.llm.text_arrays import byte_sums, hash_words, row_slices, text_bytes, word_spans
 
 _PRINTABLE = np.arange(256)
 _CLASSES = {
@@ -41,7 +41,7 @@ def document_statistics(column: pa.Array) -> np.ndarray:
         return np.diff(np.append(0.0, np.cumsum(values, dtype=np.float64))[bounds])
 
     count = {name: per_row(own[data], offsets) for name, own in _CLASSES.items()}
-    hashes = hash_words(data, starts, ends)
+    hashes = hash_words(byte_sums(data, starts), starts, ends)
     row = np.repeat(np.arange(len(size)), words)
     order = np.lexsort((hashes, row))
     new = np.ones(len(order), bool)

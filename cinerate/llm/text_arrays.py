@@ -83,17 +83,19 @@ def word_spans(data: np.ndarray, offsets: np.ndarray,
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, most: int | None = None) -> np.ndarray:
-    """Hash every word, or its first ``most`` bytes."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
+def byte_sums(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Running sums from which ``hash_words`` takes the hash of a word or of its beginning."""
     place = np.arange(len(data)) - np.repeat(np.append(0, starts), np.diff([0, *starts, len(data)]))
-    longest = int((ends - starts).max())
+    longest = int(place.max(initial=0)) + 1
     powers = _POWERS if longest <= len(_POWERS) else _powers(longest)
-    values = _BYTE_VALUE[data] * powers[np.minimum(place, len(powers) - 1)]
-    if most is not None:
-        values[place >= most] = 0
-    return mix(np.add.reduceat(values, starts))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * powers[place], out=sums[1:])
+    return sums
+
+
+def hash_words(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, most: int | None = None) -> np.ndarray:
+    """Hash every word, or its first ``most`` bytes. ``sums`` are the text's ``byte_sums``."""
+    return mix(sums[ends if most is None else np.minimum(ends, starts + most)] - sums[starts])
 
 
 def shingle_sets(words: np.ndarray, of_row: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerate.llm.labelled import labelled_sample
-from cinerate.llm.text_arrays import hash_words, mix, row_slices, text_bytes, word_spans
+from cinerate.llm.text_arrays import byte_sums, hash_words, mix, row_slices, text_bytes, word_spans
 from cinerate.session import materialize
 
 # Terms that name a group; each is swapped with the next one of its line
@@ -30,12 +31,14 @@ IDENTITY_TERMS = (
     ("disabled", "blind", "deaf"), ("old", "young"),
 )
 BEGINNINGS = (4, 5, 6)
+_ENDING = np.uint64((1 << 18) - 1)
 
 
 def _word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     """Hashes of each word without punctuation at its ends, and of its first bytes."""
-    return [hash_words(data, starts, ends),
-            *(mix(hash_words(data, starts, ends, n) + np.uint64(n)) for n in BEGINNINGS)]
+    sums = byte_sums(data, starts)
+    return [hash_words(sums, starts, ends),
+            *(mix(hash_words(sums, starts, ends, n) + np.uint64(n)) for n in BEGINNINGS)]
 
 
 def _letters_only(column: pa.Array) -> pa.Array:
@@ -80,11 +83,20 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    @cached_property
+    def _endings(self) -> np.ndarray:
+        """Whether some feature's hash ends in these bits."""
+        known = np.zeros(int(_ENDING) + 1, bool)
+        known[self.features & _ENDING] = True
+        return known
+
     def matches(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Row number and feature number, once for each feature that a text has."""
         row, value = row_features(column)
         if not len(self.features) or not len(row):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        maybe = self._endings[value & _ENDING]  # few others pass; only these are searched for
+        row, value = row[maybe], value[maybe]
         at = np.minimum(np.searchsorted(self.features, value), len(self.features) - 1)
         hit = self.features[at] == value
         return _distinct(row[hit], at[hit])
