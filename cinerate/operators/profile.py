@@ -237,17 +237,17 @@ def presence_cells(valid: DataFrame) -> DataFrame:
 def presence_matrix(valid: DataFrame, n_items: int = 20) -> DataFrame:
     """Wide user-by-film matrix on the ``n_items`` most rated films: 1 where rated, else NULL.
 
-    The film set is bounded (a top-k by rating count, ties to the smaller id),
-    so the pivot has a fixed number of columns whatever the data size.
+    Every user of ``valid`` has a row, also one who rated none of these films. The
+    film set is bounded (a top-k by rating count, ties to the smaller id), so the
+    matrix has a fixed number of columns whatever the data size.
     """
     counts = valid.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
     top = [r["item_id"] for r in counts.orderBy(F.col("n").desc(), F.col("item_id").asc())
            .limit(n_items).collect()]
-    rows = valid.where(F.col("item_id").isin(top)) if top else valid.limit(0)
-    return (rows.groupBy("user_id")
-            .pivot("item_id", top)
-            .agg(F.max(F.lit(1)))
-            .select("user_id", *[F.col(str(i)).alias(f"item_{i}") for i in top]))
+    if not top:
+        return valid.select("user_id").distinct()
+    return valid.groupBy("user_id").agg(*[
+        F.max(F.when(F.col("item_id").eqNullSafe(F.lit(i)), 1)).alias(f"item_{i}") for i in top])
 
 
 def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
