@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinerate.llm.near_vectors import link_vectors
+from cinerate.llm.near_vectors import link_vectors, table_masks
 from cinerate.llm.quality import fit_quality, score_quality
 from cinerate.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from cinerate.llm.vector_search import nearest_vectors
@@ -46,6 +46,30 @@ def test_links_equal_all_pairs(spark, rows):
     assert link_vectors(spark.createDataFrame([], VECTOR)).collect() == []
 
 
+def test_links_of_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(11)
+    x = rng.standard_normal((1500, 64)) / 8
+    x[:, 0] += 1.5  # vectors without a link have a cosine of about 0.7
+    x = np.vstack([x, x + 0.535 * rng.standard_normal(x.shape) / 8])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    cosine = unit @ unit.T
+    assert 0.65 < np.median(cosine) < 0.75
+    near = np.triu(cosine >= 0.95, 1).sum() * 2
+    found = link_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id bigint, embedding array<double>"))
+    links = found.agg(F.sum("n_links")).first()[0]
+    assert near > 1000
+    assert 0.95 * near <= links <= near
+
+
+@pytest.mark.parametrize("left_out", [1, 2, 4, 8])
+@pytest.mark.parametrize("bits", [1, 8, 13, 24, 31, 64])
+def test_substrings_that_differ_in_one_bit_share_a_table(bits, left_out):
+    masks = table_masks(bits, left_out)
+    for bit in range(bits):
+        part, flip = bit // 16, 1 << 15 - bit % 16
+        assert sum(own == part and not mask & flip for own, mask in masks) == 1
+
+
 def test_nearest_vectors_find_almost_all(spark, rows):
     rows, x = rows
     vectors = spark.createDataFrame(rows, VECTOR)
