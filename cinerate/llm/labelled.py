@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def constant_bias(ones: int, rows: int) -> float:
+    """Log odds of label 1 when not both labels occur: of 0 or 1, or of 0.5 without any label."""
+    return math.copysign(500.0, 2 * ones - rows) if rows else 0.0
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """Up to ``most`` rows of ``labels`` (doc_id, ``label`` 0 or 1) with their texts from ``docs``.
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cinerate.llm.labelled import labelled_sample
+from cinerate.llm.labelled import constant_bias, labelled_sample
 from cinerate.llm.text_arrays import byte_sums, hash_words, row_slices, text_bytes, word_spans
 
 _PRINTABLE = np.arange(256)
@@ -96,10 +96,13 @@ def fit_discriminant(statistics: np.ndarray, label: np.ndarray, shrinkage: float
     """Fit both classes; each covariance is drawn towards a multiple of the identity by ``shrinkage``.
 
     The log-density difference is scaled by a one-dimensional logistic fit, as
-    statistics that depend on each other would otherwise make it too sure.
+    statistics that depend on each other would otherwise make it too sure. Without both
+    labels the score is the share of label 1 for every text, and 0.5 without any label.
     """
     if len(set(label.tolist())) < 2:
-        raise ValueError("both labels are needed to fit a quality model")
+        n = statistics.shape[1]
+        return QualityModel(np.zeros(n), np.ones(n), (np.zeros(n),) * 2, (np.eye(n),) * 2, 0.0,
+                            constant_bias(int(label.sum()), len(label)))
     centre, scale = statistics.mean(axis=0), statistics.std(axis=0) + 1e-6
     x = np.clip((statistics - centre) / scale, -8, 8)
     means, factors = [], []
@@ -122,7 +125,11 @@ def fit_discriminant(statistics: np.ndarray, label: np.ndarray, shrinkage: float
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> QualityModel:
-    """Fit the model on at most ``most`` labelled documents; ``labels`` has doc_id and quality (0 or 1)."""
+    """Fit the model on at most ``most`` labelled documents; ``labels`` has doc_id and quality (0 or 1).
+
+    If the sample lacks one of the labels, every text gets the share of good documents
+    (0 or 1) as its score, and 0.5 if there are no labelled documents.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_slices(batch, "text"):
@@ -131,9 +138,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Quali
 
     rows = (labelled_sample(docs, labels, "quality", most).select("text", "label")
             .mapInArrow(run, "label int, statistics array<double>").toArrow())
-    if not rows.num_rows:
-        raise ValueError("no labelled documents")
-    statistics = np.array(rows.column("statistics").to_pylist())
+    width = document_statistics(pa.array([""])).shape[1]
+    statistics = np.array(rows.column("statistics").to_pylist(), np.float64).reshape(-1, width)
     label = rows.column("label").to_numpy()
     order = np.lexsort((*statistics.T, label))  # the same sums whatever order the rows came in
     return fit_discriminant(statistics[order], label[order])

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerate.llm.labelled import labelled_sample
+from cinerate.llm.labelled import constant_bias, labelled_sample
 from cinerate.llm.text_arrays import byte_sums, hash_words, mix, row_slices, text_bytes, word_spans
 from cinerate.session import materialize
 
@@ -149,6 +149,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000, feature
 
     Spark counts in how many toxic and other documents each feature occurs; the
     ``features`` that tell them apart best, of those in ``least_docs`` or more, are used.
+    If the sample lacks one of the labels, every text gets the share of toxic documents
+    (0 or 1) as its score, and 0.5 if there are no labelled documents.
     """
     sample = materialize(labelled_sample(docs, labels, "toxic", most).select("text", "label"), "toxicity-sample")
 
@@ -164,7 +166,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000, feature
 
     sizes = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
     if not 0 < sizes["toxic"] < sizes["n"]:
-        raise ValueError("both labels are needed to fit a toxicity model")
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), constant_bias(sizes["toxic"], sizes["n"]))
     base = sizes["toxic"] / sizes["n"]
     lift = (F.col("toxic") + base) / (F.col("docs") + 1) / base
     chosen = (sample.mapInArrow(count, "feature bigint, docs bigint, toxic bigint")
@@ -211,7 +213,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
+    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns.
+
+    A model without features can't tell texts apart, so it drops none.
+    """
+    if not len(model.features):
+        return docs
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_slices(batch, "text"):

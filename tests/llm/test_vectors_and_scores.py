@@ -118,6 +118,19 @@ def test_toxicity_does_not_hinge_on_groups(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, s in score.items() if s < 0.5}
 
 
+@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([0, 0], 0.0), ([1, 1], 1.0)])
+def test_scores_without_both_labels(spark, labels, score):
+    docs = spark.createDataFrame([(0, "one text"), (1, "another"), (2, None)], "doc_id bigint, text string")
+    marked = spark.createDataFrame([(i, x, x) for i, x in enumerate(labels)], "doc_id bigint, toxic int, quality int")
+    toxicity, quality = fit_toxicity(docs, marked), fit_quality(docs, marked)
+    for found in (score_toxicity(docs, toxicity), score_quality(docs, quality)):
+        assert [r.score for r in found.collect()] == pytest.approx([score] * 3)
+    assert drop_toxic(docs, toxicity).count() == 3
+    none = docs.limit(0)
+    assert score_toxicity(none, fit_toxicity(none, marked)).collect() == []
+    assert score_quality(none, fit_quality(none, marked)).collect() == []
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(2)
     rows = []
