@@ -1,6 +1,6 @@
 """Find and mask e-mail addresses, IP addresses, card and phone numbers, also disguised ones.
 
-A transducer rewrites disguises (full-width and Cyrillic look-alikes, spelled
+A transducer rewrites disguises (full-width, Cyrillic and Greek look-alikes, spelled
 digits, "(at)" and "dot") into plain characters and keeps for each new character
 where it came from. The same rules then run on the original and on the rewritten
 text, and spans found in the latter are mapped back to the original characters.
@@ -28,20 +28,23 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
                "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-# Cyrillic letters that look like the Latin ones below them
-LOOK_ALIKES = str.maketrans("асеорхуіјѕАВСЕНКМОРТХ",
-                            "aceopxyijsABCEHKMOPTX")
-_DIGIT = "|".join(DIGIT_WORDS)
+# Cyrillic and then Greek letters that look like the Latin ones below them
+LOOK_ALIKES = str.maketrans("асеорхуіјѕһԁԛԝАВСЕНКМОРТХУІЈЅԚԜ" "αικνορυχϲϳΑΒΕΖΗΙΚΜΝΟΡΤΥΧϹͿ",
+                            "aceopxyijshdqwABCEHKMOPTXYIJSQW" "aikvopuxcjABEZHIKMNOPTYXCJ")
+_ALIKE = "".join(map(chr, LOOK_ALIKES))
+_DIGIT = f"(?a:{'|'.join(DIGIT_WORDS)})"
+_NO_LETTER_BEFORE, _NO_LETTER_AFTER = r"(?<![^\W\d_])", r"(?![^\W\d_])"
 _DISGUISE = re.compile(
     r"(?P<wide>[！-～]+)"
-    r"|(?P<alike>[асеорхуіјѕАВСЕНКМОРТХ]+)"
+    rf"|(?P<alike>[{_ALIKE}]+)"
     r"|(?P<at>\s?[\[({<]\s?at\s?[\])}>]\s?)"
     r"|(?P<dot>\s?[\[({<]\s?dot\s?[\])}>]\s?)"
     r"|(?P<plain_at>(?<=[A-Za-z0-9])\sat\s(?=[A-Za-z0-9-]+\sdot\s[A-Za-z]))"
     r"|(?P<plain_dot>(?<=[A-Za-z0-9])\sdot\s(?=[A-Za-z0-9]))"
-    rf"|(?P<digits>\b(?:{_DIGIT})(?:[ -](?:{_DIGIT}))+\b)", re.IGNORECASE)
-_HINT = re.compile(rf"[！-～а-яіјѕА-Я]|[\[({{<]\s?(?:at|dot)\s?[\])}}>]|\sdot\s"
-                   rf"|\b(?:{_DIGIT})[ -](?:{_DIGIT})\b", re.IGNORECASE)
+    rf"|(?P<digits>{_NO_LETTER_BEFORE}{_DIGIT}(?:[ -]{_DIGIT})*{_NO_LETTER_AFTER})", re.IGNORECASE)
+_HINT = re.compile(rf"[！-～{_ALIKE}]|[\[({{<]\s?(?:at|dot)\s?[\])}}>]|\sdot\s"
+                   rf"|{_DIGIT}[ .-]?(?:[0-9]|{_DIGIT})|[0-9][ .-]?{_DIGIT}", re.IGNORECASE)
+_ONE_WORD = re.compile(rf"[ ().-]*{_DIGIT}", re.IGNORECASE)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -115,7 +118,8 @@ def undisguise(text: str) -> tuple[str, np.ndarray]:
 def find_spans(text: str) -> list[tuple[int, int, int, bool]]:
     """Start, kind, end and whether disguised, of every identifier.
 
-    A disguised one is left out if a plain one of its kind covers it.
+    A disguised one is left out if a plain one of its kind covers it, or all of it but
+    one digit word at its end: that is most likely the next word of the sentence.
     """
     plain = plain_spans(text)
     spans = [(*span, False) for span in plain]
@@ -125,7 +129,8 @@ def find_spans(text: str) -> list[tuple[int, int, int, bool]]:
             first, last = int(source[start]), int(source[end])
             while last > first and text[last - 1].isspace():
                 last -= 1
-            if not any(k == kind and s <= first and last <= e for s, k, e in plain):
+            if not any(k == kind and s <= first and (last <= e or _ONE_WORD.fullmatch(text, e, last))
+                       for s, k, e in plain):
                 spans.append((first, kind, last, True))
     return sorted(spans)
 

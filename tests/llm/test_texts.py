@@ -18,7 +18,7 @@ from cinerate.llm.chat_format import format_conversations, read_back
 from cinerate.llm.jaccard_join import similar_groups
 from cinerate.llm.line_dedup import drop_shared_lines
 from cinerate.llm.packing import best_fit_runs, pack_documents
-from cinerate.llm.personal_data import KINDS, find_personal_data, find_spans, mask_personal_data
+from cinerate.llm.personal_data import KINDS, find_personal_data, find_spans, mask, mask_personal_data
 
 TEXT = "doc_id bigint, text string"
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -207,6 +207,11 @@ def test_mask_keeps_other_columns(spark):
 
 
 def brute_best_fit(lengths, capacity):
+    ("αnn@example.οrg", "email", "αnn@example.οrg"),
+    ("ЅІЈ@example.org", "email", "ЅІЈ@example.org"),
+    ("call +49 one 5 one 2 three 4 five 6 seven now", "phone", "+49 one 5 one 2 three 4 five 6 seven"),
+    ("call +49one5one2three4five6seven now", "phone", "+49one5one2three4five6seven"),
+    ("host 192 dot 168 dot zero dot one is up", "ip", "192 dot 168 dot zero dot one"),
     room = []
     for length in sorted(lengths, reverse=True):
         fits = [(left, i) for i, left in enumerate(room) if left >= length]
@@ -217,6 +222,14 @@ def brute_best_fit(lengths, capacity):
     return len(room)
 
 
+def test_a_digit_word_after_an_identifier_stays():
+    # made-up numbers
+    for text, masked in (("call +49 151 2345678 one more time", "call <phone> one more time"),
+                         ("call +49 151 2345678. One of us is in", "call <phone>. One of us is in"),
+                         ("no digits: ſix ſeven, nıne 5", "no digits: ſix ſeven, nıne 5")):
+        assert mask(text) == masked
+
+
 def test_best_fit_runs_open_as_many_bins_as_piece_by_piece():
     rng = random.Random(8)
     for _ in range(200):
