@@ -6,8 +6,8 @@ the same segments, more than can differ, so that two similar sets have whole
 segments in common. Each set lists its segments by estimated cost, the rarest first,
 and indexes one more than can differ: then two similar sets share an indexed
 segment. A segment costs what its rarest shingle does, by a fixed-size count of all
-shingles. Sets too small for that index themselves and every copy with one shingle
-deleted. Pairs that share a key are verified on the full sets.
+shingles. Sets too small for that index themselves and every copy with as many
+shingles deleted as a similar set may lack: one at most at 80 %. Pairs that share a key are verified on the full sets.
 
 Groups of copies are not expanded into pairs: each set is first compared with the
 one it shares most keys with among the first of each key, and only sets that are not
@@ -35,9 +35,9 @@ from cinerate.session import discard, materialize
 
 COUNTERS = 1 << 21
 BLOCK = 1 << 12
-SMALL = 8  # sets below this size are indexed by one-deletion neighbourhoods
+SMALL = 8  # sets below this size are indexed by deletion neighbourhoods
 LEAST_SEGMENTS = 256
-SEGMENTS_PER_SHINGLE = 0.4  # of the largest set of a size band
+SEGMENTS_PER_SHINGLE = 0.4  # of the largest set of a size band, at least
 SKETCH = 32  # 64-bit words of the parity sketch
 LOOK_BACK = 8  # keys before its own that a row of the index knows
 
@@ -82,9 +82,10 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _segment_keys(hashes: np.ndarray, row: np.ndarray, band: np.ndarray, most: np.ndarray,
-                  counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                  counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and key of the ``most[row] + 1`` cheapest segments of each row, in the segments of ``band[row]``."""
-    segments = np.maximum(LEAST_SEGMENTS, SEGMENTS_PER_SHINGLE * (SMALL << band)).astype(np.uint64)[row]
+    per_shingle = max(SEGMENTS_PER_SHINGLE, (100 - percent) / percent)  # more segments than shingles can differ
+    segments = np.maximum(LEAST_SEGMENTS, per_shingle * (SMALL << band)).astype(np.uint64)[row]
     segment = (hashes >> np.uint64(32)) * segments >> np.uint64(32)  # rises with the hash
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (segment[1:] != segment[:-1])
@@ -111,22 +112,29 @@ def index_keys(hashes: np.ndarray, offsets: np.ndarray, percent: int,
 
     own = band > 0
     most = (size + largest) * (100 - percent) // (100 + percent)
-    found.append(_segment_keys(hashes[own[row]], row[own[row]], band, most, counts))
+    found.append(_segment_keys(hashes[own[row]], row[own[row]], band, most, counts, percent))
 
     # a set near the lower end of its band may resemble one of the band below
     below = (SMALL << np.maximum(band, 1)) // 2 - 1
     reaches = (band > 0) & (size * percent <= below * 100)
     lower = reaches & (band > 1)
     most = (size + below) * (100 - percent) // (100 + percent)
-    found.append(_segment_keys(hashes[lower[row]], row[lower[row]], band - 1, most, counts))
+    found.append(_segment_keys(hashes[lower[row]], row[lower[row]], band - 1, most, counts, percent))
 
     small = (size > 0) & ((band == 0) | (reaches & (band == 1)))
     values = np.where(small[row], mix(hashes + np.uint64(1)), np.uint64(0))
     total = np.append(np.uint64(0), np.cumsum(values, dtype=np.uint64))
-    whole = total[offsets[1:]] - total[offsets[:-1]]
-    found.append((np.flatnonzero(small), mix(whole[small])))
-    part = small[row] & (size[row] > 1)
-    found.append((row[part], mix(whole[row[part]] - values[part])))
+    of = np.flatnonzero(small)
+    left, last = (total[offsets[1:]] - total[offsets[:-1]])[of], offsets[of] - 1
+    deleted = 0
+    while len(of):  # each round deletes one more shingle, behind the last one deleted
+        found.append((of, mix(left)))
+        deleted += 1
+        more = size[of] * (100 - percent) // 100 >= deleted
+        of, left, last = of[more], left[more], last[more]
+        n = offsets[of + 1] - last - 1
+        at = np.arange(n.sum()) + np.repeat(last + 1 - np.cumsum(n) + n, n)
+        of, left, last = np.repeat(of, n), np.repeat(left, n) - values[at], at
     return np.concatenate([r for r, _ in found]), np.concatenate([k for _, k in found])
 
 
@@ -166,7 +174,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     none and is alone. Returns for each row of ``docs`` (doc_id, text) its doc_id,
     n_shingles, and component_id, the smallest doc_id that links lead to. Other
     columns are left out. Sets are compared by 64-bit hashes of their shingles.
+    ``percent`` is 50 to 100; below that, similar sets may be more than one size band apart.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError("percent must be from 50 to 100")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, width))

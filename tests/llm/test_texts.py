@@ -52,10 +52,10 @@ def shingles(text):
     return {tuple(own[i:i + 5]) for i in range(max(1, len(own) - 4))} if own else set()
 
 
-def brute_groups(texts):
+def brute_groups(texts, percent=80):
     sets = {i: shingles(t) for i, t in enumerate(texts)}
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
-             and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+             and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     return {i: (len(sets[i]), low) for i, low in connected(sets, links).items()}
 
 
@@ -77,6 +77,23 @@ def test_similar_groups_equals_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_groups(texts)
 
 
+@pytest.mark.parametrize("percent", [50, 70, 77])
+def test_similar_groups_of_small_sets_at_lower_limits(spark, percent):
+    rng = random.Random(percent)
+    texts = []
+    for size in range(1, 12):  # each text and a longer one that holds all its shingles
+        for more in range(1, 7):
+            long = words(rng, size + 4 + more, 100_000).split()
+            texts += [" ".join(long[:size + 4]), " ".join(long)]
+    found = similar_groups(documents(spark, texts), percent=percent)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_groups(texts, percent)
+
+
+def test_similar_groups_rejects_limits_it_cannot_keep(spark):
+    with pytest.raises(ValueError, match="percent"):
+        similar_groups(documents(spark, []), percent=49)
+
+
 def test_similar_groups_of_an_empty_table(spark):
     assert similar_groups(documents(spark, [])).collect() == []
 
@@ -190,6 +207,11 @@ def test_plain_identifiers_equal_the_rules(spark):
      "+four nine one five one two three four five six seven"),
     ("host １０.０.０.１ up", "ip", "１０.０.０.１"),
     ("аnn@example.org", "email", "аnn@example.org"),
+    ("αnn@example.οrg", "email", "αnn@example.οrg"),
+    ("ЅІЈ@example.org", "email", "ЅІЈ@example.org"),
+    ("call +49 one 5 one 2 three 4 five 6 seven now", "phone", "+49 one 5 one 2 three 4 five 6 seven"),
+    ("call +49one5one2three4five6seven now", "phone", "+49one5one2three4five6seven"),
+    ("host 192 dot 168 dot zero dot one is up", "ip", "192 dot 168 dot zero dot one"),
 ])
 def test_disguised_identifiers_map_back(text, kind, hidden):
     assert (text.index(hidden), KINDS.index(kind), text.index(hidden) + len(hidden), True) in find_spans(text)
@@ -200,6 +222,14 @@ def test_ordinary_words_are_no_identifiers():
         assert find_spans(text) == []
 
 
+def test_a_digit_word_after_an_identifier_stays():
+    # made-up numbers
+    for text, masked in (("call +49 151 2345678 one more time", "call <phone> one more time"),
+                         ("call +49 151 2345678. One of us is in", "call <phone>. One of us is in"),
+                         ("no digits: ſix ſeven, nıne 5", "no digits: ſix ſeven, nıne 5")):
+        assert mask(text) == masked
+
+
 def test_mask_keeps_other_columns(spark):
     docs = spark.createDataFrame([(1, "x", "to a@b.cd, 1.2.3.4"), (2, None, None)], "doc_id int, spans string, text string")
     assert [tuple(r) for r in mask_personal_data(docs).orderBy("doc_id").collect()] == [
@@ -207,11 +237,6 @@ def test_mask_keeps_other_columns(spark):
 
 
 def brute_best_fit(lengths, capacity):
-    ("αnn@example.οrg", "email", "αnn@example.οrg"),
-    ("ЅІЈ@example.org", "email", "ЅІЈ@example.org"),
-    ("call +49 one 5 one 2 three 4 five 6 seven now", "phone", "+49 one 5 one 2 three 4 five 6 seven"),
-    ("call +49one5one2three4five6seven now", "phone", "+49one5one2three4five6seven"),
-    ("host 192 dot 168 dot zero dot one is up", "ip", "192 dot 168 dot zero dot one"),
     room = []
     for length in sorted(lengths, reverse=True):
         fits = [(left, i) for i, left in enumerate(room) if left >= length]
@@ -222,14 +247,6 @@ def brute_best_fit(lengths, capacity):
     return len(room)
 
 
-def test_a_digit_word_after_an_identifier_stays():
-    # made-up numbers
-    for text, masked in (("call +49 151 2345678 one more time", "call <phone> one more time"),
-                         ("call +49 151 2345678. One of us is in", "call <phone>. One of us is in"),
-                         ("no digits: ſix ſeven, nıne 5", "no digits: ſix ſeven, nıne 5")):
-        assert mask(text) == masked
-
-
 def test_best_fit_runs_open_as_many_bins_as_piece_by_piece():
     rng = random.Random(8)
     for _ in range(200):
