@@ -22,6 +22,8 @@ from cinerate.llm.personal_data import KINDS, find_personal_data
 from cinerate.llm.quality import fit_quality, score_quality
 from cinerate.llm.toxicity import fit_toxicity, score_toxicity
 from cinerate.llm.vector_search import nearest_vectors
+from cinerate.llm.warc import read_archives, write_archives
+from cinerate.store import new_version, publish
 
 GOOD_SCORE = 0.7
 TOXIC_SCORE = 0.5
@@ -108,3 +110,22 @@ def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_file: str | N
     """Where every piece of every document lies in training sequences of 4096 tokens."""
     path = tokenizer_file or tokenizer_path("word_bpe_49k.json")
     return pack_documents(read(spark, base_dir, "documents"), path, capacity=4096, end_id=1, keep_ids=False)
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store all pages as WARC archives and list the records read back from them.
+
+    The archives stay in the store (job ``page_archive``). Pages with the payload of a
+    later page refer to that one.
+    """
+    folder = new_version(spark, base_dir, "page_archive")
+    pages = read(spark, base_dir, "pages")
+    write_archives(pages, os.path.join(folder, "warc"))
+    publish(spark, folder)
+
+    def page(record_id: str) -> Column:
+        return F.regexp_extract(record_id, "([0-9-]+)>$", 1).try_cast(pages.schema["page_id"].dataType)
+
+    return (read_archives(spark, os.path.join(folder, "warc")).where(F.col("problem").isNull())
+            .select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                    page("refers_to").alias("refers_to")))
