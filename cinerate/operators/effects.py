@@ -147,6 +147,23 @@ class FittedModel:
     curve: DataFrame | None = None
 
 
+def single_genre_effects(train: DataFrame, model: FittedModel, genres_by_item: DataFrame,
+                         lam_g: float = 0.0) -> DataFrame:
+    """``(item_id, g)``: the summed effects of each film's single genres.
+
+    Genres are the distinct non-empty parts of ``genres`` between '|'. The effect of one is
+    ``sum(resid) / (n + lambda_g)`` over all ratings of its films, so a rating counts for
+    every genre of its film. Ratings are summed per film before genres come in.
+    """
+    tags = genres_by_item.select("item_id", F.explode(F.array_distinct(F.split("genres", r"\|"))).alias("tag"))
+    tags = tags.where(F.col("tag") != "")
+    films = (with_effects(train, model.items, model.users, "inner").groupBy("item_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(residual(model.params["mu"])).alias("s")))
+    betas = (films.join(tags, "item_id").groupBy("tag")
+             .agg((F.sum("s") / (F.sum("n") + F.lit(float(lam_g)))).alias("beta")))
+    return tags.join(betas, "tag").groupBy("item_id").agg(F.sum("beta").alias("g"))
+
+
 def fit_item_user(train: DataFrame, lam: float = 5.0, stats: TrainStats | None = None) -> FittedModel:
     """Mean, then shrunken item effects, then shrunken user effects, one penalty."""
     stats = stats or train_stats(train)

@@ -232,6 +232,15 @@ def predict_with_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select(*TEST_KEY, "prediction", "prediction_shrunken")
 
 
+def predict_with_single_genres(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shrunken film and user effects plus one effect for each of the film's genres."""
+    train, genres = _train(spark, base_dir), _genres(spark, base_dir)
+    model = E.fit_item_user(train, LAMBDA)
+    films = E.single_genre_effects(train, model, genres, LAMBDA_G)
+    scored = E.predict_item_user(_test(spark, base_dir), model).join(films, "item_id", "left")
+    return scored.select(*TEST_KEY, (F.col("prediction") + F.coalesce("g", F.lit(0.0))).alias("prediction"))
+
+
 def rmse_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """RMSE of the regularised model on the new ratings (NULL if any row is unpredictable)."""
     model = E.fit_item_user(_train(spark, base_dir), LAMBDA)

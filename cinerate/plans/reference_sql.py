@@ -534,6 +534,69 @@ WITH {VALID_CTE}, c AS (SELECT item_id, count(*) AS n FROM v GROUP BY item_id)
 SELECT item_id, n AS est_ratings FROM c WHERE n >= 0.01 * (SELECT count(*) FROM v)
 """
 
+PREDICT_WITH_SINGLE_GENRES_SQL = f"""
+WITH {FEED_CTE}, {_effects(f"SELECT * FROM ratings WHERE {VALID}", 5.0)},
+tags AS (SELECT DISTINCT item_id, unnest(string_split(genres, '|')) AS tag FROM movies),
+beta AS (SELECT tag, avg(tr.rating - mu - b_i - b_u) AS beta
+         FROM tr JOIN bi USING (item_id) JOIN bu USING (user_id) JOIN tags USING (item_id), mu
+         WHERE tag <> '' GROUP BY tag),
+g AS (SELECT item_id, sum(beta) AS g FROM tags JOIN beta USING (tag) GROUP BY item_id)
+SELECT f.file_name, f.line_no, f.user_id, f.item_id, f.rating, mu + b_i + b_u + coalesce(g, 0) AS prediction
+FROM feed f LEFT JOIN bi USING (item_id) LEFT JOIN bu USING (user_id) LEFT JOIN g USING (item_id), mu
+"""
+
+MONTHLY_BACKTEST_SQL = f"""
+WITH v AS (SELECT *, CAST(date_trunc('month', {_ts('epoch_s')}) AS DATE) AS month FROM ratings WHERE {VALID}),
+m AS (SELECT month, count(*) AS n_test FROM v GROUP BY month),
+tr AS (SELECT m.month AS cutoff, v.* FROM m JOIN v ON v.month < m.month),
+mu AS (SELECT cutoff, avg(rating) AS mu, count(*) AS n_train FROM tr GROUP BY cutoff),
+bi AS (SELECT cutoff, item_id, sum(rating - mu) / (count(*) + 5) AS b_i FROM tr JOIN mu USING (cutoff) GROUP BY cutoff, item_id),
+bu AS (SELECT cutoff, user_id, sum(rating - mu - b_i) / (count(*) + 5) AS b_u
+       FROM tr JOIN mu USING (cutoff) JOIN bi USING (cutoff, item_id) GROUP BY cutoff, user_id),
+p AS (SELECT cutoff, count(*) AS n_scored, sqrt(avg((mu + b_i + b_u - rating) ^ 2)) AS rmse
+      FROM (SELECT month AS cutoff, user_id, item_id, rating FROM v)
+           JOIN mu USING (cutoff) JOIN bi USING (cutoff, item_id) JOIN bu USING (cutoff, user_id) GROUP BY cutoff)
+SELECT m.month, n_train, n_test, coalesce(n_scored, 0) AS n_scored, rmse
+FROM m JOIN mu ON mu.cutoff = m.month LEFT JOIN p ON p.cutoff = m.month
+"""
+
+SIMILAR_FILMS_SQL = f"""
+WITH {_effects(f"SELECT * FROM ratings WHERE {VALID}", 5.0)},
+e AS (SELECT user_id, item_id, avg(tr.rating - mu - b_i - b_u) AS e
+      FROM tr JOIN bi USING (item_id) JOIN bu USING (user_id), mu GROUP BY user_id, item_id),
+s AS (SELECT item_id, sum(e * e) AS s FROM e GROUP BY item_id HAVING count(*) >= 20),
+pairs AS (
+  SELECT a.item_id, b.item_id AS similar_id, sum(a.e * b.e) AS product, count(*) AS n_common
+  FROM e a JOIN e b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY a.item_id, b.item_id),
+o AS (
+  SELECT p.item_id, p.similar_id, product / sqrt(sa.s * sb.s) AS similarity, n_common,
+         row_number() OVER (PARTITION BY p.item_id ORDER BY round(product / sqrt(sa.s * sb.s), 9) DESC, similar_id) AS rank
+  FROM pairs p JOIN s sa ON sa.item_id = p.item_id JOIN s sb ON sb.item_id = p.similar_id)
+SELECT o.item_id, CAST(rank AS INTEGER) AS rank, similar_id, title AS similar_title, similarity, n_common
+FROM o LEFT JOIN movies m ON m.item_id = similar_id WHERE rank <= 10
+"""
+
+REFRESH_RECOMMENDATIONS_SQL = f"""
+WITH ur AS ({UPSERT_RATINGS_SQL}), um AS ({UPSERT_MOVIES_SQL}), {_effects("SELECT * FROM ur", 5.0)},
+c AS (SELECT bu.user_id, bi.item_id, title, mu + b_i + b_u AS prediction
+      FROM bu, bi JOIN um USING (item_id), mu
+      WHERE (bu.user_id, bi.item_id) NOT IN (SELECT (user_id, item_id) FROM ur)),
+o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, item_id) AS rank FROM c)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, title, prediction FROM o WHERE rank <= 10
+"""
+
+ERROR_BY_SUPPORT_SQL = f"""
+WITH p AS ({PREDICT_ITEM_USER_SQL}), r AS ({PREDICT_REGULARISED_SQL}), g AS ({PREDICT_WITH_GENRE_SQL}), {VALID_CTE},
+i AS (SELECT item_id, CAST(10 ^ floor(log10(count(*))) AS BIGINT) AS item_support FROM v GROUP BY item_id),
+u AS (SELECT user_id, CAST(10 ^ floor(log10(count(*))) AS BIGINT) AS user_support FROM v GROUP BY user_id)
+SELECT item_support, user_support, count(*) AS n_test, sqrt(avg((p.prediction - p.rating) ^ 2)) AS rmse_item_user,
+       sqrt(avg((r.prediction - p.rating) ^ 2)) AS rmse_regularised,
+       sqrt(avg((g.prediction - p.rating) ^ 2)) AS rmse_with_genre
+FROM p JOIN r USING (file_name, line_no) JOIN g USING (file_name, line_no)
+     JOIN i ON i.item_id = p.item_id JOIN u ON u.user_id = p.user_id
+GROUP BY item_support, user_support
+"""
+
 # Job name -> reference SQL, for every job whose result the tables fully determine.
 BY_JOB = {
     "item_activity": ITEM_ACTIVITY_SQL,
@@ -591,4 +654,9 @@ BY_JOB = {
     "stream_score_ratings": STREAM_SCORE_RATINGS_SQL,
     "refit_effects_after_feed": REFIT_EFFECTS_AFTER_FEED_SQL,
     "approx_top_items": APPROX_TOP_ITEMS_SQL,
+    "predict_with_single_genres": PREDICT_WITH_SINGLE_GENRES_SQL,
+    "monthly_backtest": MONTHLY_BACKTEST_SQL,
+    "similar_films": SIMILAR_FILMS_SQL,
+    "refresh_recommendations": REFRESH_RECOMMENDATIONS_SQL,
+    "error_by_support": ERROR_BY_SUPPORT_SQL,
 }

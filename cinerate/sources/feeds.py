@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerate.functions.columns import is_valid
+from cinerate.sources.tables import RATINGS_SCHEMA
 
 # Characters trimmed from both ends of a landed line: space, tab and carriage return.
 TRIM_CHARS = " \t\r"
@@ -114,49 +115,51 @@ def quarantine_rating_lines(feed: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "landed_at", "line", "reason"))
 
 
-def read_movie_lines(feed: DataFrame) -> DataFrame:
-    """Catalogue rows from landed lines: item id, title and genres.
-
-    The line is trimmed and split at its first two '::'; further delimiters stay
-    in genres and missing fields are the empty string. Blank lines and lines
-    whose id is not an unsigned integer are left out.
-    """
+def _split_movie_lines(feed: DataFrame) -> DataFrame:
     lines = first_landing(feed)
     text = clean_line(F.col("line"), drop_bom=False)
     parts = F.split(text, "::", 3)
-    out = lines.withColumns({
+    return lines.withColumns({
         "_text": text,
         "item_id": _unsigned_bigint(F.get(parts, 0)),
         "title": F.coalesce(F.get(parts, 1), F.lit("")),
         "genres": F.coalesce(F.get(parts, 2), F.lit("")),
     })
-    return (out.where((F.col("_text") != "") & F.col("item_id").isNotNull())
+
+
+def read_movie_lines(feed: DataFrame) -> DataFrame:
+    """Catalogue rows from landed lines: item id, title and genres.
+
+    The line is trimmed and split at its first two '::'; further delimiters stay
+    in genres and missing fields are the empty string. Blank lines and lines
+    whose id is not an unsigned integer are left out.
+    """
+    return (_split_movie_lines(feed).where((F.col("_text") != "") & F.col("item_id").isNotNull())
             .select("file_name", "line_no", "landed_at", "item_id", "title", "genres"))
 
 
-def parse_rating_text(lines: DataFrame, line_col: str = "value") -> DataFrame:
-    """Typed ``(user_id, item_id, rating, epoch_s)`` rows from raw archive text lines."""
-    classified = classify_rating_lines(lines, line_col)
-    return (classified.where(F.col("reason").isNull() | (F.col("reason") == "invalid_value"))
-            .select("user_id", "item_id", "rating", "epoch_s"))
+def quarantine_movie_lines(feed: DataFrame) -> DataFrame:
+    """Landed catalogue lines that cannot be loaded, one per file position, with the first rule broken."""
+    reason = F.when(F.col("_text") == "", F.lit("blank")).when(F.col("item_id").isNull(), F.lit("bad_number"))
+    return (_split_movie_lines(feed).withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("file_name", "line_no", "landed_at", "line", "reason"))
 
 
 def read_rating_text(spark: SparkSession, path: str) -> DataFrame:
-    """Scan headerless '::'-delimited rating text files into four typed columns."""
-    return parse_rating_text(spark.read.text(path), "value")
+    """Typed ratings from headerless ``user::item::rating::epoch`` text; empty fields are NULL.
+
+    Every line is a row, whether or not its values are valid.
+    """
+    return spark.read.csv(path, schema=RATINGS_SCHEMA, sep="::", quote="", mode="PERMISSIVE")
 
 
 def read_movie_text(spark: SparkSession, path: str) -> DataFrame:
-    """Scan '::'-delimited catalogue text into ``(item_id, title, genres)``.
+    """The film catalogue from headerless ``item::title::genres`` text.
 
-    Exactly three fields: surplus delimiters stay in genres, missing ones are ''.
+    A line splits at its first two '::', so later ones stay in genres; missing fields are
+    the empty string. All spaces are kept.
     """
-    text = clean_line(F.col("value"), drop_bom=False)
-    parts = F.split(text, "::", 3)
-    df = spark.read.text(path)
-    return (df.select(_unsigned_bigint(F.get(parts, 0)).alias("item_id"),
-                      F.coalesce(F.get(parts, 1), F.lit("")).alias("title"),
-                      F.coalesce(F.get(parts, 2), F.lit("")).alias("genres"),
-                      text.alias("_text"))
-            .where((F.col("_text") != "") & F.col("item_id").isNotNull())
-            .drop("_text"))
+    parts = F.split("value", "::", 3)
+    return spark.read.text(path).select(
+        F.get(parts, 0).try_cast("bigint").alias("item_id"), F.coalesce(F.get(parts, 1), F.lit("")).alias("title"),
+        F.coalesce(F.get(parts, 2), F.lit("")).alias("genres"))
