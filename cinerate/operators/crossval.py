@@ -11,16 +11,19 @@ over the whole table. Instead:
    per-film arrays have one row per film, so attaching them is a join against a
    film-sized table.
 2. The user effect needs the sum of ``b_i(f, lambda)`` over the user's training
-   rows, which subtraction cannot give: each rating row is expanded to the
-   ``k - 1`` folds it trains and aggregated by ``(user, fold)`` with one sum per
-   penalty. Partial aggregation shrinks that before the shuffle.
+   rows, which subtraction cannot give: each rating row is expanded to the folds
+   in which its user is scored and aggregated by ``(user, fold)`` with one sum per
+   penalty. Partial aggregation shrinks that before the shuffle. The rows of users
+   with very many are dealt into parts that are summed apart first.
 3. Each held-out row is joined to its own fold's effects, and squared errors
    are summed per fold, one column per penalty.
 
-For the genre penalty the item and user effects are fixed, so per (fold,
-genres) the held-out residual count ``m``, sum ``R`` and sum of squares ``Q``
-suffice: the squared error of any genre effect ``g`` is ``Q - 2 g R + m g^2``,
-and the penalty grid never touches the rating rows again.
+For the genre penalty the item and user effects are fixed, so no row is expanded:
+one pass sums every user's effects, one column per fold, and another the held-out
+residuals. Per (fold, genres) their count ``m``, sum ``R`` and sum of squares ``Q``
+suffice: the squared error of any genre effect ``g`` is ``Q - 2 g R + m g^2``, and the
+penalty grid never touches the rating rows. The training residuals that give ``g`` are
+film sums less user effects times their counts.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ from pyspark.sql import functions as F
 from cinerate.functions.columns import lambda_grid
 from cinerate.session import materialize
 
+PART_ROWS = 100_000  # a user's rows that are summed together
+
 
 def _lit_array(values) -> Column:
     return F.array(*[F.lit(None).cast("double") if v is None else F.lit(float(v)) for v in values])
@@ -77,46 +82,43 @@ def _fold_rows(data: DataFrame, items: DataFrame) -> DataFrame:
     return data.select("user_id", "item_id", "rating", "fold").join(items, "item_id")
 
 
-def _train_expand(rows: DataFrame, k: int, mu_arr: Column, keep: list[str],
-                  extra: dict[str, Column] | None = None) -> DataFrame:
-    """Each rating row once per fold it trains (every fold but its own).
+def _user_parts(data: DataFrame, part_rows: int) -> DataFrame | None:
+    """``(user_id, parts)`` of users with more than ``part_rows`` rows, or None if there are none."""
+    hot = materialize(data.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > part_rows)
+                      .select("user_id", F.ceil(F.col("n") / F.lit(part_rows)).cast("int").alias("parts")), "hot_users")
+    return None if hot.isEmpty() else hot
 
-    The fold arrays (and any ``extra`` per-fold arrays, by output name) are
-    zipped and exploded, so each output row carries only the scalars of its
-    fold (``f, _m, _c, _mu`` and the extras) plus the ``keep`` columns.
-    """
-    extra = extra or {}
-    folds = F.array(*[F.lit(f) for f in range(1, k + 1)])
-    zipped = F.arrays_zip(folds.alias("f"), F.col("m_arr").alias("m"), F.col("c_arr").alias("c"),
-                          mu_arr.alias("mu"), *[arr.alias(name) for name, arr in extra.items()])
-    return (rows.select(*keep, "fold", F.explode(zipped).alias("_z"))
-            .where(F.col("_z.f") != F.col("fold"))
-            .select(*keep, F.col("_z.f").alias("f"), F.col("_z.m").alias("_m"),
-                    F.col("_z.c").alias("_c"), F.col("_z.mu").alias("_mu"),
-                    *[F.col(f"_z.{name}").alias(name) for name in extra]))
-
-
-def _scored_fold_expand(rows: DataFrame, data: DataFrame, mu_arr: Column) -> DataFrame:
+
+def _scored_fold_expand(rows: DataFrame, data: DataFrame, mu_arr: Column, hot: DataFrame | None) -> DataFrame:
     """Each rating row once per *other* fold in which its user has a held-out row.
 
     A user effect for fold f is only ever used to score the user's own rows in
     fold f, so a training row needs expanding only to the folds its user
     appears in (at most k, usually far fewer for light users), not to all
     ``k - 1``. The per-user fold sets are built with a partial aggregate (at
-    most k entries per user, whatever the user's size) and joined back on
-    ``user_id``; adaptive execution splits a hot user's side of that join.
+    most k entries per user, whatever the user's size) and joined back. Rows of
+    ``hot`` users are dealt into parts, and each part gets a copy of the fold set.
     """
     user_folds = data.groupBy("user_id").agg(F.collect_set("fold").alias("_fs"))
-    return (rows.join(user_folds, "user_id")
-            .select("user_id", "rating", "fold", "m_arr", "c_arr",
+    if hot is None:
+        rows, user_folds = (df.withColumn("part", F.lit(0)) for df in (rows, user_folds))
+    else:
+        parts = F.coalesce("parts", F.lit(1))
+        rows = rows.join(hot, "user_id", "left").withColumn(
+            "part", F.pmod(F.xxhash64("item_id", "rating", "fold"), parts).cast("int"))
+        user_folds = user_folds.join(hot, "user_id", "left").withColumn(
+            "part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    return (rows.join(user_folds, ["user_id", "part"])
+            .select("user_id", "part", "rating", "fold", "m_arr", "c_arr",
                     F.explode(F.filter("_fs", lambda f: f != F.col("fold"))).alias("f"))
-            .select("user_id", "rating", "f",
+            .select("user_id", "part", "rating", "f",
                     F.element_at("m_arr", F.col("f")).alias("_m"),
                     F.element_at("c_arr", F.col("f")).alias("_c"),
                     F.element_at(mu_arr, F.col("f")).alias("_mu")))
 
 
-def cv_item_user(data: DataFrame, lambdas: list[float] | None = None, k: int = 25) -> DataFrame:
+def cv_item_user(data: DataFrame, lambdas: list[float] | None = None, k: int = 25,
+                 part_rows: int = PART_ROWS) -> DataFrame:
     """Fold RMSE of the item + user model for every penalty: ``(lambda, fold, n_scored, rmse)``.
 
     ``data`` holds ``user_id, item_id, rating, fold``. For fold f the model is
@@ -130,10 +132,14 @@ def cv_item_user(data: DataFrame, lambdas: list[float] | None = None, k: int = 2
     # join: staged once instead of re-aggregating every rating row per read.
     items = materialize(item_fold_arrays(data, mu, k), "fold_items")
     rows = _fold_rows(data, items)
-    ex = _scored_fold_expand(rows, data, mu_arr)
+    hot = _user_parts(data, part_rows)
+    ex = _scored_fold_expand(rows, data, mu_arr, hot)
     user_aggs = ["count(1) AS n_u", "sum(rating - _mu) AS s_u"]
     user_aggs += [f"sum(_c / (_m + {_dbl(lam)})) AS B{j}" for j, lam in enumerate(grid)]
-    users = ex.groupBy("user_id", F.col("f").alias("fold")).agg(*[F.expr(a) for a in user_aggs])
+    users = ex.groupBy("user_id", "part", F.col("f").alias("fold")).agg(*[F.expr(a) for a in user_aggs])
+    if hot is not None:
+        sums = [c for c in users.columns if c not in ("user_id", "part", "fold")]
+        users = users.groupBy("user_id", "fold").agg(*[F.sum(c).alias(c) for c in sums])
     held = (rows.withColumns({"_m": F.element_at("m_arr", F.col("fold")),
                               "_c": F.element_at("c_arr", F.col("fold")),
                               "_mu": F.element_at(mu_arr, F.col("fold"))})
@@ -178,19 +184,19 @@ def best_value(summary: DataFrame, param: str) -> float | None:
     return None if row is None else float(row[0])
 
 
-def user_fold_effects(rows_with_items: DataFrame, k: int, mu_arr: Column, lam: float) -> DataFrame:
-    """Per user: ``bu_arr``, ``b_u`` at one penalty for folds 1..k (NULL where the user has no training row)."""
-    ex = _train_expand(rows_with_items, k, mu_arr, ["user_id", "rating"])
-    lam_c = F.lit(float(lam))
-    resid = F.col("rating") - F.col("_mu") - F.col("_c") / (F.col("_m") + lam_c)
-    per = (ex.groupBy("user_id", "f")
-           .agg(F.count(F.lit(1)).alias("n"), F.sum(resid).alias("s"))
-           .select("user_id", "f", (F.col("s") / (F.col("n") + lam_c)).alias("b_u")))
-    # At most k entries per user; turned once per user into a fold-indexed array.
-    by_fold = F.map_from_entries(F.collect_list(F.struct("f", "b_u")))
-    return (per.groupBy("user_id").agg(by_fold.alias("_bu"))
-            .select("user_id", F.transform(F.sequence(F.lit(1), F.lit(k)),
-                                           lambda f: F.try_element_at(F.col("_bu"), f)).alias("bu_arr")))
+def user_fold_effects(rows: DataFrame, mu: list, lam: float) -> DataFrame:
+    """Per user: ``bu_arr``, ``b_u`` at one penalty for each fold (NULL where the user has no training row).
+
+    ``rows`` holds user_id, rating, fold and ``b_arr``, the film's effect per fold.
+    """
+    aggs, effects = [], []
+    for f, m in enumerate(mu, 1):
+        residual = f"rating - {_dbl(m or 0.0)} - b_arr[{f - 1}]"
+        aggs += [f"sum(CASE WHEN fold = {f} THEN 0.0D ELSE {residual} END) AS s{f}",
+                 f"count_if(fold <> {f}) AS n{f}"]
+        effects.append(f"CASE WHEN n{f} > 0 THEN s{f} / (n{f} + {_dbl(lam)}) END")
+    return (rows.groupBy("user_id").agg(*[F.expr(a) for a in aggs])
+            .selectExpr("user_id", f"array({', '.join(effects)}) AS bu_arr"))
 
 
 def cv_genre(data: DataFrame, genres_by_item: DataFrame, lam: float,
@@ -203,29 +209,36 @@ def cv_genre(data: DataFrame, genres_by_item: DataFrame, lam: float,
     """
     grid = lambdas_g if lambdas_g is not None else lambda_grid()
     mu = fold_means(data, k)
-    mu_arr = _lit_array(mu)
-    # One row per film, read by both the training expansion and the scoring
-    # join: staged once instead of re-aggregating every rating row per read.
-    items = materialize(item_fold_arrays(data, mu, k), "fold_items")
-    rows = _fold_rows(data, items)
-    users = user_fold_effects(rows, k, mu_arr, lam)
-    lam_c = F.lit(float(lam))
-    g_rows = rows.join(genres_by_item.select("item_id", "genres"), "item_id", "left").join(users, "user_id")
-    ex = _train_expand(g_rows, k, mu_arr, ["rating", "genres"], {"_bu": F.col("bu_arr")})
-    resid = F.col("rating") - F.col("_mu") - F.col("_c") / (F.col("_m") + lam_c) - F.col("_bu")
-    train_g = (ex.groupBy("genres", F.col("f").alias("fold"))
-               .agg(F.count(F.lit(1)).alias("n_g"), F.sum(resid).alias("r_g")))
-    m_h = F.element_at("m_arr", F.col("fold"))
-    held = (g_rows.withColumns({"_m": m_h, "_c": F.element_at("c_arr", F.col("fold")),
-                                "_mu": F.element_at(mu_arr, F.col("fold")),
-                                "_bu": F.element_at("bu_arr", F.col("fold"))})
-            .where((F.col("_m") > 0) & F.col("_bu").isNotNull()))
-    e0 = F.col("rating") - F.col("_mu") - F.col("_c") / (F.col("_m") + lam_c) - F.col("_bu")
-    held_g = held.groupBy("genres", "fold").agg(
-        F.count(F.lit(1)).alias("m"), F.sum(e0).alias("R"), F.sum(e0 * e0).alias("Q"))
-    tg = train_g.select(F.col("genres").alias("_tg"), F.col("fold").alias("_tf"), "n_g", "r_g")
-    joined = held_g.join(tg, held_g["genres"].eqNullSafe(tg["_tg"]) & (held_g["fold"] == tg["_tf"]))
-    joined = joined.select("fold", "m", "R", "Q", "n_g", "r_g")
+    # One row per film with its effect in every fold. A film without training rows has none; 0 stands in for it.
+    effect = f"coalesce(try_divide(c, m + {_dbl(lam)}), 0.0D)"
+    films = materialize(
+        item_fold_arrays(data, mu, k).join(genres_by_item.select("item_id", "genres"), "item_id", "left")
+        .selectExpr("item_id", "genres", "m_arr", "c_arr", f"zip_with(m_arr, c_arr, (m, c) -> {effect}) AS b_arr"),
+        "fold_films")
+    rows = data.select("user_id", "item_id", "rating", "fold").join(films.drop("c_arr"), "item_id")
+    users = materialize(user_fold_effects(rows, mu, lam), "fold_users")
+    # Held-out residuals, and the sum of the user effects of every fold, per genres and fold of the row.
+    at = F.col("fold") - 1
+    scored = (F.get("m_arr", at) > 0) & F.get("bu_arr", at).isNotNull()
+    e0 = F.when(scored, F.col("rating") - F.get(_lit_array(mu), at) - F.get("b_arr", at) - F.get("bu_arr", at))
+    held = materialize(
+        rows.join(users, "user_id").withColumn("e0", e0).groupBy("genres", "fold").agg(
+            F.count("e0").alias("m"), F.sum("e0").alias("R"), F.sum(F.col("e0") * F.col("e0")).alias("Q"),
+            F.array(*[F.expr(f"sum(coalesce(bu_arr[{f}], 0.0D))") for f in range(k)]).alias("user_sums")), "fold_genres")
+    # The training residuals of a fold are those of all other folds' rows.
+    of_users = (held.select("genres", F.col("fold").alias("own"), F.posexplode("user_sums").alias("at", "effects"))
+                .where(F.col("at") + 1 != F.col("own"))
+                .groupBy("genres", (F.col("at") + 1).alias("fold")).agg(F.sum("effects").alias("effects")))
+    of_films = (films.selectExpr("genres", "posexplode(arrays_zip(m_arr, c_arr, b_arr)) AS (at, z)")
+                .groupBy("genres", (F.col("at") + 1).alias("fold"))
+                .agg(F.sum("z.m_arr").alias("n_g"), F.sum(F.expr("z.c_arr - z.m_arr * z.b_arr")).alias("residuals")))
+
+    def same(a: str, b: str) -> Column:
+        return F.col(f"{a}.genres").eqNullSafe(F.col(f"{b}.genres")) & (F.col(f"{a}.fold") == F.col(f"{b}.fold"))
+
+    joined = (held.where(F.col("m") > 0).alias("held").join(of_films.where(F.col("n_g") > 0).alias("films"), same("held", "films"))
+              .join(of_users.alias("users"), same("held", "users"))
+              .select("held.fold", "m", "R", "Q", "n_g", (F.col("residuals") - F.col("effects")).alias("r_g")))
     with_grid = joined.withColumn("lambda_g", F.explode(F.array(*[F.lit(float(v)) for v in grid])))
     g = (F.col("r_g") / F.col("n_g")) / (F.col("n_g") + F.col("lambda_g"))
     sse = F.col("Q") - F.lit(2.0) * g * F.col("R") + F.col("m") * g * g

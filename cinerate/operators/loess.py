@@ -14,7 +14,7 @@ at target positions ``x0``. For each target:
 Targets outside the range of the points get the extended local fit, not a
 clamped value. Points are always an aggregated series (one row per week, so at
 most a few thousand per series), which is what makes the target-by-point join
-cheap; the join broadcasts that bounded side.
+cheap.
 
 The equivalent-kernel weights ``l_j(x0)`` are available for a standard error:
 ``sum_j l_j(x0)^2`` scales the residual variance into the variance of the fit.
@@ -22,6 +22,8 @@ The equivalent-kernel weights ``l_j(x0)`` are available for a standard error:
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def _pairs(points: DataFrame, targets: DataFrame,
         points = points.withColumn("_series", F.lit(0))
         targets = targets.withColumn("_series", F.lit(0))
         keys = ["_series"]
-    return targets.join(F.broadcast(points), keys), keys
+    return targets.join(points, keys), keys
 
 
 def _bandwidths(pairs: DataFrame, keys: list[str], spans: list[float]) -> DataFrame:
@@ -133,6 +135,48 @@ def loess_fit(points: DataFrame, targets: DataFrame, spans: list[float] | float
             .select(*out_cols, "kernel_ss", "self_weight"))
 
 
+def local_lines(x: np.ndarray, y: np.ndarray, w: np.ndarray, x0: np.ndarray, spans: list[float]) -> np.ndarray:
+    """The degree-1 curve of one short series at ``x0`` for every span, as ``loess_fit`` defines it."""
+    away = np.abs(x - x0[:, None])
+    nearest = np.argsort(away, axis=1, kind="stable")
+    reached = np.cumsum(w[nearest], axis=1)
+    fits = np.full((len(spans), len(x0)), np.nan)
+    for row, span in enumerate(spans):
+        last = (reached < np.floor(span * w.sum())).sum(axis=1)
+        h = np.take_along_axis(away, np.take_along_axis(nearest, last[:, None], 1), 1)
+        with np.errstate(all="ignore"):
+            k = np.where(away < h, w * (1 - (away / h) ** 3) ** 3, 0.0)
+            u = np.where(h > 0, (x - x0[:, None]) / h, 0.0)
+            s0, s1, s2, t0, t1 = (v.sum(axis=1) for v in (k, k * u, k * u * u, k * y, k * u * y))
+            det = s0 * s2 - s1 * s1
+            singular = ((k > 0).sum(axis=1) <= 1) | (np.abs(det) <= _SINGULAR_TOL * s0 * s0)
+            fits[row] = np.where(singular, t0 / s0, (s2 * t0 - s1 * t1) / det)
+    return fits
+
+
+def held_out_errors(points: DataFrame, spans: list[float]) -> DataFrame:
+    """Error of each resample's curves at the points left out of it: ``(resample, span, rmse)``.
+
+    ``points`` holds resample, x, y and ``draws``, how often the point was drawn. A
+    resample is one short series, so one task fits all its curves in memory, and no table
+    of point pairs is built. ``rmse`` leaves out points without a fit; it is NULL if none
+    has one.
+    """
+    def score(series: pa.Table) -> pa.Table:
+        x, y, draws = (series.column(c).to_numpy().astype(np.float64) for c in ("x", "y", "draws"))
+        drawn, left = draws > 0, draws == 0
+        n = len(spans) if left.any() and drawn.any() else 0
+        fits = local_lines(x[drawn], y[drawn], draws[drawn], x[left], spans[:n])
+        squares = (fits - y[left]) ** 2
+        rmse = [float(np.sqrt(np.mean(s[~np.isnan(s)]))) if not np.isnan(s).all() else None for s in squares]
+        return pa.table({"resample": series.column("resample")[:1].take(pa.array([0] * n, pa.int64())),
+                         "span": pa.array(spans[:n], pa.float64()), "rmse": pa.array(rmse, pa.float64())})
+
+    kind = points.schema["resample"].dataType.simpleString()
+    return points.select("resample", "x", "y", "draws").groupBy("resample").applyInArrow(
+        score, f"resample {kind}, span double, rmse double")
+
+
 def loess_band(points: DataFrame, grid: DataFrame, span: float = 0.75, degree: int = 2,
                x: str = "x", y: str = "y", target_x: str = "x0", z: float = 1.959963984540054
                ) -> DataFrame:

@@ -23,7 +23,7 @@ from cinerate.operators.upsert import upsert_ratings as merge_feed
 from cinerate.session import materialize, prepare_session, work_path
 from cinerate.sources import feeds as FD
 from cinerate.sources import tables as T
-from cinerate.store import current_version, new_version, publish
+from cinerate.store import current_version, fingerprint, new_version, publish
 
 LAMBDA = 5.0
 LAMBDA_G = 0.0
@@ -302,16 +302,8 @@ def bootstrap_resamples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def span_scores(points: DataFrame, draws: DataFrame, spans=SPAN_GRID) -> DataFrame:
     """Out-of-bag RMSE per (resample, span) of the degree-1 curve fitted on drawn points."""
-    joined = draws.join(points.select("week", "week_index", "d_ui"), "week")
-    fit_on = joined.where(F.col("draws") > 0).select("resample", F.col("week_index").alias("x"),
-                                                     F.col("d_ui").alias("y"), "draws")
-    held = joined.where(F.col("draws") == 0).select("resample", F.col("week_index").alias("x0"),
-                                                   F.col("d_ui").alias("y0"))
-    fits = L.loess_fit(fit_on, held.select("resample", "x0"), spans, degree=1, weight="draws",
-                       group_cols=["resample"])
-    scored = fits.join(held, ["resample", "x0"])
-    return scored.groupBy("resample", "span").agg(
-        F.sqrt(F.avg(F.pow(F.col("fit") - F.col("y0"), 2))).alias("rmse"))
+    series = draws.join(points.select("week", F.col("week_index").alias("x"), F.col("d_ui").alias("y")), "week")
+    return L.held_out_errors(series, list(spans))
 
 
 def tune_span_table(points: DataFrame, draws: DataFrame, spans=SPAN_GRID) -> DataFrame:
@@ -321,20 +313,24 @@ def tune_span_table(points: DataFrame, draws: DataFrame, spans=SPAN_GRID) -> Dat
 
 def save_tuning(spark: SparkSession, base_dir: str, job: str, summary: DataFrame, param: str,
                 out_dir: str | None = None) -> float | None:
-    """Store a tuning curve and its best value where later runs find them; returns the best value."""
+    """Store a tuning curve, its best value and the ratings' fingerprint for later runs; returns the best value."""
     target = out_dir or new_version(spark, base_dir, job)
     best = CV.best_value(summary, param)
     summary.write.mode("overwrite").parquet(os.path.join(target, "curve"))
-    spark.createDataFrame([(param, best)], "name string, value double").write.mode("overwrite") \
-        .parquet(os.path.join(target, "best"))
+    ratings = fingerprint(T.read_ratings(spark, base_dir))
+    spark.createDataFrame([(param, best, ratings)], "name string, value double, ratings string") \
+        .write.mode("overwrite").parquet(os.path.join(target, "best"))
     publish(spark, target)
     return best
 
 
 def stored_best(spark: SparkSession, base_dir: str, job: str) -> float | None:
-    """The best value that a tuning job stored last for this folder, or None."""
+    """The best value that a tuning job stored for this folder's present ratings, or None."""
     version = current_version(spark, base_dir, job)
-    return spark.read.parquet(os.path.join(version, "best")).first()["value"] if version else None
+    if version is None:
+        return None
+    best = spark.read.parquet(os.path.join(version, "best")).first().asDict()
+    return best["value"] if best.get("ratings") == fingerprint(T.read_ratings(spark, base_dir)) else None
 
 
 def tune_span(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,8 @@ import os
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinerate.session import checkpoint_dir
 
@@ -40,6 +41,12 @@ def folder_tag(base_dir: str) -> str:
     return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
+def fingerprint(table: DataFrame) -> str:
+    """Changes whenever rows are added, removed or altered; their order doesn't matter."""
+    row = table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def job_folder(spark: SparkSession, base_dir: str, job: str) -> str:
     """The stable folder of one job over one input folder."""
     return os.path.join(store_root(spark), "cinerate-store", folder_tag(base_dir), job)

@@ -54,6 +54,15 @@ def test_cv_item_user_matches_refits(spark, data):
             assert got[(lam, fold)][1] == pytest.approx(rmse, abs=1e-9)
 
 
+def test_rows_of_hot_users_are_summed_in_parts(spark, data):
+    whole = {(r["lambda"], r["fold"]): r for r in CV.cv_item_user(data, GRID, K).collect()}
+    assert CV._user_parts(data, 1000) is None
+    assert CV._user_parts(data, 4).agg(F.max("parts")).first()[0] > 2
+    for r in CV.cv_item_user(data, GRID, K, part_rows=4).collect():
+        expected = whole[r["lambda"], r["fold"]]
+        assert (r["n_scored"], r["rmse"]) == (expected["n_scored"], pytest.approx(expected["rmse"], abs=1e-12))
+
+
 def _naive_genre(data, genres, lam, lam_g, fold):
     rows = data.join(genres, "item_id", "left")
     train = rows.where(F.col("fold") != fold)
