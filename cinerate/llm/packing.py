@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,11 +23,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerate.llm.text_arrays import byte_sums, hash_words, row_slices, text_bytes, word_spans
+from cinerate.llm.text_arrays import row_slices, text_bytes, word_spans
 from cinerate.session import materialize
 
 CACHED_WORDS = 250_000
 
+_SMALL = bytes(range(256)).lower()
+_SPACE = b" \t\n\x0b\f\r"
 _LETTER = np.isin(np.arange(256), [*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
 _MARK = np.isin(np.arange(256), [ord(c) for c in "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"])
 
@@ -45,7 +48,8 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[int, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a string column, and the rows' offsets in them."""
@@ -53,17 +57,19 @@ class WordTokens:
         letter, mark = _LETTER[data], _MARK[data]
         cuts = np.flatnonzero(letter[:-1] & mark[1:] | mark[:-1] & letter[1:]) + 1
         starts, ends, of_row = word_spans(data, offsets, cuts)
-        hashes = hash_words(byte_sums(data, starts), starts, ends)
-        distinct, first, at = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        keys = distinct.tolist()
-        new = [(k, i) for k, i in zip(keys, first.tolist(), strict=True) if k not in self.known]
-        raw = data.tobytes()
-        words = [raw[starts[i]:ends[i]].decode("utf-8", "replace") for _, i in new]
-        for (key, _), found in zip(new, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.known[key] = np.array(found.ids, "<u4").tobytes()
-        parts = [self.known[k] for k in keys]
+        # words lie one after another once white space is gone
+        raw, bounds = data.tobytes().translate(_SMALL, _SPACE), np.append(0, np.cumsum(ends - starts))
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(raw)])
+        words = words.dictionary_encode()
+        keys, at = words.dictionary.to_pylist(), words.indices.to_numpy()
+        if len(self.known) > CACHED_WORDS:  # words in use move on to the new cache, the others go with the next change
+            self.known, self.older = {}, self.known
+        parts = [self.known.get(k) or self.older.get(k) for k in keys]
+        new = [n for n, part in enumerate(parts) if part is None]
+        texts = [keys[n].decode("utf-8", "replace") for n in new]
+        for n, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            parts[n] = array("I", found.ids).tobytes()
+        self.known.update(zip(keys, parts, strict=True))
         ids = np.frombuffer(b"".join(parts), "<u4")
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         size = sizes[at]
