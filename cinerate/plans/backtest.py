@@ -1,4 +1,4 @@
-"""Jobs that test the rating models: month by month over the archive, and by how much is known."""
+"""Jobs that look at ratings in the order they came: backtests, features from the past, errors by what was known."""
 
 from __future__ import annotations
 
@@ -71,6 +71,54 @@ def monthly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return backtest_months(P.valid_ratings(T.read_ratings(spark, base_dir)))
 
 
+def known_before(ratings: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """What was known of each key just before every second in which it was rated.
+
+    Returns the keys, epoch_s, ``<name>_n`` and ``<name>_sum`` (number and sum of the
+    ratings in earlier seconds) and ``<name>_last`` (the latest of these seconds). Ratings
+    are summed per second, then per day, so a window holds the seconds of one day or the
+    days of one key, however often a film is rated.
+    """
+    day = F.floor(F.col("epoch_s") / 86_400).alias("day")
+    seconds = ratings.groupBy(*keys, day, "epoch_s").agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
+    days = seconds.groupBy(*keys, "day").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.max("epoch_s").alias("last"))
+
+    def earlier(column: str, order: str, within: list[str], combine=F.sum):
+        frame = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return combine(column).over(frame)
+
+    before = days.select(*keys, "day", earlier("n", "day", keys).alias("day_n"), earlier("s", "day", keys).alias("day_s"),
+                         earlier("last", "day", keys, F.max).alias("day_last"))
+    of_day = [*keys, "day"]
+    none = F.lit(0)
+    return (seconds.select(*of_day, "epoch_s", earlier("n", "epoch_s", of_day).alias("n"),
+                           earlier("s", "epoch_s", of_day).alias("s"),
+                           earlier("epoch_s", "epoch_s", of_day, F.max).alias("last"))
+            .join(before, of_day)
+            .select(*keys, "epoch_s", (F.coalesce("n", none) + F.coalesce("day_n", none)).alias(f"{name}_n"),
+                    (F.coalesce("s", none) + F.coalesce("day_s", none)).alias(f"{name}_sum"),
+                    F.coalesce("last", "day_last").alias(f"{name}_last")))
+
+
+def rating_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every archive rating with what its user, its film and the archive had seen in earlier seconds.
+
+    Training data for models that must not see the future: numbers and means of earlier
+    ratings, and the seconds since the user's last one. Means and gaps are NULL at first.
+    """
+    prepare_session(spark)
+    ratings = P.valid_ratings(T.read_ratings(spark, base_dir))
+    rows = ratings
+    for keys, name in ((["user_id"], "user"), (["item_id"], "item"), ([], "overall")):
+        rows = rows.join(known_before(ratings, keys, name), [*keys, "epoch_s"])
+
+    def mean(name: str):
+        return F.try_divide(f"{name}_sum", f"{name}_n").alias(f"{name}_avg")
+
+    return rows.select("user_id", "item_id", "rating", "epoch_s", "user_n", mean("user"),
+                       (F.col("epoch_s") - F.col("user_last")).alias("user_gap_s"), "item_n", mean("item"), mean("overall"))
+
+
 def error_by_support(spark: SparkSession, base_dir: str) -> DataFrame:
     """Errors of three models on new ratings, by how many archive ratings their film and user had.
 

@@ -404,30 +404,27 @@ def tune_genre_lambda(spark: SparkSession, base_dir: str, out_dir: str | None =
     return summary
 
 
-def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Test RMSE of the seven models on new ratings with a known film and user."""
-    train = _checkpoint(_train(spark, base_dir).select("user_id", "item_id", "rating", "epoch_s"))
-    genres = _genres(spark, base_dir)
-    test = (_test(spark, base_dir)
-            .join(train.select("user_id").distinct(), "user_id", "left_semi")
-            .join(train.select("item_id").distinct(), "item_id", "left_semi"))
-    test = _checkpoint(test)
+def model_errors(train: DataFrame, test: DataFrame, genres: DataFrame, lam: float = LAMBDA, lam_g: float = LAMBDA_G,
+                 span: float = SPAN) -> DataFrame:
+    """Errors of the seven models, fitted on ``train`` and applied to ``test``: ``(method, n_test, rmse)``.
+
+    The time curve smooths the weekly residuals at penalty ``LAMBDA``. ``rmse`` is NULL if
+    ``test`` is empty or a prediction is missing. Both tables are read several times.
+    """
     stats = E.train_stats(train)
     mu = stats.mu
     plain_items = E.item_effects(train, mu, 0.0)
     plain_users_only = E.user_effects(train, None, mu, 0.0)
     plain_users = E.user_effects(train, plain_items, mu, 0.0)
-    reg = fit_genre_model(train, genres, LAMBDA, LAMBDA_G)
-    points = _checkpoint(fit_time_curve(train, reg))
-    t0 = stats.t0
+    reg = fit_genre_model(train, genres, lam, lam_g)
+    points = _checkpoint(fit_time_curve(train, reg if lam == LAMBDA else E.fit_item_user(train, LAMBDA)))
     rows = (test.join(genres, "item_id", "left")
             .join(plain_items.select("item_id", F.col("b_i").alias("p_bi")), "item_id", "left")
             .join(plain_users_only.select("user_id", F.col("b_u").alias("p_bu_only")), "user_id", "left")
             .join(plain_users.select("user_id", F.col("b_u").alias("p_bu")), "user_id", "left"))
     rows = E.with_effects(rows, reg.items, reg.users)
-    rows = E.join_genre_effects(rows, reg.genres).withColumn("week_index", E.week_index_of("epoch_s", t0))
-    curve = time_effect(points, rows.select("week_index").distinct(), SPAN)
-    rows = rows.join(curve, "week_index", "left")
+    rows = E.join_genre_effects(rows, reg.genres).withColumn("week_index", E.week_index_of("epoch_s", stats.t0))
+    rows = rows.join(time_effect(points, rows.select("week_index").distinct(), span), "week_index", "left")
     m = F.lit(mu)
     preds = {
         "mean": m,
@@ -446,10 +443,57 @@ def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     def ok(name: str):
         return (F.col("_n") > 0) & (F.col(f"c_{name}") == F.col("_n"))
 
-    out = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("method"), F.when(ok(name), F.sqrt(F.col(f"m_{name}"))).alias("rmse"))
-        for name in preds])).alias("r")).select("r.method", "r.rmse")
-    return out
+    return wide.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("method"), F.col("_n").alias("n_test"),
+                 F.when(ok(name), F.sqrt(F.col(f"m_{name}"))).alias("rmse"))
+        for name in preds])).alias("r")).select("r.*")
+
+
+def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test RMSE of the seven models on new ratings with a known film and user."""
+    train = _checkpoint(_train(spark, base_dir).select("user_id", "item_id", "rating", "epoch_s"))
+    test = _checkpoint(_test(spark, base_dir)
+                       .join(train.select("user_id").distinct(), "user_id", "left_semi")
+                       .join(train.select("item_id").distinct(), "item_id", "left_semi"))
+    return model_errors(train, test, _genres(spark, base_dir)).select("method", "rmse")
+
+
+def holdout_model_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole study: tune all models on the training side of the split, compare them on its test side.
+
+    The split is the stored one (``ingest_split`` runs first if there is none). The tuning
+    curves and the ``report`` with the chosen values are stored below the job's folder.
+    Returns method, lambda, lambda_g and span as used, n_test and rmse.
+    """
+    from cinerate.plans.ingest import load_snapshot
+    split = load_snapshot(spark, base_dir).select("user_id", "item_id", "rating", "epoch_s", "split")
+    train, test = (_checkpoint(split.where(F.col("split") == side).drop("split")) for side in ("train", "test"))
+    genres = _genres(spark, base_dir)
+    target = out_dir or new_version(spark, base_dir, "holdout_model_report")
+    chosen = {}
+
+    def choose(curve: DataFrame, name: str, default: float) -> float:
+        curve = _checkpoint(curve)
+        curve.write.mode("overwrite").parquet(os.path.join(target, f"{name}_curve"))
+        best = CV.best_value(curve, name)
+        chosen[name] = default if best is None else best
+        return chosen[name]
+
+    folds = _checkpoint(S.assign_folds(train).select("user_id", "item_id", "rating", "fold"))
+    lam = choose(CV.summarise_cv(_checkpoint(CV.cv_item_user(folds)), "lambda"), "lambda", LAMBDA)
+    lam_g = choose(CV.summarise_cv(_checkpoint(CV.cv_genre(folds, genres, lam)), "lambda_g"), "lambda_g", LAMBDA_G)
+    points = _checkpoint(fit_time_curve(train, E.fit_item_user(train, LAMBDA)))
+    span = choose(tune_span_table(points, S.bootstrap_draws(points, "week", 25, 2024)), "span", SPAN)
+
+    def used(value: float, *methods: str):
+        return F.when(F.col("method").isin(*methods), F.lit(value))
+
+    report = model_errors(train, test, genres, lam, lam_g, span).select(
+        "method", used(lam, "regularised", "with_time", "with_genre").alias("lambda"),
+        used(lam_g, "with_genre").alias("lambda_g"), used(span, "with_time").alias("span"), "n_test", "rmse")
+    report.write.mode("overwrite").parquet(os.path.join(target, "report"))
+    publish(spark, target)
+    return spark.read.parquet(os.path.join(target, "report"))
 
 
 def save_model(model: E.FittedModel, path: str) -> None:

@@ -597,6 +597,23 @@ FROM p JOIN r USING (file_name, line_no) JOIN g USING (file_name, line_no)
 GROUP BY item_support, user_support
 """
 
+UNIFY_FILM_IDS_SQL = """
+WITH t AS (SELECT item_id, trim(regexp_replace(title, '[ \\t\\r\\n]+', ' ', 'g')) AS name FROM movies),
+f AS (SELECT name, min(item_id) AS film_id FROM t WHERE name <> '' GROUP BY name)
+SELECT r.user_id, r.item_id, coalesce(f.film_id, r.item_id) AS film_id, r.rating, r.epoch_s
+FROM ratings r LEFT JOIN t USING (item_id) LEFT JOIN f USING (name)
+"""
+
+_EARLIER = "ORDER BY epoch_s RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+RATING_HISTORY_FEATURES_SQL = f"""
+WITH {VALID_CTE}
+SELECT user_id, item_id, rating, epoch_s,
+       count(*) OVER u AS user_n, avg(rating) OVER u AS user_avg, epoch_s - max(epoch_s) OVER u AS user_gap_s,
+       count(*) OVER i AS item_n, avg(rating) OVER i AS item_avg, avg(rating) OVER a AS overall_avg
+FROM v WINDOW u AS (PARTITION BY user_id {_EARLIER}), i AS (PARTITION BY item_id {_EARLIER}), a AS ({_EARLIER})
+"""
+
 # Job name -> reference SQL, for every job whose result the tables fully determine.
 BY_JOB = {
     "item_activity": ITEM_ACTIVITY_SQL,
@@ -659,4 +676,6 @@ BY_JOB = {
     "similar_films": SIMILAR_FILMS_SQL,
     "refresh_recommendations": REFRESH_RECOMMENDATIONS_SQL,
     "error_by_support": ERROR_BY_SUPPORT_SQL,
+    "unify_film_ids": UNIFY_FILM_IDS_SQL,
+    "rating_history_features": RATING_HISTORY_FEATURES_SQL,
 }

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cinerate.operators import effects as E
 from cinerate.operators import loess as L
-from cinerate.plans import approx, explore, models
+from cinerate.plans import approx, explore, ingest, models
 from cinerate.sources import tables as T
 
 from compare import duck_rows
@@ -115,3 +116,19 @@ def test_sketches_are_close_to_exact_figures(spark, sf001):
     for row in approx.approx_rating_quantiles(spark, sf001).collect():
         p, value = (v for v in row if isinstance(v, float))
         assert ratings.quantile(max(0, p - 0.02)) <= value <= ratings.quantile(min(1, p + 0.02))
+
+
+def test_study_uses_the_chosen_values_on_the_test_side(spark, sf0001, tmp_path):
+    report = {r.method: r for r in models.holdout_model_report(spark, sf0001, str(tmp_path / "study")).collect()}
+    split = ingest.load_snapshot(spark, sf0001)
+    train, test = (split.where(F.col("split") == side) for side in ("train", "test"))
+    assert {r.n_test for r in report.values()} == {test.count()}
+    assert len({report[m]["lambda"] for m in ("regularised", "with_time", "with_genre")}) == 1
+    assert report["mean"]["lambda"] is report["item_user"]["lambda_g"] is report["with_genre"].span is None
+    model = E.fit_item_user(train, report["regularised"]["lambda"])
+    expected = E.rmse_summary(E.predict_item_user(test, model)).first()
+    assert report["regularised"].rmse == pytest.approx(expected.rmse)
+    for name in ("lambda", "lambda_g", "span"):
+        curve = spark.read.parquet(str(tmp_path / "study" / f"{name}_curve"))
+        best = curve.where("is_best").first()[name]
+        assert best == max(r[name] for r in report.values() if r[name] is not None)
