@@ -41,8 +41,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -
         .withColumn("key", line_key(F.col("col")))
         .where(F.length("key") >= max(1, min_chars))
         .select("doc_id", "content", "pos", F.unhex(F.md5("key")).alias("key")), "line-keys")
-    shared = (lines.groupBy("key").agg(F.count_distinct(F.struct("doc_id")).alias("docs"))
-              .where(F.col("docs") >= min_docs).select("key"))
+    # stored, so that Spark can split the join where one line has very many positions
+    shared = materialize(lines.groupBy("key").agg(F.count_distinct(F.struct("doc_id")).alias("docs"))
+                         .where(F.col("docs") >= min_docs).select("key"), "shared-lines")
     lost = (lines.join(shared, "key", "left_semi")
             .groupBy(F.col("doc_id").alias("lost_id"), F.col("content").alias("lost_content"))
             .agg(F.collect_set("pos").alias("lost_lines")))
