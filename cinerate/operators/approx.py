@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinerate.session import materialize
+
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 ACTIVITY_PERCENTILES = (0.5, 0.9, 0.99, 0.999)
 
@@ -63,6 +65,6 @@ def heavy_items(valid: DataFrame, share: float = 0.01) -> DataFrame:
     partial count per film it saw; the threshold is applied to the merged
     counts, which makes the reported counts exact (zero error).
     """
-    counts = valid.groupBy("item_id").agg(F.count(F.lit(1)).alias("est_ratings"))
-    total = valid.count()
+    counts = materialize(valid.groupBy("item_id").agg(F.count(F.lit(1)).alias("est_ratings")), "film-counts")
+    total = counts.agg(F.sum("est_ratings")).first()[0] or 0
     return counts.where(F.col("est_ratings") >= F.lit(share * total))

@@ -20,6 +20,7 @@ from cinerate.operators import loess as L
 from cinerate.operators import profile as P
 from cinerate.session import prepare_session, work_path
 from cinerate.sources import tables as T
+from cinerate.store import new_version, publish
 
 
 def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,8 +197,9 @@ def validate_ratings(spark: SparkSession, base_dir: str, quarantine_path: str |
     """Rule-break counts over the archive; failing rows are written to a quarantine table."""
     prepare_session(spark)
     ratings = T.read_ratings(spark, base_dir)
-    path = quarantine_path or work_path(spark, "quarantine", "ratings")
+    path = quarantine_path or new_version(spark, base_dir, "quarantined_ratings")
     P.quarantine_ratings(ratings).write.mode("overwrite").parquet(path)
+    publish(spark, path)
     return P.validate_ratings(ratings, T.read_movies(spark, base_dir))
 
 

@@ -552,14 +552,53 @@ def fit_best_model(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return spark.createDataFrame(rows, "name string, value double")
 
 
-def predict_with_best_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """New ratings scored with the stored tuned model, which is fitted first if there is none."""
+def _scored_by_best_model(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare_session(spark)
     if current_version(spark, base_dir, "best_model") is None:
         fit_best_model(spark, base_dir)
     model = load_model(spark, current_version(spark, base_dir, "best_model"))
-    scored = predict_fitted(_test(spark, base_dir), model, _genres(spark, base_dir))
-    return scored.select(*TEST_KEY, "prediction", "prediction_with_time", "prediction_with_genre")
+    return predict_fitted(_test(spark, base_dir), model, _genres(spark, base_dir))
+
+
+def predict_with_best_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New ratings scored with the stored tuned model, which is fitted first if there is none."""
+    return _scored_by_best_model(spark, base_dir).select(
+        *TEST_KEY, "prediction", "prediction_with_time", "prediction_with_genre")
+
+
+def score_with_best_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored tuned model's error on every new rating.
+
+    ``prediction`` has the genre effect, ``prediction_time`` the time effect instead.
+    """
+    best = F.col("prediction_with_genre")
+    return _scored_by_best_model(spark, base_dir).select(
+        *TEST_KEY, best.alias("prediction"), F.col("prediction_with_time").alias("prediction_time"),
+        (best - F.col("rating")).alias("error"))
+
+
+def stored_time_curve(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the time effect at its tuned span, store it, and evaluate every week from what was stored.
+
+    A LOESS curve is its points and span. They are stored as ``points`` and, with the time
+    origin, ``params`` below the job's folder, so later sessions can evaluate any week with
+    ``time_effect`` and need no rating. The span is tuned first if none is stored for the
+    present ratings.
+    """
+    span = stored_best(spark, base_dir, "tune_span")
+    if span is None:
+        tune_span(spark, base_dir)
+        span = stored_best(spark, base_dir, "tune_span")
+    train = _train(spark, base_dir)
+    model = E.fit_item_user(train, LAMBDA)
+    target = out_dir or new_version(spark, base_dir, "time_curve")
+    fit_time_curve(train, model).write.mode("overwrite").parquet(os.path.join(target, "points"))
+    params = [(SPAN if span is None else span, model.params["t0"])]
+    spark.createDataFrame(params, "span double, t0 bigint").write.mode("overwrite").parquet(os.path.join(target, "params"))
+    publish(spark, target)
+    points = spark.read.parquet(os.path.join(target, "points"))
+    stored = spark.read.parquet(os.path.join(target, "params")).first()
+    return smoothed_curve(points, stored.span).select("week", "week_index", "d_ui", F.lit(stored.span).alias("span"), "f")
 
 
 def model_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -584,8 +623,7 @@ def refit_effects_after_feed(spark: SparkSession, base_dir: str, out_dir: str |
     """Film and user effects refitted on the archive merged with the landed feed."""
     prepare_session(spark)
     merged = merge_feed(T.read_ratings(spark, base_dir), T.read_rating_feed(spark, base_dir))
-    target = out_dir or work_path(spark, "refit_effects")
-    model = E.fit_item_user(merged, LAMBDA)
-    effects = effects_long(model)
-    effects.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    target = out_dir or new_version(spark, base_dir, "refit_effects")
+    effects_long(E.fit_item_user(merged, LAMBDA)).write.mode("overwrite").parquet(os.path.join(target, "effects"))
+    publish(spark, target)
+    return spark.read.parquet(os.path.join(target, "effects"))

@@ -145,6 +145,28 @@ def accepted_table(spark: SparkSession, store_dir: str) -> DataFrame:
 # ------------------------------------------------------------ per-batch outputs
 
 
+def updated_totals(deltas: str, schema: str, key: str, total):
+    """A per-batch output: the new totals of every ``key`` that the batch touched.
+
+    They come from all contributions in the store ``deltas`` up to this batch, so a
+    replayed batch writes the same rows again.
+    """
+    def totals(rows: DataFrame, batch_id: int) -> DataFrame:
+        so_far = _read_store(rows.sparkSession, deltas, schema).where(F.col("batch_id") <= batch_id)
+        touched = so_far.where(F.col("batch_id") == batch_id).select(key)
+        return total(so_far.join(touched, key, "left_semi"))
+
+    return totals
+
+
+def current_totals(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
+    """The latest row of each ``key`` in a table of updated totals."""
+    rows = _read_store(spark, path, schema)
+    columns = [c for c in rows.columns if c != "batch_id"]
+    return (rows.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*columns), "batch_id").alias("_latest"))
+            .select("_latest.*"))
+
+
 def item_count_delta(rows: DataFrame, batch_id: int) -> DataFrame:
     """Per-film contribution of one batch: count, rating sum and latest epoch."""
     return rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_ratings"),
@@ -211,26 +233,34 @@ def stream_ingest_ratings(spark: SparkSession, base_dir: str, store_dir: str | N
 
 def stream_item_rating_counts(spark: SparkSession, base_dir: str, store_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running count, sum, mean and latest time of new ratings per film."""
+    """Running count, sum, mean and latest time of new ratings per film.
+
+    Each batch writes the updated rows of the films that it touched to ``item_counts``.
+    """
     prepare_session(spark)
     root, ckpt = _dirs(spark, base_dir, "stream_item_counts", store_dir)
-    handler = FeedIngest(root).add_output("item_count_deltas", item_count_delta)
+    deltas = "item_id bigint, n_ratings bigint, rating_sum double, last_epoch_s bigint"
+    handler = FeedIngest(root).add_output("item_count_deltas", item_count_delta).add_output(
+        "item_counts", updated_totals(os.path.join(root, "item_count_deltas"), deltas, "item_id", item_counts))
     _run(spark, base_dir, handler, ckpt, max_files_per_trigger)
-    deltas = _read_store(spark, os.path.join(root, "item_count_deltas"),
-                         "item_id bigint, n_ratings bigint, rating_sum double, last_epoch_s bigint")
-    return item_counts(deltas)
+    return current_totals(spark, os.path.join(root, "item_counts"), "item_id bigint, n_ratings bigint, "
+                          "rating_sum double, rating_avg double, last_epoch_s bigint", "item_id")
 
 
 def stream_weekly_mean(spark: SparkSession, base_dir: str, store_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Weekly mean of new ratings by rating time, revised as late lines arrive."""
+    """Weekly mean of new ratings by rating time.
+
+    Each batch writes the weeks that it touched to ``weekly_means``, late lines' weeks included.
+    """
     prepare_session(spark)
     root, ckpt = _dirs(spark, base_dir, "stream_weekly_mean", store_dir)
-    handler = FeedIngest(root).add_output("weekly_deltas", weekly_delta)
+    deltas = "week_s bigint, n_ratings bigint, rating_sum double, n_late bigint"
+    handler = FeedIngest(root).add_output("weekly_deltas", weekly_delta).add_output(
+        "weekly_means", updated_totals(os.path.join(root, "weekly_deltas"), deltas, "week_s", weekly_means))
     _run(spark, base_dir, handler, ckpt, max_files_per_trigger)
-    deltas = _read_store(spark, os.path.join(root, "weekly_deltas"),
-                         "week_s bigint, n_ratings bigint, rating_sum double, n_late bigint")
-    return weekly_means(deltas)
+    return current_totals(spark, os.path.join(root, "weekly_means"),
+                          "week timestamp, rating_avg double, n_ratings bigint, n_late bigint", "week")
 
 
 def stream_score_ratings(spark: SparkSession, base_dir: str, store_dir: str | None = None,

@@ -13,6 +13,7 @@ from cinerate.operators import effects as E
 from cinerate.operators import loess as L
 from cinerate.plans import approx, explore, ingest, models
 from cinerate.sources import tables as T
+from cinerate.store import current_version
 
 from compare import duck_rows
 from cinerate.plans.reference_sql import BY_JOB
@@ -132,3 +133,18 @@ def test_study_uses_the_chosen_values_on_the_test_side(spark, sf0001, tmp_path):
         curve = spark.read.parquet(str(tmp_path / "study" / f"{name}_curve"))
         best = curve.where("is_best").first()[name]
         assert best == max(r[name] for r in report.values() if r[name] is not None)
+
+
+def test_stored_curve_and_model_are_read_back(spark, sf0001):
+    curve = models.stored_time_curve(spark, sf0001).collect()
+    (span,) = {r.span for r in curve}
+    assert span == models.stored_best(spark, sf0001, "tune_span")
+    assert np.allclose([r.f for r in curve], _weekly_curve(spark, sf0001, [r.week_index for r in curve], span))
+    scored = {(r.file_name, r.line_no): r for r in models.score_with_best_model(spark, sf0001).collect()}
+    version = current_version(spark, sf0001, "best_model")
+    for r in models.predict_with_best_model(spark, sf0001).collect():
+        own = scored.pop((r.file_name, r.line_no))
+        assert (own.prediction, own.prediction_time) == (r.prediction_with_genre, r.prediction_with_time)
+        assert own.error == (None if own.prediction is None else own.prediction - own.rating)
+    assert not scored
+    assert current_version(spark, sf0001, "best_model") == version  # scoring never fits again
