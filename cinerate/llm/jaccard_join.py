@@ -70,14 +70,14 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
             for block, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 total[block] = total.get(block, 0) + np.frombuffer(counts, "<u2").astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(
-            [np.minimum(own, 65535).astype("<u2").tobytes() for own in total.values()], pa.binary())],
+            [np.minimum(own, 2**32 - 1).astype("<u4").tobytes() for own in total.values()], pa.binary())],
             ["block", "counts"])
 
     kind = "block int, counts binary"
-    out = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint16)
+    out = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint32)
     rows = docs.select("text").mapInArrow(count, kind).repartition("block").mapInArrow(add, kind)
     for row in rows.toLocalIterator():
-        out[row["block"]] = np.frombuffer(row["counts"], "<u2")
+        out[row["block"]] = np.frombuffer(row["counts"], "<u4")
     return out.ravel()
 
 
@@ -148,7 +148,7 @@ def parity_sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows (key, doc_id) sorted by key, those whose key has more than one row."""
+    """Of rows with a ``key``, sorted by it, those whose key has more than one row."""
     held = None
     for batch in batches:
         rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
@@ -202,16 +202,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         index, f"doc_id {id_type}, n_shingles bigint, first bigint, second bigint, sketch array<bigint>, "
                "keys array<bigint>"), "shingle-index")
 
-    same = ["n_shingles", "first", "second"]  # equal sets: one of them stands for all
-    classes = indexed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
-    members = materialize(indexed.select("doc_id", "sketch", *same).join(classes, same, "left").select(
-        "doc_id", "n_shingles", "sketch", F.coalesce("class_id", "doc_id").alias("class_id")), "shingle-classes")
+    # equal sets: one of them stands for all, and it alone is looked up by its keys. What is joined
+    # to many rows of one text or key is stored first, so that Spark can split such a join.
+    same = ["n_shingles", "first", "second"]
+    classes = materialize(
+        indexed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id")), "shingle-classes")
+    members = materialize(indexed.select("doc_id", *same).join(classes, same, "left").select(
+        "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "shingle-members")
+    stands = indexed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
 
-    keyed = indexed.select(F.explode("keys").alias("key"), "doc_id").repartition("key").sortWithinPartitions("key")
-    shared = (keyed.mapInArrow(_shared, f"key bigint, doc_id {id_type}").join(members.drop("sketch"), "doc_id")
-              .select("key", "class_id", "n_shingles").distinct())
-    shared = materialize(shared, "shared-keys")
-    discard(indexed)
+    keyed = (stands.select(F.explode("keys").alias("key"), F.col("doc_id").alias("class_id"), "n_shingles")
+             .repartition("key").sortWithinPartitions("key"))
+    shared = materialize(
+        keyed.mapInArrow(_shared, f"key bigint, class_id {id_type}, n_shingles bigint").distinct(), "shared-keys")
 
     sets = materialize(
         docs.join(shared.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id")
@@ -227,7 +230,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     def near(a: str, b: str) -> Column:
         return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
-    firsts = shared.groupBy("key").agg(F.min(F.struct("class_id", "n_shingles")).alias("first"))
+    firsts = materialize(shared.groupBy("key").agg(F.min(F.struct("class_id", "n_shingles")).alias("first")), "first-sets")
     best = (shared.join(firsts, "key")
             .where((F.col("class_id") != F.col("first.class_id")) & near("n_shingles", "first.n_shingles"))
             .groupBy(F.col("class_id").alias("a"), F.col("first.class_id").alias("b")).count()
@@ -235,13 +238,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     links = materialize(verified(best), "shingle-links")
 
     groups = connected_components(links)
-    placed = shared.join(groups, F.col("class_id") == F.col("id"), "left").select(
-        "key", "class_id", "n_shingles", F.coalesce("component", "class_id").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    sketches = members.where("doc_id = class_id").dropDuplicates(["doc_id"]).select(
+    placed = materialize(shared.join(groups, F.col("class_id") == F.col("id"), "left").select(
+        "key", "class_id", "n_shingles", F.coalesce("component", "class_id").alias("component")), "placed-keys")
+    split = materialize(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                        .where("low != high").select("key"), "open-key-list")
+    sketches = indexed.join(placed.join(split, "key").select(F.col("class_id").alias("doc_id")).distinct(), "doc_id").select(
         F.col("doc_id").alias("class_id"), *(F.get("sketch", F.lit(i)).alias(f"s{i}") for i in range(SKETCH)))
     before = Window.partitionBy("class_id").orderBy("key").rowsBetween(-LOOK_BACK, -1)
-    open_keys = materialize(placed.join(split.select("key"), "key").withColumn("before", F.collect_list("key").over(before))
+    open_keys = materialize(placed.join(split, "key").withColumn("before", F.collect_list("key").over(before))
                             .join(sketches, "class_id"), "open-keys")
     left, right = open_keys.alias("l"), open_keys.alias("r")
     differ = reduce(add, (F.bit_count(F.col(f"l.s{i}").bitwiseXOR(F.col(f"r.s{i}"))) for i in range(SKETCH)))
@@ -252,6 +256,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             .select(F.col("l.class_id").alias("a"), F.col("r.class_id").alias("b")).distinct()
             .join(best, ["a", "b"], "left_anti"))
     groups = connected_components(links.union(verified(rest)))
+    discard(indexed, classes, shared, firsts, sets, links, placed, split, open_keys)
     return (members.join(groups, F.col("class_id") == F.col("id"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")))
 

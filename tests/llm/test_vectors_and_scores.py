@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinerate.llm.near_vectors import link_vectors, table_masks
-from cinerate.llm.quality import fit_quality, score_quality
-from cinerate.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from cinerate.llm.quality import fit_discriminant, fit_quality, score_quality
+from cinerate.llm.toxicity import drop_toxic, fit_toxicity, fit_weights, score_toxicity
 from cinerate.llm.vector_search import nearest_vectors
 
 VECTOR = "vec_id bigint, embedding array<float>"
@@ -118,6 +118,35 @@ def test_toxicity_does_not_hinge_on_groups(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, s in score.items() if s < 0.5}
 
 
+def test_swap_penalty_moves_weight_from_groups_to_insults():
+    # features 0 and 1 name groups that are swapped with each other, 2 is an insult found in most toxic texts
+    rows = [{0, 2}] * 40 + [{0}] * 10 + [{1}] * 45 + [{1, 2}] * 5
+    label = np.array([1] * 50 + [0] * 45 + [1] * 5)
+    swapped = [{1 - f if f < 2 else f for f in row} for row in rows]
+    plain, _ = fit_weights(rows, label, swapped, 3, swap_penalty=0.0)
+    fair, bias = fit_weights(rows, label, swapped, 3)
+    assert plain[0] - plain[1] > 2
+    assert abs(fair[0] - fair[1]) < 0.25 * (plain[0] - plain[1])
+    assert fair[2] + bias > 0 > bias
+
+
+def test_discriminant_equals_normal_densities():
+    rng = np.random.default_rng(3)
+    x = np.vstack([rng.standard_normal((80, 3)) * [1, 2, 3], rng.standard_normal((50, 3)) + [1, 0, 2]])
+    label = np.repeat([0, 1], [80, 50])
+    model = fit_discriminant(x, label, shrinkage=0.2)
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    density = []
+    for k in (0, 1):
+        own = z[label == k]
+        spread = sum(np.outer(r, r) for r in own - own.mean(axis=0)) / len(own)
+        spread = 0.8 * spread + 0.2 * np.trace(spread) / 3 * np.eye(3)
+        density.append([-0.5 * (r @ np.linalg.inv(spread) @ r + np.log(np.linalg.det(spread))) for r in z - own.mean(axis=0)])
+    ratio = np.subtract(density[1], density[0])
+    assert np.allclose(model.log_ratio(x), ratio, atol=1e-3)
+    assert (np.argsort(model.score(x)) == np.argsort(model.log_ratio(x))).mean() > 0.95
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([0, 0], 0.0), ([1, 1], 1.0)])
 def test_scores_without_both_labels(spark, labels, score):
     docs = spark.createDataFrame([(0, "one text"), (1, "another"), (2, None)], "doc_id bigint, text string")
