@@ -2,7 +2,9 @@
 
 Stages run in order; each works on what the one before it kept, written as Parquet
 below the shared checkpoint folder. All but the last return the columns of the
-``documents`` table (doc_id, text, lang, source, n_chars).
+``documents`` table (doc_id, text, lang, source, n_chars, and any others it has).
+Null and empty texts pass every stage and end up as a lone end token; empty tables
+give an empty result.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ def _with_text_of(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the toxicity classifier rejects."""
+    """Leave out documents that the toxicity classifier rejects; without labels of both kinds it rejects none."""
     return drop_toxic(docs, fit_toxicity(docs, read(spark, sf_dir, "labels").where(fold(5) != 0)))
 
 
@@ -35,7 +37,10 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id in each group of near duplicates."""
+    """Keep the document of the smallest id in each group of near duplicates.
+
+    Documents without words are in no group, so all of them stay.
+    """
     return docs.join(similar_groups(docs).where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
 
