@@ -16,11 +16,11 @@ def constant_bias(ones: int, rows: int) -> float:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """Up to ``most`` rows of ``labels`` (doc_id, ``label`` 0 or 1) with their texts from ``docs``.
 
-    Rows are chosen by a hash of their id. Returns doc_id, text and label. The
+    Rows are chosen by a hash of their id; an id with both labels counts as 1. Returns doc_id, text and label. The
     chosen ids are at most ``most`` rows, so they are broadcast and no text is shuffled.
     """
     chosen = (labels.select("doc_id", F.col(label).cast("int").alias("label"))
               .where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
-              .dropDuplicates(["doc_id"])
+              .groupBy("doc_id").agg(F.max("label").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -17,14 +17,18 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def comparable_vectors(vectors: DataFrame) -> DataFrame:
-    """vec_id and embedding of the usable rows that have the most common length (the shorter one on a tie).
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """vec_id and embedding of the usable rows that have an id."""
+    return vectors.select("vec_id", "embedding").where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
 
-    Vectors of different lengths can't be compared.
-    """
-    rows = vectors.select("vec_id", "embedding").where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
-    length = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("embedding") == (length["n"] if length else 0))
+
+def vector_lengths(rows: DataFrame) -> list[int]:
+    """The lengths of the vectors, or 0 alone without rows; only vectors of one length can be compared."""
+    return sorted(r["n"] for r in rows.select(F.size("embedding").alias("n")).distinct().collect()) or [0]
+
+
+def of_length(rows: DataFrame, length: int) -> DataFrame:
+    return rows.where(F.size("embedding") == length)
 
 
 @dataclass(frozen=True)

@@ -10,12 +10,14 @@ go to all shards in blocks, and each shard returns its nearest rows only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerate.llm.rotation_codes import PART_BITS, comparable_vectors, learn_codes
+from cinerate.llm.rotation_codes import PART_BITS, learn_codes, of_length, usable_vectors, vector_lengths
 from cinerate.session import materialize
 
 SHARD_ROWS = 8192
@@ -60,14 +62,22 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, radius:
     original vectors in double precision; ties go to the smaller vec_id. A query is no
     neighbour of itself. Candidates are the codes within ``radius`` of 64 bits; the
     radius grows where a shard has fewer than ``k`` of them. Vectors that are null, zero
-    or not finite, or not of the most common length in ``vectors``, take no part. A row
-    that repeats a vec_id counts once. Other columns are left out.
+    or not finite take no part, and each length has its own index. Of rows that share a
+    vec_id, the one of the smallest vector counts. Other columns are left out.
     """
-    rows = materialize(comparable_vectors(vectors).dropDuplicates(["vec_id"]), "search-vectors")
+    rows, asked = (usable_vectors(v).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+                   for v in (vectors, queries))
+    rows = materialize(rows, "search-vectors")
+    near = reduce(DataFrame.union, [_nearest_of_shards(of_length(rows, n), of_length(asked, n), k, radius)
+                                    for n in vector_lengths(rows)])
+    by_distance = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    return (near.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
+
+
+def _nearest_of_shards(rows: DataFrame, asked: DataFrame, k: int, radius: int) -> DataFrame:
+    """query_id, vec_id and score of the ``k`` nearest rows of every shard; all vectors have one length."""
     codes = learn_codes(rows)
-    wanted = rows.select(F.size("embedding").alias("n")).limit(1)
-    asked = (comparable_vectors(queries).dropDuplicates(["vec_id"])
-             .join(F.broadcast(wanted), F.size("embedding") == F.col("n")).drop("n"))
     n_rows, n_asked = rows.count(), asked.count()
     shards, blocks = -(-n_rows // SHARD_ROWS) or 1, -(-n_asked // QUERY_ROWS) or 1
 
@@ -103,8 +113,5 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, radius:
         columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [ids[:0], ids[:0], np.zeros(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
-    by_distance = Window.partitionBy("query_id").orderBy("score", "vec_id")
     id_type = rows.schema["vec_id"].dataType.simpleString()
-    return (cells.groupBy("shard", "block").applyInArrow(search, f"query_id {id_type}, vec_id {id_type}, score double")
-            .withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return cells.groupBy("shard", "block").applyInArrow(search, f"query_id {id_type}, vec_id {id_type}, score double")

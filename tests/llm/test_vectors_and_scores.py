@@ -61,6 +61,21 @@ def test_links_of_vectors_with_a_common_direction(spark):
     assert 0.95 * near <= links <= near
 
 
+def test_vectors_of_every_length_take_part(spark):
+    vectors = spark.createDataFrame([
+        (1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [0.0, 0.0, 2.0]),
+        (5, [1.0, 0.0]), (6, [2.0, 0.1]), (7, [-1.0, 0.0]), (8, [3.0])], "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(vectors).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (0, 4), 5: (1, 5), 6: (1, 5), 7: (0, 7), 8: (0, 8)}
+    near = {(r.query_id, r["rank"]): r.vec_id for r in nearest_vectors(vectors, vectors.where("vec_id in (1, 5, 8)")).collect()}
+    assert near == {(1, 1): 2, (1, 2): 3, (1, 3): 4, (5, 1): 6, (5, 2): 7}
+
+
+def test_the_smallest_vector_of_an_id_is_searched(spark):
+    vectors = spark.createDataFrame([(1, [0.0, 1.0]), (2, [0.0, 3.0]), (2, [0.0, 2.0]), (2, None)], VECTOR)
+    assert [(r.vec_id, r.score) for r in nearest_vectors(vectors, vectors.where("vec_id = 1")).collect()] == [(2, 1.0)]
+
+
 @pytest.mark.parametrize("left_out", [1, 2, 4, 8])
 @pytest.mark.parametrize("bits", [1, 8, 13, 24, 31, 64])
 def test_substrings_that_differ_in_one_bit_share_a_table(bits, left_out):
