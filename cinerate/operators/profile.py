@@ -20,6 +20,7 @@ from cinerate.functions.columns import (
     week_label,
 )
 from cinerate.operators.ranking import global_row_number
+from cinerate.session import materialize
 
 # Genre tags counted by the tag summary, in report order.
 DEFAULT_TAGS = ("Drama", "Comedy", "Thriller", "Romance")
@@ -123,8 +124,8 @@ def _fill_bins(spark: SparkSession, counts: DataFrame, k_lo: int, k_hi: int, wid
 def width_histogram(df: DataFrame, value_col: str, width: float, count_name: str = "n_rows") -> DataFrame:
     """Fixed-width bins centred on multiples of ``width``, right-closed; empty bins show 0."""
     k = F.ceil(F.col(value_col) / F.lit(width) - F.lit(0.5))
-    counts = df.where(F.col(value_col).isNotNull()).groupBy(k.alias("_k")).agg(
-        F.count(F.lit(1)).alias("_n"))
+    counts = materialize(df.where(F.col(value_col).isNotNull()).groupBy(k.alias("_k")).agg(
+        F.count(F.lit(1)).alias("_n")), "histogram")
     row = counts.agg(F.min("_k").alias("lo"), F.max("_k").alias("hi")).first()
     spark = df.sparkSession
     if row["lo"] is None:
@@ -137,19 +138,21 @@ def log_histogram(sizes: DataFrame, size_col: str, bins: int, count_name: str) -
 
     Bin k holds ``(k - 0.5) w < x <= (k + 0.5) w``; when every x is equal there
     is one bin centred on that x. Empty bins between occupied ones show 0.
+    The rows of each size are counted and stored first, so ``sizes`` is computed once.
     """
     spark = sizes.sparkSession
-    x = sizes.select(F.log10(F.col(size_col).cast("double")).alias("x"))
+    x = materialize(sizes.groupBy(F.log10(F.col(size_col).cast("double")).alias("x")).agg(
+        F.count(F.lit(1)).alias("n")), "size-counts").where(F.col("x").isNotNull())
     row = x.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     if row["lo"] is None:
         return spark.createDataFrame([], f"bin_center double, {count_name} bigint")
     lo, hi = float(row["lo"]), float(row["hi"])
     if hi == lo:
-        n = x.count()
+        n = x.first()["n"]
         return spark.createDataFrame([(lo, n)], f"bin_center double, {count_name} bigint")
     width = (hi - lo) / (bins - 1)
     k = F.ceil(F.col("x") / F.lit(width) - F.lit(0.5))
-    counts = x.groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = x.groupBy(k.alias("_k")).agg(F.sum("n").alias("_n"))
     kr = counts.agg(F.min("_k").alias("lo"), F.max("_k").alias("hi")).first()
     return _fill_bins(spark, counts, int(kr["lo"]), int(kr["hi"]), width, count_name)
 

@@ -4,7 +4,7 @@ Every job takes ``(spark, base_dir)``: ``base_dir`` holds ``ratings``,
 ``movies``, ``rating_feed`` and ``movie_feed`` as Parquet. Rows failing the
 validity rule (rating off the half-star scale, missing or out-of-period time)
 are excluded wherever a job describes "the archive"; the data-quality jobs
-look at every row. Doubles are rounded to six places for reporting.
+look at every row.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cinerate.operators import effects as E
 from cinerate.operators import loess as L
 from cinerate.operators import profile as P
-from cinerate.session import prepare_session, work_path
+from cinerate.session import materialize, prepare_session, work_path
 from cinerate.sources import tables as T
 from cinerate.store import new_version, publish
 
@@ -121,19 +121,19 @@ def presence_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def loess_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quadratic LOESS (span 0.75) of the weekly mean on 80 grid points, with a 95% band."""
-    weekly = P.weekly_mean(_valid(spark, base_dir))
+    weekly = materialize(P.weekly_mean(_valid(spark, base_dir)), "weekly-mean")
     points = weekly.select(F.unix_seconds("week").cast("double").alias("x"), F.col("rating_avg").alias("y"))
     grid = L.even_grid(points, "x", 80, "x0")
     band = L.loess_band(points, grid, span=0.75, degree=2, target_x="x0")
-    out = band.select(F.timestamp_seconds("x0").alias("x"), "fit", "lower", "upper")
-    return out
+    return band.select(F.timestamp_seconds("x0").alias("x"), "fit", "lower", "upper")
 
 
 def residual_trend(spark: SparkSession, base_dir: str, lam: float = 5.0) -> DataFrame:
     """Quadratic LOESS of the weekly residual after film and user effects, with a 95% band."""
     train = _valid(spark, base_dir)
     model = E.fit_item_user(train, lam)
-    weekly = E.weekly_residual(train, model.items, model.users, model.params["mu"], model.params["t0"])
+    weekly = materialize(E.weekly_residual(train, model.items, model.users, model.params["mu"], model.params["t0"]),
+                         "weekly-residual")
     points = weekly.select(F.col("week_index").alias("x"), F.col("d_ui").alias("y"))
     grid = L.even_grid(points, "x", 80, "x0")
     band = L.loess_band(points, grid, span=0.75, degree=2, target_x="x0")

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -98,6 +101,43 @@ def test_stored_model_predicts_as_the_fitted_one(spark, sf0001):
     assert all(r.prediction_before == r.prediction_after for r in rows)
 
 
+PREDICT_ELSEWHERE = """
+import sys
+from cinerate.plans import models
+from cinerate.session import build_session
+base, stored, out = sys.argv[1:]
+spark = build_session(master="local[2]", shuffle_partitions=4)
+models.predict_genre(models._test(spark, base), models.load_model(spark, stored), models._genres(spark, base)).select(
+    "file_name", "line_no", "prediction").write.parquet(out)
+"""
+
+
+def test_another_process_predicts_with_the_stored_model(spark, sf0001, tmp_path):
+    stored, out = str(tmp_path / "model"), str(tmp_path / "predictions")
+    before = {(r.file_name, r.line_no): r.prediction_before for r in models.model_roundtrip(spark, sf0001, stored).collect()}
+    own = {k: v for k, v in os.environ.items() if not k.startswith(("PYSPARK_GATEWAY", "SPARK_"))}
+    own["PYTHONPATH"] = os.pathsep.join(p for p in sys.path if p)
+    top = os.path.dirname(os.path.dirname(os.path.dirname(models.__file__)))
+    subprocess.run([sys.executable, "-c", PREDICT_ELSEWHERE, sf0001, stored, out], check=True, env=own, cwd=top, timeout=300)
+    assert {(r.file_name, r.line_no): r.prediction for r in spark.read.parquet(out).collect()} == before
+
+
+def test_best_model_is_tuned_stored_and_repeatable(spark, tmp_path):
+    base = str(tmp_path)
+    _write_ratings(spark, base, 170)
+    spark.createDataFrame([(i, f"film {i}", "Drama" if i % 2 else "Comedy|Drama") for i in range(1, 10)],
+                          T.MOVIES_SCHEMA).write.parquet(f"{base}/movies.parquet")
+    first, again = ({r.name: r.value for r in models.fit_best_model(spark, base, f"{base}/{run}").collect()} for run in "ab")
+    assert first == pytest.approx(again, rel=1e-12)
+    known = T.read_ratings(spark, base).agg(F.avg("rating"), F.min("epoch_s"), F.count("*")).first()
+    assert (first["mu"], first["t0"], first["n_train"]) == pytest.approx(tuple(known))
+    stored = models.load_model(spark, f"{base}/b").params
+    assert {name: stored[name] for name in first} == pytest.approx(again)
+    for table in ("items", "users", "genres", "curve"):
+        a, b = (spark.read.parquet(f"{base}/{run}/{table}") for run in "ab")
+        assert a.count() == b.count() > 0
+
+
 @pytest.mark.parametrize("job", [explore.loess_trend, explore.residual_trend])
 def test_trends_have_a_band_around_them(spark, sf0001, job):
     rows = job(spark, sf0001).collect()
