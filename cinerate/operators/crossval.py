@@ -11,16 +11,16 @@ over the whole table. Instead:
    per-film arrays have one row per film, so attaching them is a join against a
    film-sized table.
 2. The user effect needs the sum of ``b_i(f, lambda)`` over the user's training
-   rows, which subtraction cannot give: each rating row is expanded to the folds
-   in which its user is scored and aggregated by ``(user, fold)`` with one sum per
-   penalty. Partial aggregation shrinks that before the shuffle. The rows of users
-   with very many are dealt into parts that are summed apart first.
-3. Each held-out row is joined to its own fold's effects, and squared errors
-   are summed per fold, one column per penalty.
-
-For the genre penalty the item and user effects are fixed, so no row is expanded:
-one pass sums every user's effects, one column per fold, and another the held-out
-residuals. Per (fold, genres) their count ``m``, sum ``R`` and sum of squares ``Q``
+   rows, which subtraction cannot give. Users are dealt into blocks, and each block
+   gets its rows and, once each, the fold counts and sums of the films that they rate. So a rating
+   row is shuffled as it is, and neither film arrays nor user sums are stored for
+   every row: only squared errors per fold and penalty leave a block.
+3. Users with very many rows are in no block. Their rows are expanded to the folds in
+   which the user is scored, dealt into parts that are summed apart, and joined to
+   their own fold's effects.
+
+For the genre penalty the item and user effects are fixed. Per (fold, genres) the
+count ``m`` of the held-out residuals, their sum ``R`` and sum of squares ``Q``
 suffice: the squared error of any genre effect ``g`` is ``Q - 2 g R + m g^2``, and the
 penalty grid never touches the rating rows. The training residuals that give ``g`` are
 film sums less user effects times their counts.
@@ -28,6 +28,10 @@ film sums less user effects times their counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +39,9 @@ from cinerate.functions.columns import lambda_grid
 from cinerate.session import materialize
 
 PART_ROWS = 100_000  # a user's rows that are summed together
+BLOCK_ROWS = 1_500_000  # rows of the users that are scored together, in one task's memory
+LEAST_BLOCKS = 16
+USER_GROUPS = 1 << 16
 
 
 def _lit_array(values) -> Column:
@@ -60,7 +67,7 @@ def _dbl(value: float) -> str:
 
 
 def item_fold_arrays(data: DataFrame, mu: list, k: int) -> DataFrame:
-    """Per film: ``m`` and ``c`` arrays over folds (training count and centred sum).
+    """Per film: ``m`` and ``c`` arrays over folds (training count and centred sum), and each fold's own ``n`` and ``s``.
 
     The fold-wise expressions are written as SQL strings over arrays, so the
     plan is built with a handful of calls however large ``k`` is.
@@ -74,22 +81,28 @@ def item_fold_arrays(data: DataFrame, mu: list, k: int) -> DataFrame:
     return (per.selectExpr("item_id", f"array({n_f}) AS _na", f"array({s_f}) AS _sa")
             .selectExpr("item_id", "_na", "_sa", "aggregate(_na, 0L, (a, x) -> a + x) AS _tn",
                         "aggregate(_sa, 0.0D, (a, x) -> a + x) AS _ts")
-            .selectExpr("item_id", "transform(_na, x -> _tn - x) AS m_arr",
+            .selectExpr("item_id", "_na AS n_arr", "_sa AS s_arr", "transform(_na, x -> _tn - x) AS m_arr",
                         f"transform(_sa, (s, i) -> (_ts - s) - (_tn - _na[i]) * array({mus})[i]) AS c_arr"))
 
 
 def _fold_rows(data: DataFrame, items: DataFrame) -> DataFrame:
-    return data.select("user_id", "item_id", "rating", "fold").join(items, "item_id")
+    return data.select("user_id", "item_id", "rating", "fold").join(items.drop("n_arr", "s_arr"), "item_id")
 
 
 def _user_parts(data: DataFrame, part_rows: int) -> DataFrame | None:
-    """``(user_id, parts)`` of users with more than ``part_rows`` rows, or None if there are none."""
-    hot = materialize(data.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > part_rows)
+    """``(user_id, parts)`` of users with more than ``part_rows`` rows, or None if there are none.
+
+    Only users in a group of that many rows are counted one by one.
+    """
+    users = data.select("user_id", F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("users"))
+    large = users.groupBy("users").count().where(F.col("count") > part_rows).select("users")
+    hot = materialize(users.join(F.broadcast(large), "users", "left_semi").groupBy("user_id")
+                      .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > part_rows)
                       .select("user_id", F.ceil(F.col("n") / F.lit(part_rows)).cast("int").alias("parts")), "hot_users")
     return None if hot.isEmpty() else hot
 
 
-def _scored_fold_expand(rows: DataFrame, data: DataFrame, mu_arr: Column, hot: DataFrame | None) -> DataFrame:
+def _scored_fold_expand(rows: DataFrame, data: DataFrame, mu_arr: Column, hot: DataFrame) -> DataFrame:
     """Each rating row once per *other* fold in which its user has a held-out row.
 
     A user effect for fold f is only ever used to score the user's own rows in
@@ -100,14 +113,10 @@ def _scored_fold_expand(rows: DataFrame, data: DataFrame, mu_arr: Column, hot: D
     ``hot`` users are dealt into parts, and each part gets a copy of the fold set.
     """
     user_folds = data.groupBy("user_id").agg(F.collect_set("fold").alias("_fs"))
-    if hot is None:
-        rows, user_folds = (df.withColumn("part", F.lit(0)) for df in (rows, user_folds))
-    else:
-        parts = F.coalesce("parts", F.lit(1))
-        rows = rows.join(hot, "user_id", "left").withColumn(
-            "part", F.pmod(F.xxhash64("item_id", "rating", "fold"), parts).cast("int"))
-        user_folds = user_folds.join(hot, "user_id", "left").withColumn(
-            "part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    rows = rows.join(hot, "user_id").withColumn(
+        "part", F.pmod(F.xxhash64("item_id", "rating", "fold"), F.col("parts")).cast("int"))
+    user_folds = user_folds.join(hot, "user_id").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     return (rows.join(user_folds, ["user_id", "part"])
             .select("user_id", "part", "rating", "fold", "m_arr", "c_arr",
                     F.explode(F.filter("_fs", lambda f: f != F.col("fold"))).alias("f"))
@@ -117,29 +126,88 @@ def _scored_fold_expand(rows: DataFrame, data: DataFrame, mu_arr: Column, hot: D
                     F.element_at(mu_arr, F.col("f")).alias("_mu")))
 
 
-def cv_item_user(data: DataFrame, lambdas: list[float] | None = None, k: int = 25,
-                 part_rows: int = PART_ROWS) -> DataFrame:
-    """Fold RMSE of the item + user model for every penalty: ``(lambda, fold, n_scored, rmse)``.
-
-    ``data`` holds ``user_id, item_id, rating, fold``. For fold f the model is
-    fitted on the other folds and scores the fold's rows whose film and user
-    both occur there.
-    """
-    grid = lambdas if lambdas is not None else lambda_grid()
-    mu = fold_means(data, k)
+def _in_blocks(rows: DataFrame, films: DataFrame, hot: DataFrame | None,
+               sums: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``sums`` of each block of users: of all their rows, and of the ``films`` among these."""
+    if hot is not None:
+        rows = rows.join(hot, "user_id", "left_anti")
+    rows = rows.where("user_id IS NOT NULL AND item_id IS NOT NULL")
+    blocks = max(LEAST_BLOCKS, -(-rows.count() // BLOCK_ROWS))
+    rows = rows.select(F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int").alias("block"),
+                       "user_id", "item_id", "rating", "fold")
+    own_films = (rows.select(F.col("block").alias("of_block"), F.col("item_id").alias("film_id")).distinct()
+                 .join(films.withColumnRenamed("item_id", "film_id"), "film_id"))
+    return rows.groupBy("block").cogroup(own_films.groupBy("of_block")).applyInArrow(sums, schema)
+
+
+def _training_sums(films: pa.Table, mu: list) -> tuple[np.ndarray, np.ndarray]:
+    """Each film's training count and centred sum, one contiguous row per fold."""
+    n, s = (np.ascontiguousarray(films.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+                                 .reshape(-1, len(mu)).T, np.float64) for c in ("n_arr", "s_arr"))
+    m = n.sum(0) - n
+    return m, s.sum(0) - s - m * np.array([[v or 0.0] for v in mu])
+
+
+def _block_rows(rows: pa.Table, films: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """User number, place of the film in ``films``, rating and fold (from 0) of each row with a film."""
+    ids = films.column("film_id").to_numpy()
+    order = np.argsort(ids, kind="stable")
+    items = rows.column("item_id").to_numpy()
+    first, end = (np.searchsorted(ids[order], items, side) for side in ("left", "right"))
+    row = np.repeat(np.arange(len(items)), end - first)
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(end - first) - (end - first), end - first)
+    user = np.unique(rows.column("user_id").to_numpy(), return_inverse=True)[1]
+    row_order = np.argsort(user[row], kind="stable")
+    film = order[first[row] + nth][row_order]
+    row = row[row_order]
+    return user[row], film, rows.column("rating").to_numpy()[row], rows.column("fold").to_numpy()[row] - 1
+
+
+def _fold_errors(mu: list, grid: list[float]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Per fold, the held-out rows scored in a block and their squared errors, one sum per penalty."""
+    k = len(mu)
+
+    def sums(rows: pa.Table, films: pa.Table) -> pa.Table:
+        user, film, rating, fold = _block_rows(rows, films)
+        m, c = _training_sums(films, mu)
+        n_users = int(user.max(initial=-1)) + 1
+        folds, scored, errors = [], [], []
+        for f in range(k):
+            held = np.flatnonzero((fold == f) & (m[f][film] > 0))
+            asked = np.zeros(n_users, bool)
+            asked[user[held]] = True
+            train = np.flatnonzero(asked[user] & (fold != f))
+            known = np.zeros(n_users, bool)
+            known[user[train]] = True
+            held = held[known[user[held]]]
+            if not len(held):
+                continue
+            number = np.cumsum(known) - 1
+            u, i, hu, hi = number[user[train]], film[train], number[user[held]], film[held]
+            n, s = np.bincount(u), np.bincount(u, rating[train] - mu[f])
+            folds.append(f + 1)
+            scored.append(len(held))
+            of_fold = []
+            for lam in grid:
+                b = np.divide(c[f], m[f] + lam, out=np.zeros(len(films)), where=m[f] > 0)
+                b_u = (s - np.bincount(u, b[i])) / (n + lam)
+                of_fold.append(float(np.sum((mu[f] + b[hi] + b_u[hu] - rating[held]) ** 2)))
+            errors.append(of_fold)
+        return pa.table({"fold": pa.array(folds, pa.int32()), "n_scored": pa.array(scored, pa.int64()),
+                         "se": pa.array(errors, pa.list_(pa.float64()))})
+
+    return sums
+
+
+def _hot_user_errors(rows: DataFrame, data: DataFrame, hot: DataFrame, mu: list, grid: list[float]) -> DataFrame:
+    """The same sums for users with very many rows; both tables hold theirs alone."""
     mu_arr = _lit_array(mu)
-    # One row per film, read by both the training expansion and the scoring
-    # join: staged once instead of re-aggregating every rating row per read.
-    items = materialize(item_fold_arrays(data, mu, k), "fold_items")
-    rows = _fold_rows(data, items)
-    hot = _user_parts(data, part_rows)
     ex = _scored_fold_expand(rows, data, mu_arr, hot)
     user_aggs = ["count(1) AS n_u", "sum(rating - _mu) AS s_u"]
     user_aggs += [f"sum(_c / (_m + {_dbl(lam)})) AS B{j}" for j, lam in enumerate(grid)]
     users = ex.groupBy("user_id", "part", F.col("f").alias("fold")).agg(*[F.expr(a) for a in user_aggs])
-    if hot is not None:
-        sums = [c for c in users.columns if c not in ("user_id", "part", "fold")]
-        users = users.groupBy("user_id", "fold").agg(*[F.sum(c).alias(c) for c in sums])
+    sums = [c for c in users.columns if c not in ("user_id", "part", "fold")]
+    users = users.groupBy("user_id", "fold").agg(*[F.sum(c).alias(c) for c in sums])
     held = (rows.withColumns({"_m": F.element_at("m_arr", F.col("fold")),
                               "_c": F.element_at("c_arr", F.col("fold")),
                               "_mu": F.element_at(mu_arr, F.col("fold"))})
@@ -147,9 +215,30 @@ def cv_item_user(data: DataFrame, lambdas: list[float] | None = None, k: int = 2
             .drop("m_arr", "c_arr")
             .join(users, ["user_id", "fold"]))
     # Squared error of mu + b_i(lambda) + b_u(lambda), one sum per penalty.
-    se = [f"sum(pow(_mu + _c / (_m + {_dbl(lam)}) + (s_u - B{j}) / (n_u + {_dbl(lam)}) - rating, 2)) AS SE{j}"
+    se = [f"sum(pow(_mu + _c / (_m + {_dbl(lam)}) + (s_u - B{j}) / (n_u + {_dbl(lam)}) - rating, 2))"
           for j, lam in enumerate(grid)]
-    per_fold = held.groupBy("fold").agg(F.count(F.lit(1)).alias("n_scored"), *[F.expr(e) for e in se])
+    return held.groupBy("fold").agg(F.count(F.lit(1)).alias("n_scored"), F.array(*[F.expr(e) for e in se]).alias("se"))
+
+
+def cv_item_user(data: DataFrame, lambdas: list[float] | None = None, k: int = 25,
+                 part_rows: int = PART_ROWS) -> DataFrame:
+    """Fold RMSE of the item + user model for every penalty: ``(lambda, fold, n_scored, rmse)``.
+
+    ``data`` holds ``user_id, item_id, rating, fold``. For fold f the model is
+    fitted on the other folds and scores the fold's rows whose film and user
+    both occur there.
+    """
+    grid = lambdas if lambdas is not None else lambda_grid()
+    mu = fold_means(data, k)
+    # One row per film, read for blocks and for hot users: staged once.
+    items = materialize(item_fold_arrays(data, mu, k), "fold_items")
+    hot = _user_parts(data, part_rows)
+    sums = _in_blocks(data, items.select("item_id", "n_arr", "s_arr"), hot, _fold_errors(mu, grid), "fold int, n_scored bigint, se array<double>")
+    if hot is not None:
+        theirs = data.join(hot, "user_id", "left_semi")
+        sums = sums.unionByName(_hot_user_errors(_fold_rows(theirs, items), theirs, hot, mu, grid))
+    per_fold = sums.groupBy("fold").agg(F.sum("n_scored").alias("n_scored"),
+                                        *[F.sum(F.get("se", F.lit(j))).alias(f"SE{j}") for j in range(len(grid))])
     spark = data.sparkSession
     all_folds = spark.range(1, k + 1).select(F.col("id").cast("int").alias("fold"))
     per_fold = all_folds.join(per_fold, "fold", "left")
@@ -199,8 +288,49 @@ def user_fold_effects(rows: DataFrame, mu: list, lam: float) -> DataFrame:
             .selectExpr("user_id", f"array({', '.join(effects)}) AS bu_arr"))
 
 
+def _genre_sums(mu: list, lam: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Held-out residuals and user effects of a block per genres and fold of the row, as ``cv_genre`` sums them."""
+    k = len(mu)
+
+    def sums(rows: pa.Table, films: pa.Table) -> pa.Table:
+        user, film, rating, fold = _block_rows(rows, films)
+        m, c = _training_sums(films, mu)
+        b = np.divide(c, m + lam, out=np.zeros(c.shape), where=m > 0)
+        kinds = films.column("genres").combine_chunks().dictionary_encode(null_encoding="encode")
+        group = kinds.indices.to_numpy()[film].astype(np.int64) * k + fold
+        groups, group = np.unique(group, return_inverse=True)
+        e0, effects = np.full(len(user), np.nan), []
+        for f in range(k):
+            train = fold != f
+            n = np.bincount(user, train)
+            residual = np.where(train, rating - (mu[f] or 0.0) - b[f][film], 0.0)
+            b_u = np.divide(np.bincount(user, residual), n + lam, out=np.zeros(len(n)), where=n > 0)
+            effects.append(np.bincount(group, b_u[user], len(groups)))
+            held = np.flatnonzero(~train & (m[f][film] > 0) & (n[user] > 0))
+            e0[held] = rating[held] - (mu[f] or 0.0) - b[f][film[held]] - b_u[user[held]]
+        scored = ~np.isnan(e0)
+        m_g, r_g, q_g = (np.bincount(group[scored], w, len(groups)) for w in (None, e0[scored], e0[scored] ** 2))
+        return pa.table({
+            "genres": kinds.dictionary.take(pa.array(groups // k)).cast(pa.string()),
+            "fold": pa.array(groups % k + 1, pa.int32()), "m": pa.array(m_g, pa.int64()), "R": pa.array(r_g),
+            "Q": pa.array(q_g), "user_sums": pa.array(list(np.array(effects).T), pa.list_(pa.float64()))})
+
+    return sums
+
+
+def _hot_genre_sums(rows: DataFrame, mu: list, lam: float, k: int) -> DataFrame:
+    """The same sums for users with very many rows; ``rows`` hold theirs alone."""
+    users = materialize(user_fold_effects(rows, mu, lam), "fold_users")
+    at = F.col("fold") - 1
+    scored = (F.get("m_arr", at) > 0) & F.get("bu_arr", at).isNotNull()
+    e0 = F.when(scored, F.col("rating") - F.get(_lit_array(mu), at) - F.get("b_arr", at) - F.get("bu_arr", at))
+    return rows.join(users, "user_id").withColumn("e0", e0).groupBy("genres", "fold").agg(
+        F.count("e0").alias("m"), F.sum("e0").alias("R"), F.sum(F.col("e0") * F.col("e0")).alias("Q"),
+        F.array(*[F.expr(f"sum(coalesce(bu_arr[{f}], 0.0D))") for f in range(k)]).alias("user_sums"))
+
+
 def cv_genre(data: DataFrame, genres_by_item: DataFrame, lam: float,
-             lambdas_g: list[float] | None = None, k: int = 25) -> DataFrame:
+             lambdas_g: list[float] | None = None, k: int = 25, part_rows: int = PART_ROWS) -> DataFrame:
     """Fold RMSE with a genre effect for every genre penalty: ``(lambda_g, fold, n_scored, rmse)``.
 
     ``data``: ``user_id, item_id, rating, fold``; ``genres_by_item``:
@@ -213,18 +343,19 @@ def cv_genre(data: DataFrame, genres_by_item: DataFrame, lam: float,
     effect = f"coalesce(try_divide(c, m + {_dbl(lam)}), 0.0D)"
     films = materialize(
         item_fold_arrays(data, mu, k).join(genres_by_item.select("item_id", "genres"), "item_id", "left")
-        .selectExpr("item_id", "genres", "m_arr", "c_arr", f"zip_with(m_arr, c_arr, (m, c) -> {effect}) AS b_arr"),
+        .selectExpr("item_id", "genres", "n_arr", "s_arr", "m_arr", "c_arr", f"zip_with(m_arr, c_arr, (m, c) -> {effect}) AS b_arr"),
         "fold_films")
-    rows = data.select("user_id", "item_id", "rating", "fold").join(films.drop("c_arr"), "item_id")
-    users = materialize(user_fold_effects(rows, mu, lam), "fold_users")
     # Held-out residuals, and the sum of the user effects of every fold, per genres and fold of the row.
-    at = F.col("fold") - 1
-    scored = (F.get("m_arr", at) > 0) & F.get("bu_arr", at).isNotNull()
-    e0 = F.when(scored, F.col("rating") - F.get(_lit_array(mu), at) - F.get("b_arr", at) - F.get("bu_arr", at))
+    hot = _user_parts(data, part_rows)
+    sums = _in_blocks(data, films.select("item_id", "genres", "n_arr", "s_arr"), hot, _genre_sums(mu, lam),
+                      "genres string, fold int, m bigint, R double, Q double, user_sums array<double>")
+    if hot is not None:
+        theirs = _fold_rows(data.join(hot, "user_id", "left_semi"), films.drop("c_arr"))
+        sums = sums.unionByName(_hot_genre_sums(theirs, mu, lam, k))
     held = materialize(
-        rows.join(users, "user_id").withColumn("e0", e0).groupBy("genres", "fold").agg(
-            F.count("e0").alias("m"), F.sum("e0").alias("R"), F.sum(F.col("e0") * F.col("e0")).alias("Q"),
-            F.array(*[F.expr(f"sum(coalesce(bu_arr[{f}], 0.0D))") for f in range(k)]).alias("user_sums")), "fold_genres")
+        sums.groupBy("genres", "fold").agg(
+            *[F.sum(c).alias(c) for c in ("m", "R", "Q")],
+            F.array(*[F.sum(F.get("user_sums", F.lit(f))) for f in range(k)]).alias("user_sums")), "fold_genres")
     # The training residuals of a fold are those of all other folds' rows.
     of_users = (held.select("genres", F.col("fold").alias("own"), F.posexplode("user_sums").alias("at", "effects"))
                 .where(F.col("at") + 1 != F.col("own"))

@@ -102,9 +102,10 @@ def _rank_in_stratum(df: DataFrame, seed: int, key_cols, n_rows: int) -> DataFra
     keyed = _bucketed(df, seed, key_cols, _hash_buckets(n_rows))
     offsets = _bucket_offsets(keyed).select("stratum", "_b", "_off")
     w = Window.partitionBy("stratum", "_b").orderBy(*_order_in_bucket(key_cols))
-    return (keyed.join(F.broadcast(offsets), ["stratum", "_b"])
-            .withColumn("_rank", F.col("_off") + F.row_number().over(w))
-            .drop("_h", "_b", "_off"))
+    return (keyed.withColumn("_nth", F.row_number().over(w)).drop("_h")
+            .join(F.broadcast(offsets), ["stratum", "_b"])
+            .withColumn("_rank", F.col("_off") + F.col("_nth"))
+            .drop("_b", "_off", "_nth"))
 
 
 def stratified_holdout(df: DataFrame, p: float = 0.1, seed: int = 1,

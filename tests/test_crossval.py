@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,25 @@ def test_rows_of_hot_users_are_summed_in_parts(spark, data):
         assert (r["n_scored"], r["rmse"]) == (expected["n_scored"], pytest.approx(expected["rmse"], abs=1e-12))
 
 
+def test_genre_sums_of_hot_users_are_the_same(spark, data, genres):
+    whole = {(r["lambda_g"], r["fold"]): r for r in CV.cv_genre(data, genres, 5.0, [0.0, 2.0], K).collect()}
+    for r in CV.cv_genre(data, genres, 5.0, [0.0, 2.0], K, part_rows=7).collect():
+        expected = whole[r["lambda_g"], r["fold"]]
+        assert (r["n_scored"], r["rmse"]) == (expected["n_scored"], pytest.approx(expected["rmse"], abs=1e-9))
+
+
+def _shuffled_columns(spark, df):
+    """The columns of every exchange in the plan of ``df``."""
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+
+
+def test_rating_rows_are_shuffled_without_film_arrays(spark, data, genres):
+    shuffled = _shuffled_columns(spark, CV.cv_item_user(data, GRID, K))
+    assert any("user_id" in columns for columns in shuffled)
+    assert not [columns for columns in shuffled if "user_id" in columns and ("_arr" in columns or "B0" in columns)]
+
+
 def _naive_genre(data, genres, lam, lam_g, fold):
     rows = data.join(genres, "item_id", "left")
     train = rows.where(F.col("fold") != fold)
