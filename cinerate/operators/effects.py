@@ -11,10 +11,9 @@ Effects are fitted once each, in order, each on the residual of those before:
 * ``f`` a LOESS curve through the weekly mean residual.
 
 Each effect is a ``groupBy`` with partial aggregation. Joining rows to the item
-effects meets one hot film that may hold a large share of all rows: the item
-table has one row per film, so Spark broadcasts it when its measured size is
-under the broadcast threshold, and adaptive execution splits the hot partition
-of a sort-merge join otherwise. Predictions are never clipped; any missing
+effects meets one hot film that may hold a large share of all rows. Its rows are
+dealt into parts of bounded size, so that no task sorts or sums all of them.
+Predictions are never clipped; any missing
 effect makes the prediction NULL.
 """
 
@@ -28,6 +27,9 @@ from pyspark.sql import functions as F
 from cinerate.functions.columns import nearest_sunday_seconds, weeks_between
 
 
+PART_ROWS = 200_000  # a film's rows that meet its effects together
+
+
 @dataclass
 class TrainStats:
     """Constants every model starts from."""
@@ -53,13 +55,27 @@ def item_effects(train: DataFrame, mu: float, lam: float = 0.0, key: str = "item
             .select(key, "n", (F.col("_s") / (F.col("n") + F.lit(float(lam)))).alias(name)))
 
 
+def join_films(rows: DataFrame, films: DataFrame, how: str = "inner", part_rows: int = PART_ROWS) -> DataFrame:
+    """Join rows (user_id, item_id, ...) to ``films``, which have one row per film and ``n``, its number of rows.
+
+    The rows of a film with more than ``part_rows`` are dealt by user into parts, each with
+    a copy of the film. ``n`` is not in the result.
+    """
+    parts = F.ceil(F.col("n") / F.lit(part_rows)).cast("int")
+    hot = films.where(F.col("n") > part_rows).select("item_id", parts.alias("parts"))
+    dealt = rows.join(F.broadcast(hot), "item_id", "left").withColumn(
+        "part", F.coalesce(F.pmod(F.xxhash64("user_id"), F.col("parts")).cast("int"), F.lit(0))).drop("parts")
+    copies = films.withColumn("part", F.explode(F.sequence(F.lit(0), F.greatest(parts, F.lit(1)) - 1))).drop("n")
+    return dealt.join(copies, ["item_id", "part"], how).drop("part")
+
+
 def user_effects(train: DataFrame, items: DataFrame | None, mu: float, lam: float = 0.0,
                  key: str = "user_id", name: str = "b_u") -> DataFrame:
     """``(key, n, name)``: shrunken mean residual after the item effect (if any)."""
     rows = train
     resid = F.col("rating") - F.lit(mu)
     if items is not None:
-        rows = train.join(items.select("item_id", "b_i"), "item_id")
+        rows = join_films(train, items.select("item_id", "n", "b_i"))
         resid = resid - F.col("b_i")
     return (rows.groupBy(key)
             .agg(F.count(F.lit(1)).alias("n"), F.sum(resid).alias("_s"))
@@ -71,7 +87,7 @@ def with_effects(df: DataFrame, items: DataFrame | None, users: DataFrame | None
     """Attach ``b_i`` and ``b_u`` to rows by item and user."""
     out = df
     if items is not None:
-        out = out.join(items.select("item_id", "b_i"), "item_id", how)
+        out = join_films(out, items.select("item_id", "n", "b_i"), how)
     if users is not None:
         out = out.join(users.select("user_id", "b_u"), "user_id", how)
     return out
@@ -93,8 +109,8 @@ def with_genre_residuals(train: DataFrame, items: DataFrame, users: DataFrame,
     Genres join the item effects first (one row per item), so that rating rows meet
     one table by item and the hot item's partition can be split there.
     """
-    films = items.select("item_id", "b_i").join(genres_by_item, "item_id", "left")
-    return with_effects(train.join(films, "item_id"), None, users, "inner")
+    films = items.select("item_id", "n", "b_i").join(genres_by_item, "item_id", "left")
+    return with_effects(join_films(train, films), None, users, "inner")
 
 
 def genre_effects(train: DataFrame, items: DataFrame, users: DataFrame, genres_by_item: DataFrame, mu: float,
