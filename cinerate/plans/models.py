@@ -177,20 +177,18 @@ def effect_shrinkage_path(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_effect_path(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's effect across the penalty grid, after the film effect at the same penalty.
 
-    One residual column per penalty is summed per user in a single aggregation
-    (map-side combined), so rating rows are never multiplied by the grid; the
-    per-user sums are unpivoted only at the end.
+    Rows come together by user with their film's count and sum alone. The residuals of
+    all penalties are summed there, so neither rows nor sums are shuffled once per penalty.
     """
     train = _train(spark, base_dir)
     mu = E.train_stats(train).mu
     grid = lambda_grid()
-    films = train.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_i"),
-                                         F.sum(F.col("rating") - F.lit(mu)).alias("s_i"))
-    resid = [(F.col("rating") - F.lit(mu) - F.col("s_i") / (F.col("n_i") + F.lit(lam))).alias(f"_r{k}")
-             for k, lam in enumerate(grid)]
-    rows = train.select("item_id", "user_id", "rating").join(films, "item_id").select("user_id", *resid)
-    sums = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_u"),
-                                       *[F.sum(f"_r{k}").alias(f"_s{k}") for k in range(len(grid))])
+    films = train.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating") - F.lit(mu)).alias("s_i"))
+    rows = (E.join_films(train.select("item_id", "user_id", "rating"), films.withColumn("n_i", F.col("n")))
+            .select("user_id", "rating", "n_i", "s_i").repartition("user_id"))
+    sums = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_u"), *[
+        F.sum(F.col("rating") - F.lit(mu) - F.col("s_i") / (F.col("n_i") + F.lit(lam))).alias(f"_s{k}")
+        for k, lam in enumerate(grid)])
     pairs = F.array(*[F.struct(F.lit(lam).alias("lambda"), F.col(f"_s{k}").alias("s"))
                       for k, lam in enumerate(grid)])
     out = (sums.select("user_id", "n_u", F.explode(pairs).alias("p"))
