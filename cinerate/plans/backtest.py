@@ -71,33 +71,42 @@ def monthly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return backtest_months(P.valid_ratings(T.read_ratings(spark, base_dir)))
 
 
-def known_before(ratings: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """What was known of each key just before every second in which it was rated.
+def known_before(ratings: DataFrame) -> DataFrame:
+    """Every row with what was known of its user, its film and all films in earlier seconds.
 
-    Returns the keys, epoch_s, ``<name>_n`` and ``<name>_sum`` (number and sum of the
-    ratings in earlier seconds) and ``<name>_last`` (the latest of these seconds). Ratings
-    are summed per second, then per day, so a window holds the seconds of one day or the
-    days of one key, however often a film is rated.
+    Adds ``<name>_n`` and ``<name>_sum`` (number and sum of the earlier ratings) for user,
+    item and overall, and ``user_last`` (the latest earlier second of the user). Rows are
+    shuffled twice: by user, and by day. A day also gets one row per film with the sums of
+    the days before, so no task sees all rows of a film, however often it is rated.
     """
+    def earlier(*keys: str):
+        return Window.partitionBy(*keys).orderBy("epoch_s").rangeBetween(Window.unboundedPreceding, -1)
+
+    of_user = earlier("user_id")
+    rows = ratings.select("*", F.count("*").over(of_user).alias("user_n"), F.sum("rating").over(of_user).alias("user_sum"),
+                          F.max("epoch_s").over(of_user).alias("user_last"))
     day = F.floor(F.col("epoch_s") / 86_400).alias("day")
-    seconds = ratings.groupBy(*keys, day, "epoch_s").agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
-    days = seconds.groupBy(*keys, "day").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.max("epoch_s").alias("last"))
-
-    def earlier(column: str, order: str, within: list[str], combine=F.sum):
-        frame = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return combine(column).over(frame)
-
-    before = days.select(*keys, "day", earlier("n", "day", keys).alias("day_n"), earlier("s", "day", keys).alias("day_s"),
-                         earlier("last", "day", keys, F.max).alias("day_last"))
-    of_day = [*keys, "day"]
-    none = F.lit(0)
-    return (seconds.select(*of_day, "epoch_s", earlier("n", "epoch_s", of_day).alias("n"),
-                           earlier("s", "epoch_s", of_day).alias("s"),
-                           earlier("epoch_s", "epoch_s", of_day, F.max).alias("last"))
-            .join(before, of_day)
-            .select(*keys, "epoch_s", (F.coalesce("n", none) + F.coalesce("day_n", none)).alias(f"{name}_n"),
-                    (F.coalesce("s", none) + F.coalesce("day_s", none)).alias(f"{name}_sum"),
-                    F.coalesce("last", "day_last").alias(f"{name}_last")))
+    sums = [F.count("*").alias("n"), F.sum("rating").alias("s")]
+    film_days = ratings.groupBy("item_id", day).agg(*sums)
+    days_before = Window.partitionBy("item_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    past = (film_days.select("item_id", "day", F.sum("n").over(days_before).alias("n"), F.sum("s").over(days_before).alias("s"))
+            .where("n IS NOT NULL").withColumn("epoch_s", F.col("day") * 86_400 - 1))
+    # one row per day of the validity period, some thousands at most
+    all_before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    past_days = ratings.groupBy(day).agg(*sums).select(
+        "day", *[F.coalesce(F.sum(c).over(all_before), F.lit(0)).alias(f"day_{c}") for c in ("n", "s")])
+
+    both = (rows.select("*", day).unionByName(past, allowMissingColumns=True)
+            .repartition("day"))
+    n, s, own = F.coalesce("n", F.lit(1)), F.coalesce("s", "rating"), F.col("n").isNull()
+    of_film, of_day = earlier("day", "item_id"), earlier("day")
+    return (both.select("*", F.sum(n).over(of_film).alias("item_n"), F.sum(s).over(of_film).alias("item_sum"))
+            .where(own).drop("n", "s")
+            .select("*", F.count("*").over(of_day).alias("own_n"), F.sum("rating").over(of_day).alias("own_s"))
+            .join(F.broadcast(past_days), "day")
+            .select(*rows.columns, F.coalesce("item_n", F.lit(0)).alias("item_n"), "item_sum",
+                    (F.col("own_n") + F.col("day_n")).alias("overall_n"),
+                    (F.coalesce("own_s", F.lit(0)) + F.col("day_s")).alias("overall_sum")))
 
 
 def rating_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,10 +116,7 @@ def rating_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
     ratings, and the seconds since the user's last one. Means and gaps are NULL at first.
     """
     prepare_session(spark)
-    ratings = P.valid_ratings(T.read_ratings(spark, base_dir))
-    rows = ratings
-    for keys, name in ((["user_id"], "user"), (["item_id"], "item"), ([], "overall")):
-        rows = rows.join(known_before(ratings, keys, name), [*keys, "epoch_s"])
+    rows = known_before(P.valid_ratings(T.read_ratings(spark, base_dir)))
 
     def mean(name: str):
         return F.try_divide(f"{name}_sum", f"{name}_n").alias(f"{name}_avg")
