@@ -7,7 +7,8 @@ tables, and each table leaves out other bits of it: wherever the differing bit i
 table doesn't see it. The codes are centred, so that vectors with a strong common
 direction differ in more bits than their cosine suggests; equal substrings alone
 would miss many of their links. The fewer rows there are, the more bits a table
-leaves out, and the fewer tables are needed.
+leaves out, and the fewer tables are needed. Other pairs that meet there don't count,
+so the number of rows changes the work but never which pairs are linked.
 
 A pair counts only in the first table where it meets, so nothing has to be removed
 later. Tables report how many
@@ -55,6 +56,12 @@ def table_masks(bits: int, left_out: int) -> list[tuple[int, int]]:
     return masks
 
 
+def one_bit_apart(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which rows of two code arrays have a substring that differs in one bit at most."""
+    other = left ^ right
+    return np.any(other & (other - (other != 0)) == 0, axis=1)
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of equal length as rows of unit length."""
     if isinstance(column, pa.ChunkedArray):
@@ -184,6 +191,8 @@ def _links_of_classes(rows: DataFrame, least_cosine: float, rotations: int) -> D
             left, right = _near_pairs(_matrix(table.column("embedding")), starts, least_cosine)
             keep = (low[left] == high[left]) | (own[left] != own[right])
             left, right = left[keep], right[keep]
+            keep = one_bit_apart(parts[left], parts[right])
+            left, right = left[keep], right[keep]
             for earlier, (part, mask) in enumerate(zip(part_of, kept, strict=True)):  # pairs that met there count there
                 keep = (bucket[left] >> PART_BITS <= earlier) | ((parts[left, part] ^ parts[right, part]) & mask != 0)
                 left, right = left[keep], right[keep]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cinerate.llm import near_vectors
 from cinerate.llm.near_vectors import link_vectors, table_masks
 from cinerate.llm.quality import fit_discriminant, fit_quality, score_quality
 from cinerate.llm.toxicity import drop_toxic, fit_toxicity, fit_weights, score_toxicity
@@ -187,3 +188,17 @@ def test_quality_of_held_out_texts(spark):
     score = {r.doc_id: r.score for r in score_quality(docs, fit_quality(docs, labels)).collect()}
     assert all(0 <= s <= 1 for s in score.values()) and len(score) == len(rows) + 2
     assert np.mean([(score[i] >= 0.7) == bool(good) for i, _, good in rows if i % 7 == 0]) > 0.95
+
+
+def test_links_do_not_depend_on_the_number_of_bits_left_out(spark, monkeypatch):
+    # made-up vectors in pairs whose cosine lies about the limit, so that one rotation misses some links
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((1500, 48))
+    x = np.vstack([x, x + 0.3 * rng.standard_normal(x.shape)])
+    vectors = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id bigint, embedding array<double>")
+    found = []
+    for left_out in (8, 2):
+        monkeypatch.setattr(near_vectors, "bits_left_out", lambda rows, n=left_out: n)
+        found.append(sorted(map(tuple, link_vectors(vectors, rotations=1).collect())))
+    assert found[0] == found[1]
+    assert any(links for _, links, _ in found[0])
