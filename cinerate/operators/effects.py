@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cinerate.functions.columns import nearest_sunday_seconds, weeks_between
 
 
-PART_ROWS = 200_000  # a film's rows that meet its effects together
+PART_ROWS = 500_000  # a film's rows that meet its effects together
 
 
 @dataclass
@@ -55,18 +55,21 @@ def item_effects(train: DataFrame, mu: float, lam: float = 0.0, key: str = "item
             .select(key, "n", (F.col("_s") / (F.col("n") + F.lit(float(lam)))).alias(name)))
 
 
-def join_films(rows: DataFrame, films: DataFrame, how: str = "inner", part_rows: int = PART_ROWS) -> DataFrame:
+def join_films(rows: DataFrame, films: DataFrame, how: str = "inner", part_rows: int = PART_ROWS,
+               sizes: DataFrame | None = None) -> DataFrame:
     """Join rows (user_id, item_id, ...) to ``films``, which have one row per film and ``n``, its number of rows.
 
     The rows of a film with more than ``part_rows`` are dealt by user into parts, each with
-    a copy of the film. ``n`` is not in the result.
+    a copy of the film. ``sizes`` can give item_id and ``n`` more cheaply than ``films``.
+    ``n`` is not in the result.
     """
     parts = F.ceil(F.col("n") / F.lit(part_rows)).cast("int")
-    hot = films.where(F.col("n") > part_rows).select("item_id", parts.alias("parts"))
-    dealt = rows.join(F.broadcast(hot), "item_id", "left").withColumn(
-        "part", F.coalesce(F.pmod(F.xxhash64("user_id"), F.col("parts")).cast("int"), F.lit(0))).drop("parts")
+    large = (films if sizes is None else sizes).where((F.col("n") > part_rows) & F.col("item_id").isNotNull())
+    hot = large.agg(F.map_from_entries(F.collect_set(F.struct("item_id", parts.alias("parts"))))).scalar()
+    part = F.pmod(F.xxhash64("user_id"), F.try_element_at(hot, F.col("item_id"))).cast("int")
     copies = films.withColumn("part", F.explode(F.sequence(F.lit(0), F.greatest(parts, F.lit(1)) - 1))).drop("n")
-    return dealt.join(copies, ["item_id", "part"], how).drop("part")
+    return (rows.withColumn("part", F.coalesce(part, F.lit(0)))
+            .join(copies, ["item_id", "part"], how).drop("part"))
 
 
 def user_effects(train: DataFrame, items: DataFrame | None, mu: float, lam: float = 0.0,
@@ -110,7 +113,7 @@ def with_genre_residuals(train: DataFrame, items: DataFrame, users: DataFrame,
     one table by item and the hot item's partition can be split there.
     """
     films = items.select("item_id", "n", "b_i").join(genres_by_item, "item_id", "left")
-    return with_effects(join_films(train, films), None, users, "inner")
+    return with_effects(join_films(train, films, sizes=items), None, users, "inner")
 
 
 def genre_effects(train: DataFrame, items: DataFrame, users: DataFrame, genres_by_item: DataFrame, mu: float,
