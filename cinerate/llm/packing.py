@@ -189,8 +189,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
         f"doc_id {id_type}, piece int, length bigint, task bigint, number bigint, {content}"), "packing-pieces")
 
     by_task = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
-    before = by_task.select("task", "length", (F.sum("n").over(
-        Window.partitionBy("length").orderBy("task")) - F.col("n")).alias("before"))
+    # as a table of known size, it is broadcast unless it is large itself, and the ids stay where they are
+    before = materialize(by_task.select("task", "length", (F.sum("n").over(
+        Window.partitionBy("length").orderBy("task")) - F.col("n")).alias("before")), "packing-counts")
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     runs = np.array(sorted(best_fit_runs(counts, capacity)), np.int64).reshape(-1, 5)
     plan = spark.sparkContext.broadcast(runs)
