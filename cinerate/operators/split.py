@@ -92,20 +92,24 @@ def _order_in_bucket(key_cols):
     return [F.col("_h").asc()] + [F.col(c).asc_nulls_first() for c in key_cols]
 
 
-def _rank_in_stratum(df: DataFrame, seed: int, key_cols, n_rows: int) -> DataFrame:
+def _rank_in_stratum(df: DataFrame, stratum: Column, seed: int, key_cols, n_rows: int) -> DataFrame:
     """Add ``_rank``: 1-based position of the row in its stratum, by seeded hash.
 
     Rows are numbered inside (stratum, hash-prefix bucket) groups, which are
     small and balanced because the hash is uniform, and shifted by the sizes of
-    the earlier buckets. No single task sees a whole stratum.
+    the earlier buckets. No single task sees a whole stratum. Stratum and hash
+    follow from the row, so they are computed after the shuffle, not sent along.
     """
-    keyed = _bucketed(df, seed, key_cols, _hash_buckets(n_rows))
-    offsets = _bucket_offsets(keyed).select("stratum", "_b", "_off")
+    bits = _hash_buckets(n_rows)
+    bucket = F.shiftrightunsigned(row_hash(seed, *key_cols), 64 - bits)
+    offsets = _bucket_offsets(df.select(stratum.alias("stratum"), bucket.alias("_b"))).select("stratum", "_b", "_off")
+    keyed = df.repartition(stratum, bucket).withColumns(
+        {"stratum": stratum, "_b": bucket, "_h": row_hash(seed, *key_cols)})
     w = Window.partitionBy("stratum", "_b").orderBy(*_order_in_bucket(key_cols))
     return (keyed.withColumn("_nth", F.row_number().over(w)).drop("_h")
             .join(F.broadcast(offsets), ["stratum", "_b"])
             .withColumn("_rank", F.col("_off") + F.col("_nth"))
-            .drop("_b", "_off", "_nth"))
+            .drop("_b", "_off", "_nth", "stratum"))
 
 
 def stratified_holdout(df: DataFrame, p: float = 0.1, seed: int = 1,
@@ -170,10 +174,8 @@ def assign_folds(df: DataFrame, k: int = 25, seed: int = 342, value_col: str = "
     Rows are dealt round-robin in seeded-hash order within their stratum.
     """
     breaks, n_rows = _breaks_and_count(df, value_col)
-    strata = df.withColumn("stratum", stratum_of(F.col(value_col), breaks))
-    ranked = _rank_in_stratum(strata, seed, key_cols, n_rows)
-    return (ranked.withColumn("fold", ((F.col("_rank") - 1) % k + 1).cast("int"))
-            .drop("_rank", "stratum"))
+    ranked = _rank_in_stratum(df, stratum_of(F.col(value_col), breaks), seed, key_cols, n_rows)
+    return ranked.withColumn("fold", ((F.col("_rank") - 1) % k + 1).cast("int")).drop("_rank")
 
 
 def fold_layout(folds: DataFrame, k: int = 25) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +114,10 @@ def test_bootstrap_draws_sum_to_points(spark):
 def test_sample_exact_size(spark, ratings):
     assert S.sample_exact(ratings, 100, 123).count() == 100
     assert S.sample_exact(ratings.limit(20), 100, 123).count() == 20
+
+
+def test_folds_are_dealt_without_shuffling_hashes(spark):
+    rows = spark.range(50).selectExpr("id AS user_id", "id % 7 AS item_id", "(id % 10 + 1) / 2D AS rating", "id AS epoch_s")
+    plan = spark._jvm.PythonSQLUtils.explainString(S.assign_folds(rows, 5)._jdf.queryExecution(), "formatted")
+    shuffled = [columns for columns in re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", plan) if "user_id" in columns]
+    assert len(shuffled) == 1 and "_h#" not in shuffled[0]
