@@ -28,7 +28,8 @@ film sums less user effects times their counts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,7 @@ PART_ROWS = 100_000  # a user's rows that are summed together
 BLOCK_ROWS = 1_500_000  # rows of the users that are scored together, in one task's memory
 LEAST_BLOCKS = 16
 USER_GROUPS = 1 << 16
+UNPACKED_AT_ONCE = 10_000
 
 
 def _lit_array(values) -> Column:
@@ -126,6 +128,36 @@ def _scored_fold_expand(rows: DataFrame, data: DataFrame, mu_arr: Column, hot: D
                     F.element_at(mu_arr, F.col("f")).alias("_mu")))
 
 
+def _packed(films: DataFrame) -> DataFrame:
+    """``films`` with ``n_arr`` and ``s_arr`` compressed into one column ``folds``.
+
+    Every block gets a copy of the films that its users rate, so their size decides how much is shuffled.
+    """
+    others = [f for f in films.schema.fields if f.name not in ("n_arr", "s_arr")]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                numbers = np.hstack([batch.column(c).flatten().to_numpy(zero_copy_only=False)
+                                     .reshape(batch.num_rows, -1).astype(np.float64) for c in ("n_arr", "s_arr")])
+                # most bytes of small counts and sums are zero: put side by side, they take no room
+                planes = numbers.view(np.uint8).reshape(batch.num_rows, -1, 8).transpose(0, 2, 1)
+                yield pa.record_batch({f.name: batch.column(f.name) for f in others}
+                                      | {"folds": pa.array([zlib.compress(film.tobytes()) for film in planes], pa.binary())})
+
+    return films.mapInArrow(pack, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in others) + ", folds binary")
+
+
+def _unpacked(folds: pa.ChunkedArray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Count and rating sum of each film in every fold, one contiguous row per fold."""
+    numbers = np.empty((2 * k, len(folds)))
+    for start in range(0, len(folds), UNPACKED_AT_ONCE):
+        films = folds.slice(start, UNPACKED_AT_ONCE).to_pylist()
+        planes = np.frombuffer(b"".join(map(zlib.decompress, films)), np.uint8).reshape(len(films), 8, 2 * k)
+        numbers[:, start:start + len(films)] = np.ascontiguousarray(planes.transpose(2, 0, 1)).view(np.float64)[:, :, 0]
+    return numbers[:k], numbers[k:]
+
+
 def _in_blocks(rows: DataFrame, films: DataFrame, hot: DataFrame | None,
                sums: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
     """``sums`` of each block of users: of all their rows, and of the ``films`` among these."""
@@ -136,14 +168,13 @@ def _in_blocks(rows: DataFrame, films: DataFrame, hot: DataFrame | None,
     rows = rows.select(F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int").alias("block"),
                        "user_id", "item_id", "rating", "fold")
     own_films = (rows.select(F.col("block").alias("of_block"), F.col("item_id").alias("film_id")).distinct()
-                 .join(films.withColumnRenamed("item_id", "film_id"), "film_id"))
+                 .join(_packed(films).withColumnRenamed("item_id", "film_id"), "film_id"))
     return rows.groupBy("block").cogroup(own_films.groupBy("of_block")).applyInArrow(sums, schema)
 
 
 def _training_sums(films: pa.Table, mu: list) -> tuple[np.ndarray, np.ndarray]:
     """Each film's training count and centred sum, one contiguous row per fold."""
-    n, s = (np.ascontiguousarray(films.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False)
-                                 .reshape(-1, len(mu)).T, np.float64) for c in ("n_arr", "s_arr"))
+    n, s = _unpacked(films.column("folds"), len(mu))
     m = n.sum(0) - n
     return m, s.sum(0) - s - m * np.array([[v or 0.0] for v in mu])
 
@@ -289,31 +320,34 @@ def user_fold_effects(rows: DataFrame, mu: list, lam: float) -> DataFrame:
 
 
 def _genre_sums(mu: list, lam: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Held-out residuals and user effects of a block per genres and fold of the row, as ``cv_genre`` sums them."""
+    """Held-out residuals and training rows' user effects of a block per genres and fold, as ``cv_genre`` sums them."""
     k = len(mu)
 
     def sums(rows: pa.Table, films: pa.Table) -> pa.Table:
         user, film, rating, fold = _block_rows(rows, films)
         m, c = _training_sums(films, mu)
-        b = np.divide(c, m + lam, out=np.zeros(c.shape), where=m > 0)
         kinds = films.column("genres").combine_chunks().dictionary_encode(null_encoding="encode")
-        group = kinds.indices.to_numpy()[film].astype(np.int64) * k + fold
-        groups, group = np.unique(group, return_inverse=True)
-        e0, effects = np.full(len(user), np.nan), []
+        present, kind = np.unique(kinds.indices.to_numpy()[film], return_inverse=True)
+        size, of_folds = len(present), []
+        n_rows = np.bincount(kind * k + fold, minlength=size * k).reshape(size, k)
+        untrained = []  # genres without a training row have no effects, not zero
         for f in range(k):
             train = fold != f
+            b = np.divide(c[f], m[f] + lam, out=np.zeros(len(films)), where=m[f] > 0)[film]
             n = np.bincount(user, train)
-            residual = np.where(train, rating - (mu[f] or 0.0) - b[f][film], 0.0)
+            residual = np.where(train, rating - (mu[f] or 0.0) - b, 0.0)
             b_u = np.divide(np.bincount(user, residual), n + lam, out=np.zeros(len(n)), where=n > 0)
-            effects.append(np.bincount(group, b_u[user], len(groups)))
+            effects = np.bincount(kind, np.where(train, b_u[user], 0.0), size)
+            untrained.append(n_rows.sum(1) == n_rows[:, f])
             held = np.flatnonzero(~train & (m[f][film] > 0) & (n[user] > 0))
-            e0[held] = rating[held] - (mu[f] or 0.0) - b[f][film[held]] - b_u[user[held]]
-        scored = ~np.isnan(e0)
-        m_g, r_g, q_g = (np.bincount(group[scored], w, len(groups)) for w in (None, e0[scored], e0[scored] ** 2))
+            e0 = rating[held] - (mu[f] or 0.0) - b[held] - b_u[user[held]]
+            of_folds.append([np.bincount(kind[held], w, size) for w in (None, e0, e0 ** 2)] + [effects])
+        m_g, r_g, q_g, effects = (np.concatenate(column) for column in zip(*of_folds, strict=True))
         return pa.table({
-            "genres": kinds.dictionary.take(pa.array(groups // k)).cast(pa.string()),
-            "fold": pa.array(groups % k + 1, pa.int32()), "m": pa.array(m_g, pa.int64()), "R": pa.array(r_g),
-            "Q": pa.array(q_g), "user_sums": pa.array(list(np.array(effects).T), pa.list_(pa.float64()))})
+            "genres": kinds.dictionary.take(pa.array(np.tile(present, k))).cast(pa.string()),
+            "fold": pa.array(np.repeat(np.arange(1, k + 1), size), pa.int32()), "m": pa.array(m_g, pa.int64()),
+            "R": pa.array(r_g, pa.float64()), "Q": pa.array(q_g, pa.float64()),
+            "effects": pa.array(effects, pa.float64(), mask=np.concatenate(untrained))})
 
     return sums
 
@@ -324,9 +358,14 @@ def _hot_genre_sums(rows: DataFrame, mu: list, lam: float, k: int) -> DataFrame:
     at = F.col("fold") - 1
     scored = (F.get("m_arr", at) > 0) & F.get("bu_arr", at).isNotNull()
     e0 = F.when(scored, F.col("rating") - F.get(_lit_array(mu), at) - F.get("b_arr", at) - F.get("bu_arr", at))
-    return rows.join(users, "user_id").withColumn("e0", e0).groupBy("genres", "fold").agg(
+    sums = rows.join(users, "user_id").withColumn("e0", e0).groupBy("genres", "fold").agg(
         F.count("e0").alias("m"), F.sum("e0").alias("R"), F.sum(F.col("e0") * F.col("e0")).alias("Q"),
         F.array(*[F.expr(f"sum(coalesce(bu_arr[{f}], 0.0D))") for f in range(k)]).alias("user_sums"))
+    # a row is held out in its own fold and trains all others
+    own = F.col("fold") == F.col("at") + 1
+    return sums.select("*", F.posexplode("user_sums").alias("at", "effects")).select(
+        "genres", (F.col("at") + 1).alias("fold"), F.when(own, F.col("m")).otherwise(0).alias("m"),
+        F.when(own, F.col("R")).alias("R"), F.when(own, F.col("Q")).alias("Q"), F.when(~own, F.col("effects")).alias("effects"))
 
 
 def cv_genre(data: DataFrame, genres_by_item: DataFrame, lam: float,
@@ -345,30 +384,22 @@ def cv_genre(data: DataFrame, genres_by_item: DataFrame, lam: float,
         item_fold_arrays(data, mu, k).join(genres_by_item.select("item_id", "genres"), "item_id", "left")
         .selectExpr("item_id", "genres", "n_arr", "s_arr", "m_arr", "c_arr", f"zip_with(m_arr, c_arr, (m, c) -> {effect}) AS b_arr"),
         "fold_films")
-    # Held-out residuals, and the sum of the user effects of every fold, per genres and fold of the row.
+    # Held-out residuals, and the sum of the training rows' user effects, per genres and fold.
     hot = _user_parts(data, part_rows)
     sums = _in_blocks(data, films.select("item_id", "genres", "n_arr", "s_arr"), hot, _genre_sums(mu, lam),
-                      "genres string, fold int, m bigint, R double, Q double, user_sums array<double>")
+                      "genres string, fold int, m bigint, R double, Q double, effects double")
     if hot is not None:
         theirs = _fold_rows(data.join(hot, "user_id", "left_semi"), films.drop("c_arr"))
         sums = sums.unionByName(_hot_genre_sums(theirs, mu, lam, k))
-    held = materialize(
-        sums.groupBy("genres", "fold").agg(
-            *[F.sum(c).alias(c) for c in ("m", "R", "Q")],
-            F.array(*[F.sum(F.get("user_sums", F.lit(f))) for f in range(k)]).alias("user_sums")), "fold_genres")
-    # The training residuals of a fold are those of all other folds' rows.
-    of_users = (held.select("genres", F.col("fold").alias("own"), F.posexplode("user_sums").alias("at", "effects"))
-                .where(F.col("at") + 1 != F.col("own"))
-                .groupBy("genres", (F.col("at") + 1).alias("fold")).agg(F.sum("effects").alias("effects")))
+    held = (sums.groupBy("genres", "fold").agg(*[F.sum(c).alias(c) for c in ("m", "R", "Q", "effects")])
+            .where((F.col("m") > 0) & F.col("effects").isNotNull()))
+    # The training residuals of a fold are those of its films less the user effects.
     of_films = (films.selectExpr("genres", "posexplode(arrays_zip(m_arr, c_arr, b_arr)) AS (at, z)")
                 .groupBy("genres", (F.col("at") + 1).alias("fold"))
                 .agg(F.sum("z.m_arr").alias("n_g"), F.sum(F.expr("z.c_arr - z.m_arr * z.b_arr")).alias("residuals")))
 
-    def same(a: str, b: str) -> Column:
-        return F.col(f"{a}.genres").eqNullSafe(F.col(f"{b}.genres")) & (F.col(f"{a}.fold") == F.col(f"{b}.fold"))
-
-    joined = (held.where(F.col("m") > 0).alias("held").join(of_films.where(F.col("n_g") > 0).alias("films"), same("held", "films"))
-              .join(of_users.alias("users"), same("held", "users"))
+    same = F.col("held.genres").eqNullSafe(F.col("films.genres")) & (F.col("held.fold") == F.col("films.fold"))
+    joined = (held.alias("held").join(of_films.where(F.col("n_g") > 0).alias("films"), same)
               .select("held.fold", "m", "R", "Q", "n_g", (F.col("residuals") - F.col("effects")).alias("r_g")))
     with_grid = joined.withColumn("lambda_g", F.explode(F.array(*[F.lit(float(v)) for v in grid])))
     g = (F.col("r_g") / F.col("n_g")) / (F.col("n_g") + F.col("lambda_g"))

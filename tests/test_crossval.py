@@ -124,3 +124,18 @@ def test_best_parameter_ties_go_to_smaller(spark):
     summary = CV.summarise_cv(cv, "lambda")
     assert CV.best_value(summary, "lambda") == 0.5
     assert summary.where("is_best").count() == 1
+
+
+def test_packed_film_sums_are_the_same(spark):
+    arrays = [(1, "a", [0, 3, 70000], [0.0, 10.5, 0.1 + 0.2]), (2, None, [1, 0, 0], [-1e300, 0.0, 5.0])]
+    films = spark.createDataFrame(arrays, "item_id bigint, genres string, n_arr array<bigint>, s_arr array<double>")
+    packed = CV._packed(films).orderBy("item_id").toArrow()
+    n, s = CV._unpacked(packed.column("folds"), 3)
+    assert packed.column("genres").to_pylist() == ["a", None]
+    assert (n.T.tolist(), s.T.tolist()) == ([a[2] for a in arrays], [a[3] for a in arrays])
+
+
+def test_blocks_get_few_bytes_for_each_film(spark):
+    films = spark.range(200).selectExpr("id AS item_id", "transform(sequence(1, 25), f -> (id * f) % 90) AS n_arr",
+                                        "transform(sequence(1, 25), f -> ((id * f) % 600) / 2D) AS s_arr")
+    assert CV._packed(films).agg(F.avg(F.length("folds"))).first()[0] < 130
