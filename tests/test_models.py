@@ -14,6 +14,7 @@ from cinerate.plans.models import (
     save_model,
     smoothed_curve,
 )
+from cinerate.session import prepare_session
 
 SCHEMA = "user_id bigint, item_id bigint, rating double, genres string, epoch_s bigint"
 TRAIN = [(1, 10, 5.0, "A|B", 900000000), (1, 20, 3.0, "B", 900000000), (2, 10, 4.0, "A|B", 900000000),
@@ -95,6 +96,18 @@ def test_genre_model_joins_ratings_by_film_once(spark, frames):
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("Join") == 3  # genres to films, films, users
 
 
+def test_tasks_read_a_bounded_part_of_a_table(spark):
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        for asked, used in (("128MB", str(16 << 20)), ("2MB", "2MB")):
+            spark.conf.set(size, asked)
+            prepare_session(spark)
+            assert spark.conf.get(size) == used
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_unseen_user_gives_null_prediction_and_null_rmse(spark, frames):
     train, _, _ = frames
     test = spark.createDataFrame([(9, 10, 4.0, 900000000), (1, 20, 3.0, 900000000)],
