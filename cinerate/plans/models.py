@@ -55,8 +55,12 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 def fit_genre_model(train: DataFrame, genres_by_item: DataFrame, lam: float = LAMBDA,
                     lam_g: float = LAMBDA_G) -> E.FittedModel:
-    """Item + user effects plus a genre-combination effect (both forms kept)."""
+    """Item + user effects plus a genre-combination effect (both forms kept).
+
+    Film and user effects are stored, since the genre effect and every later use need them again.
+    """
     model = E.fit_item_user(train, lam)
+    model.items, model.users = _checkpoint(model.items), _checkpoint(model.users)
     model.genres = E.genre_effects(train, model.items, model.users, genres_by_item, model.params["mu"], lam_g)
     model.params["lambda_g"] = float(lam_g)
     return model
@@ -603,8 +607,6 @@ def model_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """Fit the genre model, store it, reload it and compare predictions row by row."""
     genres = _genres(spark, base_dir)
     model = fit_genre_model(_train(spark, base_dir), genres)
-    model.items = _checkpoint(model.items)
-    model.users = _checkpoint(model.users)
     model.genres = _checkpoint(model.genres)
     target = out_dir or work_path(spark, "model_roundtrip")
     save_model(model, target)

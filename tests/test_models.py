@@ -96,6 +96,14 @@ def test_genre_model_joins_ratings_by_film_once(spark, frames):
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("Join") == 3  # genres to films, films, users
 
 
+def test_genre_model_stores_its_effects(spark, frames):
+    train, _, genres = frames
+    model = fit_genre_model(train, genres)
+    for effects in (model.items, model.users):
+        plan = spark._jvm.PythonSQLUtils.explainString(effects._jdf.queryExecution(), "simple")
+        assert "FileScan parquet" in plan and "Exchange" not in plan
+
+
 def test_tasks_read_a_bounded_part_of_a_table(spark):
     size = "spark.sql.files.maxPartitionBytes"
     before = spark.conf.get(size)
