@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cinerate import session
 from cinerate.operators import effects as E
 from cinerate.plans.models import (
     fit_genre_model,
@@ -15,6 +16,7 @@ from cinerate.plans.models import (
     smoothed_curve,
 )
 from cinerate.session import prepare_session
+from cinerate.sources.tables import read_movies, read_ratings
 
 SCHEMA = "user_id bigint, item_id bigint, rating double, genres string, epoch_s bigint"
 TRAIN = [(1, 10, 5.0, "A|B", 900000000), (1, 20, 3.0, "B", 900000000), (2, 10, 4.0, "A|B", 900000000),
@@ -116,6 +118,23 @@ def test_tasks_read_a_bounded_part_of_a_table(spark):
         spark.conf.set(size, before)
 
 
+def test_large_tables_get_more_shuffle_partitions(spark, tmp_path, monkeypatch):
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    monkeypatch.setattr(session, "LARGEST_TASK_INPUT", 1 << 12)
+    before = spark.conf.get(initial, None)
+    rows = spark.range(20_000).selectExpr("id AS user_id", "id % 7 AS item_id", "3.5D AS rating", "id AS epoch_s")
+    rows.write.parquet(str(tmp_path / "ratings.parquet"))
+    rows.limit(1).write.parquet(str(tmp_path / "movies.parquet"))
+    try:
+        read_ratings(spark, str(tmp_path))
+        sized = int(spark.conf.get(initial))
+        assert sized > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        read_movies(spark, str(tmp_path))
+        assert int(spark.conf.get(initial)) == sized  # a small table doesn't take them away again
+    finally:
+        spark.conf.unset(initial) if before is None else spark.conf.set(initial, before)
+
+
 def test_unseen_user_gives_null_prediction_and_null_rmse(spark, frames):
     train, _, _ = frames
     test = spark.createDataFrame([(9, 10, 4.0, 900000000), (1, 20, 3.0, 900000000)],
