@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cinerate.functions.columns import row_hash
 from cinerate.plans import ingest
+from cinerate.session import prepare_session
 from cinerate.sources import tables as T
 
 
@@ -39,3 +40,13 @@ def test_split_samples_are_stable(spark, sf001):
     first = ingest.split_samples(spark, sf001, out_dir=tempfile.mkdtemp(prefix="split-samples-"))
     second = ingest.split_samples(spark, sf001, out_dir=tempfile.mkdtemp(prefix="split-samples-"))
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+
+
+def test_tables_of_few_partitions_are_written_without_a_sort(spark, tmp_path):
+    prepare_session(spark)
+    spark.sql(f"CREATE TABLE written_split (user_id BIGINT, split STRING) USING parquet PARTITIONED BY (split) LOCATION '{tmp_path}/split'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO written_split SELECT id, IF(id % 10 = 0, 'test', 'train') FROM range(1000)").first()[0]
+        assert "Range" in plan and "Sort" not in plan
+    finally:
+        spark.sql("DROP TABLE written_split")
