@@ -20,7 +20,7 @@ from cinerate.operators import loess as L
 from cinerate.operators import profile as P
 from cinerate.operators import split as S
 from cinerate.operators.upsert import upsert_ratings as merge_feed
-from cinerate.session import materialize, prepare_session, work_path
+from cinerate.session import discard, materialize, prepare_session, work_path
 from cinerate.sources import feeds as FD
 from cinerate.sources import tables as T
 from cinerate.store import current_version, fingerprint, new_version, publish
@@ -364,7 +364,8 @@ def _cv_item_user_table(spark, base_dir) -> tuple[DataFrame, DataFrame]:
 
 def cv_item_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fold RMSE of the regularised film-plus-user model for every penalty."""
-    cv, _ = _cv_item_user_table(spark, base_dir)
+    cv, folds = _cv_item_user_table(spark, base_dir)
+    discard(folds)
     return cv
 
 
@@ -375,7 +376,8 @@ def tune_lambda_table(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Da
 
 def tune_lambda(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Penalty chosen by 25-fold cross-validation over 41 values; curve and choice are saved."""
-    summary, _ = tune_lambda_table(spark, base_dir)
+    summary, folds = tune_lambda_table(spark, base_dir)
+    discard(folds)
     save_tuning(spark, base_dir, "tune_lambda", summary, "lambda", out_dir)
     return summary
 
@@ -389,7 +391,9 @@ def _cv_genre_table(spark, base_dir) -> tuple[DataFrame, float]:
     else:
         folds = _checkpoint(_folds(spark, base_dir).select("user_id", "item_id", "rating", "fold"))
     lam = LAMBDA if lam is None else lam
-    return _checkpoint(CV.cv_genre(folds, _genres(spark, base_dir), lam)), lam
+    cv = _checkpoint(CV.cv_genre(folds, _genres(spark, base_dir), lam))
+    discard(folds)
+    return cv, lam
 
 
 def cv_genre(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -484,6 +488,7 @@ def holdout_model_report(spark: SparkSession, base_dir: str, out_dir: str | None
     folds = _checkpoint(S.assign_folds(train).select("user_id", "item_id", "rating", "fold"))
     lam = choose(CV.summarise_cv(_checkpoint(CV.cv_item_user(folds)), "lambda"), "lambda", LAMBDA)
     lam_g = choose(CV.summarise_cv(_checkpoint(CV.cv_genre(folds, genres, lam)), "lambda_g"), "lambda_g", LAMBDA_G)
+    discard(folds)
     points = _checkpoint(fit_time_curve(train, E.fit_item_user(train, LAMBDA)))
     span = choose(tune_span_table(points, S.bootstrap_draws(points, "week", 25, 2024)), "span", SPAN)
 
@@ -536,6 +541,7 @@ def fit_best_model(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     lam = CV.best_value(lam_summary, "lambda")
     lam = LAMBDA if lam is None else lam
     g_summary = _checkpoint(CV.summarise_cv(_checkpoint(CV.cv_genre(folds, genres, lam)), "lambda_g"))
+    discard(folds)
     lam_g = CV.best_value(g_summary, "lambda_g")
     lam_g = LAMBDA_G if lam_g is None else lam_g
     model = fit_genre_model(train, genres, lam, lam_g)
