@@ -13,7 +13,7 @@ over the whole table. Instead:
 2. The user effect needs the sum of ``b_i(f, lambda)`` over the user's training
    rows, which subtraction cannot give. Users are dealt into blocks, and each block
    gets its rows and, once each, the fold counts and sums of the films that they rate. So a rating
-   row is shuffled as it is, and neither film arrays nor user sums are stored for
+   row is shuffled as a few bytes, and neither film arrays nor user sums are stored for
    every row: only squared errors per fold and penalty leave a block.
 3. Users with very many rows are in no block. Their rows are expanded to the folds in
    which the user is scored, dealt into parts that are summed apart, and joined to
@@ -44,6 +44,7 @@ BLOCK_ROWS = 1_500_000  # rows of the users that are scored together, in one tas
 LEAST_BLOCKS = 16
 USER_GROUPS = 1 << 16
 UNPACKED_AT_ONCE = 10_000
+PACKED_AT_ONCE = 1_000_000  # rows that a task sorts by block together
 
 
 def _lit_array(values) -> Column:
@@ -158,6 +159,47 @@ def _unpacked(folds: pa.ChunkedArray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return numbers[:k], numbers[k:]
 
 
+def _packed_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` (block, user_id, item_id, rating, fold) in pieces of one block each, every other column compressed."""
+    names = ["block", "user_id", "item_id", "rating", "fold"]
+
+    def pieces(tables: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, user, item, rating, fold = (
+            np.concatenate([t.column(c).to_numpy(zero_copy_only=False) for t in tables]) for c in names)
+        order = np.lexsort((user, block))
+        starts = np.flatnonzero(np.diff(block[order], prepend=-1))
+        for own in np.split(order, starts[1:]):
+            columns = [np.diff(user[own], prepend=0), item[own], rating[own].astype(np.float64), fold[own].astype(np.int64)]
+            # most bytes of small numbers are zero: put side by side, they take no room
+            packed = [zlib.compress(c.view(np.uint8).reshape(-1, 8).T.tobytes(), 2) for c in columns]
+            yield pa.record_batch([block[own[:1]], *(pa.array([c], pa.binary()) for c in packed)], names)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n = [], 0
+        for batch in batches:
+            if batch.num_rows:
+                waiting.append(batch)
+                n += batch.num_rows
+            if n >= PACKED_AT_ONCE:
+                yield from pieces(waiting)
+                waiting, n = [], 0
+        if waiting:
+            yield from pieces(waiting)
+
+    return rows.select(names).mapInArrow(pack, "block int, user_id binary, item_id binary, rating binary, fold binary")
+
+
+def _unpacked_rows(pieces: pa.Table) -> tuple[np.ndarray, ...]:
+    """user_id, item_id, rating and fold of all rows in these pieces."""
+    def column(name: str, kind: type) -> list[np.ndarray]:
+        planes = (np.frombuffer(zlib.decompress(piece), np.uint8).reshape(8, -1) for piece in pieces.column(name).to_pylist())
+        return [np.empty(0, kind), *(np.ascontiguousarray(p.T).view(kind)[:, 0] for p in planes)]
+
+    return (np.concatenate([np.cumsum(steps) for steps in column("user_id", np.int64)]),
+            *(np.concatenate(column(name, kind)) for name, kind in
+              (("item_id", np.int64), ("rating", np.float64), ("fold", np.int64))))
+
+
 def _in_blocks(rows: DataFrame, films: DataFrame, hot: DataFrame | None,
                sums: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
     """``sums`` of each block of users: of all their rows, and of the ``films`` among these."""
@@ -169,7 +211,7 @@ def _in_blocks(rows: DataFrame, films: DataFrame, hot: DataFrame | None,
                        "user_id", "item_id", "rating", "fold")
     own_films = (rows.select(F.col("block").alias("of_block"), F.col("item_id").alias("film_id")).distinct()
                  .join(_packed(films).withColumnRenamed("item_id", "film_id"), "film_id"))
-    return rows.groupBy("block").cogroup(own_films.groupBy("of_block")).applyInArrow(sums, schema)
+    return _packed_rows(rows).groupBy("block").cogroup(own_films.groupBy("of_block")).applyInArrow(sums, schema)
 
 
 def _training_sums(films: pa.Table, mu: list) -> tuple[np.ndarray, np.ndarray]:
@@ -181,17 +223,17 @@ def _training_sums(films: pa.Table, mu: list) -> tuple[np.ndarray, np.ndarray]:
 
 def _block_rows(rows: pa.Table, films: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """User number, place of the film in ``films``, rating and fold (from 0) of each row with a film."""
+    users, items, rating, fold = _unpacked_rows(rows)
     ids = films.column("film_id").to_numpy()
     order = np.argsort(ids, kind="stable")
-    items = rows.column("item_id").to_numpy()
     first, end = (np.searchsorted(ids[order], items, side) for side in ("left", "right"))
     row = np.repeat(np.arange(len(items)), end - first)
     nth = np.arange(len(row)) - np.repeat(np.cumsum(end - first) - (end - first), end - first)
-    user = np.unique(rows.column("user_id").to_numpy(), return_inverse=True)[1]
+    user = np.unique(users, return_inverse=True)[1]
     row_order = np.argsort(user[row], kind="stable")
     film = order[first[row] + nth][row_order]
     row = row[row_order]
-    return user[row], film, rows.column("rating").to_numpy()[row], rows.column("fold").to_numpy()[row] - 1
+    return user[row], film, rating[row], fold[row] - 1
 
 
 def _fold_errors(mu: list, grid: list[float]) -> Callable[[pa.Table, pa.Table], pa.Table]:

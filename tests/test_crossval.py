@@ -139,3 +139,16 @@ def test_blocks_get_few_bytes_for_each_film(spark):
     films = spark.range(200).selectExpr("id AS item_id", "transform(sequence(1, 25), f -> (id * f) % 90) AS n_arr",
                                         "transform(sequence(1, 25), f -> ((id * f) % 600) / 2D) AS s_arr")
     assert CV._packed(films).agg(F.avg(F.length("folds"))).first()[0] < 130
+
+
+def test_rows_reach_their_block_in_few_bytes(spark):
+    rng = random.Random(5)
+    rows = [(n % 3, rng.randint(-50, 5_000), rng.choice([-1, 7, 2**40]) + rng.randint(0, 300), rng.randint(1, 10) / 2,
+             rng.randint(1, 25)) for n in range(20_000)]
+    table = spark.createDataFrame(rows, "block int, user_id bigint, item_id bigint, rating double, fold int").coalesce(1)
+    packed = CV._packed_rows(table).toArrow()
+    found = []
+    for n, block in enumerate(packed["block"].to_pylist()):
+        found += [(block, *row) for row in zip(*(c.tolist() for c in CV._unpacked_rows(packed.slice(n, 1))), strict=True)]
+    assert sorted(found) == sorted(rows)
+    assert packed.nbytes < 8 * len(rows)
