@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerate.functions.columns import nearest_sunday_seconds, weeks_between
+from cinerate.session import materialize
 
 
 PART_ROWS = 500_000  # a film's rows that meet its effects together
+SENT_FILMS = 1_000_000  # with more films, ratings are shuffled to meet their effects
 
 
 @dataclass
@@ -55,6 +57,15 @@ def item_effects(train: DataFrame, mu: float, lam: float = 0.0, key: str = "item
             .select(key, "n", (F.col("_s") / (F.col("n") + F.lit(float(lam)))).alias(name)))
 
 
+def stored_films(films: DataFrame) -> DataFrame:
+    """``films`` (one row per film) computed once.
+
+    Joins send them to every executor unless they are more than ``SENT_FILMS``, and no rating is shuffled then.
+    """
+    stored = materialize(films, "film-effects")
+    return F.broadcast(stored) if stored.count() <= SENT_FILMS else stored
+
+
 def join_films(rows: DataFrame, films: DataFrame, how: str = "inner", part_rows: int = PART_ROWS,
                sizes: DataFrame | None = None) -> DataFrame:
     """Join rows (user_id, item_id, ...) to ``films``, which have one row per film and ``n``, its number of rows.
@@ -120,12 +131,15 @@ def genre_effects(train: DataFrame, items: DataFrame, users: DataFrame, genres_b
                   lam_g: float = 0.0) -> DataFrame:
     """``(genres, n, g_as_coded, g_shrunken)`` on the residual after item and user effects."""
     rows = with_genre_residuals(train, items, users, genres_by_item)
+    return genre_effects_of(rows.groupBy("genres").agg(F.count(F.lit(1)).alias("n"), F.sum(residual(mu)).alias("_s")), lam_g)
+
+
+def genre_effects_of(sums: DataFrame, lam_g: float = 0.0) -> DataFrame:
+    """Both forms of the genre effect from ``(genres, n, _s)``, the count and sum of residuals."""
     lg = F.lit(float(lam_g))
-    return (rows.groupBy("genres")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(residual(mu)).alias("_s"))
-            .select("genres", "n",
-                    ((F.col("_s") / F.col("n")) / (F.col("n") + lg)).alias("g_as_coded"),
-                    (F.col("_s") / (F.col("n") + lg)).alias("g_shrunken")))
+    return sums.select("genres", "n",
+                       ((F.col("_s") / F.col("n")) / (F.col("n") + lg)).alias("g_as_coded"),
+                       (F.col("_s") / (F.col("n") + lg)).alias("g_shrunken"))
 
 
 def join_genre_effects(df: DataFrame, genres: DataFrame) -> DataFrame:
@@ -143,11 +157,35 @@ def weekly_residual(train: DataFrame, items: DataFrame, users: DataFrame, mu: fl
     """
     rows = with_effects(train, items, users, "inner")
     week_s = nearest_sunday_seconds("epoch_s")
-    return (rows.groupBy(week_s.alias("week_s"))
-            .agg(F.avg(residual(mu)).alias("d_ui"), F.count(F.lit(1)).alias("n_ratings"))
-            .select(F.timestamp_seconds("week_s").alias("week"),
-                    weeks_between(F.col("week_s"), F.lit(t0)).alias("week_index"),
-                    "d_ui", "n_ratings"))
+    return weekly_means(rows.groupBy(week_s.alias("week_s")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(residual(mu)).alias("_s")), t0)
+
+
+def weekly_means(sums: DataFrame, t0: int) -> DataFrame:
+    """``weekly_residual`` from ``(week_s, n, _s)``, the count and sum of residuals."""
+    return sums.select(F.timestamp_seconds("week_s").alias("week"),
+                       weeks_between(F.col("week_s"), F.lit(t0)).alias("week_index"),
+                       (F.col("_s") / F.col("n")).alias("d_ui"), F.col("n").alias("n_ratings"))
+
+
+def residuals_by_genre_and_week(train: DataFrame, fits: list[FittedModel], genres_by_item: DataFrame) -> DataFrame:
+    """Residuals after the film and user effects of each fit, summed in one pass over the ratings.
+
+    Has a row for every genre combination (``by_week`` false) and one for every nearest-Sunday
+    week (``by_week`` true, ``week_s``): ``n`` ratings, and ``s0``, ``s1``, ... for the fits.
+    """
+    films, users = fits[0].items.select("item_id", "n"), None
+    for k, fit in enumerate(fits):
+        films = films.join(fit.items.select("item_id", F.col("b_i").alias(f"b{k}")), "item_id")
+        of_fit = fit.users.select("user_id", F.col("b_u").alias(f"u{k}"))
+        users = of_fit if users is None else users.join(of_fit, "user_id")
+    films = stored_films(films.join(genres_by_item, "item_id", "left"))
+    rows = join_films(train, films, sizes=fits[0].items).select(
+        "user_id", "genres", nearest_sunday_seconds("epoch_s").alias("week_s"),
+        *[(F.col("rating") - F.lit(fit.params["mu"]) - F.col(f"b{k}")).alias(f"e{k}") for k, fit in enumerate(fits)])
+    return (rows.join(users, "user_id").groupingSets([["genres"], ["week_s"]], "genres", "week_s")
+            .agg((F.grouping("week_s") == 0).alias("by_week"), F.count("*").alias("n"),
+                 *[F.sum(F.col(f"e{k}") - F.col(f"u{k}")).alias(f"s{k}") for k in range(len(fits))]))
 
 
 def week_index_of(epoch_col: str, t0: int) -> "F.Column":
@@ -184,9 +222,12 @@ def single_genre_effects(train: DataFrame, model: FittedModel, genres_by_item: D
 
 
 def fit_item_user(train: DataFrame, lam: float = 5.0, stats: TrainStats | None = None) -> FittedModel:
-    """Mean, then shrunken item effects, then shrunken user effects, one penalty."""
+    """Mean, then shrunken item effects, then shrunken user effects, one penalty.
+
+    Film effects are stored, so that ratings needn't be shuffled to meet them.
+    """
     stats = stats or train_stats(train)
-    items = item_effects(train, stats.mu, lam)
+    items = stored_films(item_effects(train, stats.mu, lam))
     users = user_effects(train, items, stats.mu, lam)
     params = {"mu": stats.mu, "t0": stats.t0, "n_train": stats.n_train, "lambda": float(lam)}
     return FittedModel(params, items, users)

@@ -57,15 +57,33 @@ def fit_genre_model(train: DataFrame, genres_by_item: DataFrame, lam: float = LA
                     lam_g: float = LAMBDA_G) -> E.FittedModel:
     """Item + user effects plus a genre-combination effect (both forms kept).
 
-    Film and user effects are stored, since the genre effect and every later use need them again.
+    User effects are stored like film effects, since the genre effect and every later use need them again.
     """
     model = E.fit_item_user(train, lam)
-    model.items, model.users = _checkpoint(model.items), _checkpoint(model.users)
+    model.users = _checkpoint(model.users)
     model.genres = E.genre_effects(train, model.items, model.users, genres_by_item, model.params["mu"], lam_g)
     model.params["lambda_g"] = float(lam_g)
     return model
 
 
+def fit_genre_and_time(train: DataFrame, genres_by_item: DataFrame, lam: float,
+                       lam_g: float) -> tuple[E.FittedModel, DataFrame, DataFrame]:
+    """The genre model, and the weekly residuals after its film and user effects and after those at penalty ``LAMBDA``.
+
+    Ratings meet the user effects once for all three.
+    """
+    fits = [E.fit_item_user(train, penalty) for penalty in dict.fromkeys([lam, LAMBDA])]
+    for fit in fits:
+        fit.users = _checkpoint(fit.users)
+    model, last = fits[0], len(fits) - 1
+    sums = _checkpoint(E.residuals_by_genre_and_week(train, fits, genres_by_item))
+    model.genres = E.genre_effects_of(sums.where(~F.col("by_week")).select("genres", "n", F.col("s0").alias("_s")), lam_g)
+    model.params["lambda_g"] = float(lam_g)
+    own, plain = (E.weekly_means(sums.where("by_week").select("week_s", "n", F.col(f"s{k}").alias("_s")), model.params["t0"])
+                  for k in (0, last))
+    return model, own, plain
+
+
 def predict_genre(test: DataFrame, model: E.FittedModel, genres_by_item: DataFrame) -> DataFrame:
     scored = E.predict_item_user(test.join(genres_by_item, "item_id", "left"), model)
     scored = E.join_genre_effects(scored, model.genres)
@@ -289,11 +307,15 @@ def predict_with_time(spark: SparkSession, base_dir: str, span: float = SPAN) ->
                                        "week_index", "prediction")
 
 
-def bootstrap_points(spark: SparkSession, base_dir: str, n_resamples: int = 25,
-                     seed: int = 2024) -> tuple[DataFrame, DataFrame]:
+def draw_points(points: DataFrame, n_resamples: int = 25, seed: int = 2024) -> DataFrame:
+    """Bootstrap draws of weekly points."""
+    return S.bootstrap_draws(points, "week", n_resamples, seed)
+
+
+def bootstrap_points(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     train = _train(spark, base_dir)
     points = _checkpoint(fit_time_curve(train, E.fit_item_user(train, LAMBDA)))
-    return points, S.bootstrap_draws(points, "week", n_resamples, seed)
+    return points, draw_points(points)
 
 
 def bootstrap_resamples(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -411,19 +433,22 @@ def tune_genre_lambda(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def model_errors(train: DataFrame, test: DataFrame, genres: DataFrame, lam: float = LAMBDA, lam_g: float = LAMBDA_G,
-                 span: float = SPAN) -> DataFrame:
+                 span: float = SPAN, fitted: tuple[E.FittedModel, DataFrame] | None = None) -> DataFrame:
     """Errors of the seven models, fitted on ``train`` and applied to ``test``: ``(method, n_test, rmse)``.
 
     The time curve smooths the weekly residuals at penalty ``LAMBDA``. ``rmse`` is NULL if
     ``test`` is empty or a prediction is missing. Both tables are read several times.
+    ``fitted`` can give the genre model and these residuals, if there are any already.
     """
     stats = E.train_stats(train)
     mu = stats.mu
-    plain_items = E.item_effects(train, mu, 0.0)
+    plain_items = E.stored_films(E.item_effects(train, mu, 0.0))
     plain_users_only = E.user_effects(train, None, mu, 0.0)
     plain_users = E.user_effects(train, plain_items, mu, 0.0)
-    reg = fit_genre_model(train, genres, lam, lam_g)
-    points = _checkpoint(fit_time_curve(train, reg if lam == LAMBDA else E.fit_item_user(train, LAMBDA)))
+    if fitted is None:
+        model, _, weekly = fit_genre_and_time(train, genres, lam, lam_g)
+        fitted = model, weekly
+    reg, points = fitted
     rows = (test.join(genres, "item_id", "left")
             .join(plain_items.select("item_id", F.col("b_i").alias("p_bi")), "item_id", "left")
             .join(plain_users_only.select("user_id", F.col("b_u").alias("p_bu_only")), "user_id", "left")
@@ -489,13 +514,13 @@ def holdout_model_report(spark: SparkSession, base_dir: str, out_dir: str | None
     lam = choose(CV.summarise_cv(_checkpoint(CV.cv_item_user(folds)), "lambda"), "lambda", LAMBDA)
     lam_g = choose(CV.summarise_cv(_checkpoint(CV.cv_genre(folds, genres, lam)), "lambda_g"), "lambda_g", LAMBDA_G)
     discard(folds)
-    points = _checkpoint(fit_time_curve(train, E.fit_item_user(train, LAMBDA)))
-    span = choose(tune_span_table(points, S.bootstrap_draws(points, "week", 25, 2024)), "span", SPAN)
+    model, _, points = fit_genre_and_time(train, genres, lam, lam_g)
+    span = choose(tune_span_table(points, draw_points(points)), "span", SPAN)
 
     def used(value: float, *methods: str):
         return F.when(F.col("method").isin(*methods), F.lit(value))
 
-    report = model_errors(train, test, genres, lam, lam_g, span).select(
+    report = model_errors(train, test, genres, lam, lam_g, span, (model, points)).select(
         "method", used(lam, "regularised", "with_time", "with_genre").alias("lambda"),
         used(lam_g, "with_genre").alias("lambda_g"), used(span, "with_time").alias("span"), "n_test", "rmse")
     report.write.mode("overwrite").parquet(os.path.join(target, "report"))
@@ -544,9 +569,8 @@ def fit_best_model(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     discard(folds)
     lam_g = CV.best_value(g_summary, "lambda_g")
     lam_g = LAMBDA_G if lam_g is None else lam_g
-    model = fit_genre_model(train, genres, lam, lam_g)
-    points = _checkpoint(fit_time_curve(train, model))
-    span = CV.best_value(_checkpoint(tune_span_table(*bootstrap_points(spark, base_dir))), "span")
+    model, points, plain = fit_genre_and_time(train, genres, lam, lam_g)
+    span = CV.best_value(_checkpoint(tune_span_table(plain, draw_points(plain))), "span")
     span = SPAN if span is None else span
     model.curve = smoothed_curve(points, span)
     model.params["span"] = span

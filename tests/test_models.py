@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from cinerate import session
 from cinerate.operators import effects as E
 from cinerate.plans.models import (
+    LAMBDA,
+    fit_genre_and_time,
     fit_genre_model,
+    fit_time_curve,
     load_model,
     predict_fitted,
     predict_genre,
@@ -106,6 +109,37 @@ def test_genre_model_stores_its_effects(spark, frames):
         assert "FileScan parquet" in plan and "Exchange" not in plan
 
 
+def test_ratings_are_not_shuffled_to_meet_film_effects(spark, frames):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        model = E.fit_item_user(frames[0], 2.0)
+        plan = spark._jvm.PythonSQLUtils.explainString(model.users._jdf.queryExecution(), "simple")
+    finally:
+        spark.conf.set(limit, before)
+    assert "hashpartitioning(user_id" in plan and "hashpartitioning(item_id" not in plan
+
+
+@pytest.mark.parametrize("lam", [2.0, LAMBDA])
+def test_genre_and_weekly_residuals_come_from_one_pass(frames, lam):
+    train, _, genres = frames
+    train = train.withColumn("epoch_s", F.col("epoch_s") + F.col("user_id") * 1_000_000)
+    model, own, plain = fit_genre_and_time(train, genres, lam, 1.0)
+
+    def rows(table):
+        return sorted((tuple(row) for row in table.collect()), key=lambda row: str(row[0]))
+
+    def same(found, expected):
+        assert len(found) == len(expected) > 1
+        for a, b in zip(found, expected, strict=True):
+            assert a[0] == b[0] and a[1:] == pytest.approx(b[1:])
+
+    same(rows(model.genres), rows(fit_genre_model(train, genres, lam, 1.0).genres))
+    same(rows(own), rows(fit_time_curve(train, E.fit_item_user(train, lam))))
+    same(rows(plain), rows(fit_time_curve(train, E.fit_item_user(train, LAMBDA))))
+
+
 def test_tasks_read_a_bounded_part_of_a_table(spark):
     size = "spark.sql.files.maxPartitionBytes"
     before = spark.conf.get(size)
